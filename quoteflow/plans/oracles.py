@@ -1,0 +1,17 @@
+"""DuckDB statements of what some jobs return, used to check the Spark jobs.
+
+Each ``.sql`` file beside this module is named after the job it states and
+reads the landed tables as views named after them (``feed_log``,
+``api_responses``, ``price_history``, ``offset_commits``, ``watchlist``).
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL, for every job that has a statement."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
