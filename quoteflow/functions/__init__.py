@@ -4,6 +4,10 @@ from quoteflow.functions.ids import stable_id, uuid_layout
 from quoteflow.functions.numbers import to_int, to_number, variant_number
 from quoteflow.functions.text import (
     decode_value,
+    is_good,
+    is_json_message,
+    parse_message,
+    text_schema,
     field_text,
     field_variant,
     is_json_object,
@@ -22,6 +26,10 @@ from quoteflow.functions.times import (
 
 __all__ = [
     "decode_value",
+    "is_good",
+    "is_json_message",
+    "parse_message",
+    "text_schema",
     "duration_micros",
     "field_text",
     "field_variant",

@@ -1,14 +1,25 @@
 """Message bytes to text and JSON.
 
-All checks are JVM built-ins, so they stay inside whole-stage code generation
-and never raise on dirty input (ANSI mode is on in Spark 4).
+All checks are JVM built-ins, so they never raise on dirty input (ANSI mode
+is on in Spark 4).  Two parsers are used:
+
+- ``from_json`` with a declared schema of text fields plus a corrupt-record
+  column, for log messages: one streaming pass that keeps only the named
+  fields, and flags any text that is not well-formed JSON;
+- ``try_parse_json`` (VARIANT) for archive bodies, whose shape varies and
+  which are re-encoded with all their keys.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # White space that JSON allows around a value: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
+CORRUPT = "_corrupt_record"
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 
 def decode_value(value: Column) -> Column:
@@ -21,6 +32,39 @@ def json_trim(text: Column) -> Column:
     return F.btrim(text, F.lit(JSON_WHITESPACE))
 
 
+def _braced(trimmed: Column) -> Column:
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
+def text_schema(*fields: str) -> StructType:
+    """A message schema of text fields, plus the corrupt-record column.
+
+    Text fields accept any JSON value: strings as decoded, numbers and nested
+    values as their JSON text, so no field can fail to convert.
+    """
+    return StructType([StructField(f, StringType()) for f in fields] + [StructField(CORRUPT, StringType())])
+
+
+def parse_message(text: Column, schema: StructType) -> Column:
+    """The named fields of text that looks like one JSON object; NULL for other shapes.
+
+    Malformed text inside the braces is flagged in ``_corrupt_record``; use
+    :func:`is_good` on the result.
+    """
+    trimmed = json_trim(text)
+    return F.when(_braced(trimmed), F.from_json(trimmed, schema, JSON_OPTIONS))
+
+
+def is_good(parsed: Column) -> Column:
+    """TRUE for a result of :func:`parse_message` that is one complete JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+
+
+def is_json_message(value: Column) -> Column:
+    """TRUE when message bytes are valid UTF-8 holding one complete JSON object."""
+    return is_good(parse_message(decode_value(value), text_schema()))
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT of text that is exactly one JSON object, else NULL.
 
@@ -29,10 +73,7 @@ def parse_object(text: Column) -> Column:
     ``null`` and trailing junk, while truncated text fails to parse.
     """
     trimmed = json_trim(text)
-    return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}"),
-        F.try_parse_json(trimmed),
-    )
+    return F.when(_braced(trimmed), F.try_parse_json(trimmed))
 
 
 def is_json_object(text: Column) -> Column:

@@ -1,6 +1,15 @@
 """DataFrame -> DataFrame building blocks, shared by tables and streams."""
 
-from quoteflow.operators.decode import asset_fields, rate_fields, rate_map, type_quotes, type_rates
+from quoteflow.operators.decode import (
+    asset_fields,
+    rate_fields,
+    rate_map,
+    type_quotes,
+    type_rates,
+    typed_quotes_of,
+    typed_rates_of,
+    with_message,
+)
 from quoteflow.operators.history import dedup_history, with_day
 from quoteflow.operators.lateness import late_messages, with_high_mark
 from quoteflow.operators.latest import latest_headline, latest_per_key, latest_snapshot
@@ -9,7 +18,6 @@ from quoteflow.operators.messages import (
     label_messages,
     quarantine,
     split_malformed,
-    with_body,
 )
 from quoteflow.operators.pairing import (
     bucket_join,
@@ -85,7 +93,9 @@ __all__ = [
     "type_rates",
     "usd_rates",
     "wide_quotes",
-    "with_body",
+    "typed_quotes_of",
+    "typed_rates_of",
+    "with_message",
     "with_day",
     "with_high_mark",
 ]

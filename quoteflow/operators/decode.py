@@ -1,10 +1,12 @@
-"""Typing of quote and rate messages.
-
-Quotes carry every measure as decimal text; rates carry numbers and a
-currency -> rate object.  Each field is taken from the message's VARIANT
-body once, so a message is parsed a single time however many fields it has.
-Missing fields are NULL and unknown ones (``type``, ``explorer``, ...) are
-ignored.
+"""Typing of quote and rate messages from the message log.
+
+Each message is parsed once with ``from_json`` into its wire fields, all
+read as text; typing then works on those fields.  Filtering bad messages
+and typing good ones happen in one generator step (``inline`` of a
+one-element array that is NULL for bad messages), because a plain filter on
+the parsed column would be pushed below the projection and parse every
+message a second time.  Missing fields are NULL and unknown ones (``type``,
+``explorer``, ``notes`` ...) are skipped by the parser.
 """
 
 from __future__ import annotations
@@ -14,45 +16,89 @@ from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.functions import (
+    decode_value,
     field_text,
     field_variant,
+    is_good,
     parse_date,
     parse_event_time,
+    parse_message,
+    text_schema,
     to_int,
     to_number,
     variant_number,
 )
-from quoteflow.operators.messages import BODY, dedupe_messages, with_body
+from quoteflow.operators.messages import dedupe_messages
+
+MESSAGE = "_msg"
+QUOTE_WIRE = text_schema(
+    "id", "rank", "symbol", "name", *[wire for wire, _ in schemas.QUOTE_MEASURE_FIELDS], "timestamp"
+)
+RATE_WIRE = text_schema("amount", "base", "date", "rates", "type", "timestamp")
 
 
-def asset_fields(record: Column, exact: bool = False) -> list[Column]:
-    """Typed columns of one asset record held as a VARIANT object."""
+# ------------------------------------------------------------ wire fields as text
+
+
+def quote_fields(msg: Column, exact: bool = False) -> list[Column]:
+    """Typed quote columns from a message parsed with ``QUOTE_WIRE``."""
     cols = [
-        field_text(record, "id").alias("asset_id"),
-        to_int(field_text(record, "rank")).alias("rank"),
-        field_text(record, "symbol").alias("symbol"),
-        field_text(record, "name").alias("name"),
+        msg["id"].alias("asset_id"),
+        to_int(msg["rank"]).alias("rank"),
+        msg["symbol"].alias("symbol"),
+        msg["name"].alias("name"),
     ]
-    cols += [to_number(field_text(record, wire), exact).alias(typed) for wire, typed in schemas.QUOTE_MEASURE_FIELDS]
+    cols += [to_number(msg[wire], exact).alias(typed) for wire, typed in schemas.QUOTE_MEASURE_FIELDS]
     return cols
 
 
-def rate_map(record: Column) -> Column:
-    """currency -> DOUBLE rate; one bad value is NULL without touching the others."""
-    raw = F.try_variant_get(record, "$.rates", "map<string,variant>")
-    return F.transform_values(raw, lambda _, v: variant_number(v))
+def rate_map_of_text(rates_json: Column) -> Column:
+    """currency -> DOUBLE from the JSON text of a rates object; NULL unless it is an object.
 
+    Values are read as text, so one bad value is NULL without touching the others.
+    """
+    raw = F.from_json(rates_json, "map<string,string>")
+    return F.transform_values(raw, lambda _, v: to_number(v))
 
-def rate_fields(record: Column) -> list[Column]:
-    """amount, base, rate_date and rates of one rate record held as a VARIANT object."""
+
+def rate_fields_of(msg: Column) -> list[Column]:
+    """amount, base, rate_date, rates and type from a message parsed with ``RATE_WIRE``."""
     return [
-        variant_number(field_variant(record, "$.amount")).alias("amount"),
-        field_text(record, "base").alias("base"),
-        parse_date(field_text(record, "date")).alias("rate_date"),
-        rate_map(record).alias("rates"),
+        to_number(msg["amount"]).alias("amount"),
+        msg["base"].alias("base"),
+        parse_date(msg["date"]).alias("rate_date"),
+        rate_map_of_text(msg["rates"]).alias("rates"),
+        msg["type"].alias("type"),
     ]
 
 
+def with_message(rows: DataFrame, wire) -> DataFrame:
+    """Message-log rows plus ``_msg``, the parsed wire fields (NULL or flagged when bad)."""
+    return rows.withColumn(MESSAGE, parse_message(decode_value(F.col("value")), wire))
+
+
+def _typed_good(parsed: DataFrame, fields: list[Column]) -> DataFrame:
+    msg = F.col(MESSAGE)
+    row = F.struct(
+        F.col("partition").alias("partition"),
+        F.col("offset").alias("offset"),
+        F.col("timestamp").alias("log_time"),
+        *fields,
+        parse_event_time(msg["timestamp"]).alias("timestamp"),
+    )
+    return parsed.select(F.inline(F.when(is_good(msg), F.array(row))))
+
+
+def typed_quotes_of(parsed: DataFrame, exact: bool = False) -> DataFrame:
+    """Typed quotes of the good rows of a DataFrame from ``with_message(rows, QUOTE_WIRE)``."""
+    return _typed_good(parsed, quote_fields(F.col(MESSAGE), exact))
+
+
+def typed_rates_of(parsed: DataFrame) -> DataFrame:
+    """Typed rates of the good rows of a DataFrame from ``with_message(rows, RATE_WIRE)``."""
+    return _typed_good(parsed, rate_fields_of(F.col(MESSAGE)))
+
+
 def type_quotes(rows: DataFrame, exact: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed quote table from message-log rows of the quote topic.
 
@@ -60,18 +106,7 @@ def type_quotes(rows: DataFrame, exact: bool = False, dedupe: bool = True) -> Da
     quarantine).  Output columns: partition, offset, log_time, asset_id, rank,
     symbol, name, the seven measures and timestamp (event time).
     """
-    body = F.col(BODY)
-    typed = (
-        with_body(rows)
-        .where(body.isNotNull())
-        .select(
-            "partition",
-            "offset",
-            F.col("timestamp").alias("log_time"),
-            *asset_fields(body, exact),
-            parse_event_time(field_text(body, "timestamp")).alias("timestamp"),
-        )
-    )
+    typed = typed_quotes_of(with_message(rows, QUOTE_WIRE), exact)
     return dedupe_messages(typed, ("partition", "offset")) if dedupe else typed
 
 
@@ -81,17 +116,36 @@ def type_rates(rows: DataFrame, dedupe: bool = True) -> DataFrame:
     Output columns: partition, offset, log_time, amount, base, rate_date,
     rates (MAP<STRING,DOUBLE>), type and timestamp (event time).
     """
-    body = F.col(BODY)
-    typed = (
-        with_body(rows)
-        .where(body.isNotNull())
-        .select(
-            "partition",
-            "offset",
-            F.col("timestamp").alias("log_time"),
-            *rate_fields(body),
-            field_text(body, "type").alias("type"),
-            parse_event_time(field_text(body, "timestamp")).alias("timestamp"),
-        )
-    )
+    typed = typed_rates_of(with_message(rows, RATE_WIRE))
     return dedupe_messages(typed, ("partition", "offset")) if dedupe else typed
+
+
+# ------------------------------------------------------------ VARIANT records
+
+
+def asset_fields(record: Column, exact: bool = False) -> list[Column]:
+    """Typed columns of one asset record held as a VARIANT object (archive bodies)."""
+    cols = [
+        field_text(record, "id").alias("asset_id"),
+        to_int(field_text(record, "rank")).alias("rank"),
+        field_text(record, "symbol").alias("symbol"),
+        field_text(record, "name").alias("name"),
+    ]
+    cols += [to_number(field_text(record, wire), exact).alias(typed) for wire, typed in schemas.QUOTE_MEASURE_FIELDS]
+    return cols
+
+
+def rate_map(record: Column) -> Column:
+    """currency -> DOUBLE rate of a VARIANT rate record; one bad value is NULL alone."""
+    raw = F.try_variant_get(record, "$.rates", "map<string,variant>")
+    return F.transform_values(raw, lambda _, v: variant_number(v))
+
+
+def rate_fields(record: Column) -> list[Column]:
+    """amount, base, rate_date and rates of one rate record held as a VARIANT object."""
+    return [
+        variant_number(field_variant(record, "$.amount")).alias("amount"),
+        field_text(record, "base").alias("base"),
+        parse_date(field_text(record, "date")).alias("rate_date"),
+        rate_map(record).alias("rates"),
+    ]

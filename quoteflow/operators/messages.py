@@ -13,15 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions import decode_value, parse_object
+from quoteflow.functions import is_json_message
 
 MESSAGE_KEY = ("topic", "partition", "offset")
-BODY = "_body"
-
-
-def with_body(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_body``: the message as a VARIANT object, NULL when undecodable."""
-    return df.withColumn(BODY, parse_object(decode_value(F.col(value))))
 
 
 def dedupe_messages(df: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
@@ -36,20 +30,17 @@ def dedupe_messages(df: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFram
 
 def label_messages(log: DataFrame) -> DataFrame:
     """topic, partition, offset, timestamp (log time) and ``good`` for each message."""
-    good = F.coalesce(parse_object(decode_value(F.col("value"))).isNotNull(), F.lit(False))
-    labelled = log.select("topic", "partition", "offset", "timestamp", good.alias("good"))
+    labelled = log.select("topic", "partition", "offset", "timestamp", is_json_message(F.col("value")).alias("good"))
     return dedupe_messages(labelled)
 
 
 def quarantine(log: DataFrame) -> DataFrame:
     """The undecodable messages, once each, with their raw bytes."""
-    bad = log.where(parse_object(decode_value(F.col("value"))).isNull())
+    bad = log.where(~is_json_message(F.col("value")))
     return dedupe_messages(bad.select("topic", "partition", "offset", "timestamp", "value"))
 
 
 def split_malformed(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): messages with a parsed ``_body``, and the rest with raw bytes."""
-    parsed = with_body(log)
-    good = parsed.where(F.col(BODY).isNotNull())
-    bad = parsed.where(F.col(BODY).isNull()).drop(BODY)
-    return good, bad
+    """(good, bad) messages of a log, each with all its columns."""
+    labelled = log.withColumn("_good", is_json_message(F.col("value")))
+    return labelled.where("_good").drop("_good"), labelled.where(~F.col("_good")).drop("_good")

@@ -12,16 +12,21 @@ from quoteflow.sources import readers
 from quoteflow.sources.readers import table_path
 
 
+MESSAGE_KEY = ("topic", "partition", "offset")
+
+
 def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_feed_log(spark, table_path(data_dir, "feed_log"))
+    return readers.spread(readers.read_feed_log(spark, table_path(data_dir, "feed_log")), MESSAGE_KEY)
 
 
 def quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.QUOTE_TOPIC)
+    rows = readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.QUOTE_TOPIC)
+    return readers.spread(rows, ("partition", "offset"))
 
 
 def rate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.RATE_TOPIC)
+    rows = readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.RATE_TOPIC)
+    return readers.spread(rows, ("partition", "offset"))
 
 
 def typed_quotes(spark: SparkSession, data_dir: str, exact: bool = False, dedupe: bool = True) -> DataFrame:
@@ -33,7 +38,7 @@ def typed_rates(spark: SparkSession, data_dir: str, dedupe: bool = True) -> Data
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_api_responses(spark, table_path(data_dir, "api_responses"))
+    return readers.spread(readers.read_api_responses(spark, table_path(data_dir, "api_responses")), ("seq",))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from quoteflow.sources.readers import (
     read_price_history,
     read_topic,
     read_watchlist,
+    spread,
     stream_api_responses,
     stream_feed_log,
     stream_parquet,
@@ -45,6 +46,7 @@ __all__ = [
     "read_watchlist",
     "replace",
     "replace_partitions",
+    "spread",
     "stream_api_responses",
     "stream_feed_log",
     "stream_parquet",

@@ -7,6 +7,8 @@ or ``feed`` and select only the needed columns after calling them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,20 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+def spread(df: DataFrame, key: Sequence[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition a scan on ``key`` when it arrived as fewer partitions than cores.
+
+    A landed file with one row group is read by one task, which would then
+    parse every message alone.  Large inputs arrive as many partitions and
+    are left as they are.  Partitioning on the message key also serves the
+    de-duplication that follows, so it costs no extra shuffle there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *key)
+
+
 def read_feed_log(spark: SparkSession, path: str) -> DataFrame:
     """The message log: topic, partition, offset, timestamp (log time), value."""
     return read_parquet(spark, path, schemas.FEED_LOG)

@@ -24,9 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
-from quoteflow.functions import decode_value, parse_object
+from quoteflow.functions import is_good, is_json_message
 from quoteflow.operators import latest_per_key, pairing, with_day
-from quoteflow.operators.decode import type_quotes, type_rates
+from quoteflow.operators.decode import (
+    MESSAGE,
+    QUOTE_WIRE,
+    RATE_WIRE,
+    type_quotes,
+    type_rates,
+    typed_quotes_of,
+    typed_rates_of,
+    with_message,
+)
 from quoteflow.operators.latest import HEADLINE_COLUMNS, TILE_COLUMNS
 from quoteflow.operators.pairing import history_all_currency_rows, history_rows
 from quoteflow.operators.responses import quote_messages, rate_messages
@@ -83,7 +92,7 @@ def start_message_quarantine(
 ) -> StreamingQuery:
     """Label each message good or bad into ``<out>/labels``; bad ones with bytes into ``<out>/quarantine``."""
     rows = distinct_messages(log_stream)
-    good = F.coalesce(parse_object(decode_value(F.col("value"))).isNotNull(), F.lit(False))
+    good = is_json_message(F.col("value"))
     labelled = rows.select("topic", "partition", "offset", "timestamp", "value", good.alias("good"))
     outputs = [
         Output(f"{out}/labels", lambda b: b.select("topic", "partition", "offset", "timestamp", "good")),
@@ -105,28 +114,31 @@ def message_quarantine_stream(spark: SparkSession, data_dir: str, out: str | Non
 # ---------------------------------------------------------------- typed tables
 
 
-def _start_typed(spark, log_stream, out, topic, typer, name, trigger, available_now) -> StreamingQuery:
+def _start_typed(spark, log_stream, out, topic, wire, typed_of, name, trigger, available_now) -> StreamingQuery:
     rows = distinct_messages(log_stream.where(F.col("topic") == topic))
-    body_ok = parse_object(decode_value(F.col("value"))).isNotNull()
-    marked = rows.withColumn("_good", F.coalesce(body_ok, F.lit(False)))
+    parsed = with_message(rows, wire)
     outputs = [
         Output(
             f"{out}/quarantine",
-            lambda b: b.where(~F.col("_good")).select("topic", "partition", "offset", "timestamp", "value"),
+            lambda b: b.where(~is_good(F.col(MESSAGE))).select("topic", "partition", "offset", "timestamp", "value"),
         ),
-        Output(f"{out}/table", lambda b: typer(b.where(F.col("_good")).drop("_good"), dedupe=False)),
+        Output(f"{out}/table", typed_of),
     ]
-    return _start(marked, name, out, epoch_writer(name, outputs), trigger, available_now)
+    return _start(parsed, name, out, epoch_writer(name, outputs), trigger, available_now)
 
 
 def start_typed_quotes(spark, log_stream, out, trigger=None, available_now=False) -> StreamingQuery:
     """Keep the typed quote table ``<out>/table`` current; bad messages to ``<out>/quarantine``."""
-    return _start_typed(spark, log_stream, out, schemas.QUOTE_TOPIC, type_quotes, "typed_quotes", trigger, available_now)
+    return _start_typed(
+        spark, log_stream, out, schemas.QUOTE_TOPIC, QUOTE_WIRE, typed_quotes_of, "typed_quotes", trigger, available_now
+    )
 
 
 def start_typed_rates(spark, log_stream, out, trigger=None, available_now=False) -> StreamingQuery:
     """Keep the typed rate table ``<out>/table`` current; bad messages to ``<out>/quarantine``."""
-    return _start_typed(spark, log_stream, out, schemas.RATE_TOPIC, type_rates, "typed_rates", trigger, available_now)
+    return _start_typed(
+        spark, log_stream, out, schemas.RATE_TOPIC, RATE_WIRE, typed_rates_of, "typed_rates", trigger, available_now
+    )
 
 
 def typed_quotes_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
