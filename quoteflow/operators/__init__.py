@@ -2,6 +2,8 @@
 
 from quoteflow.operators.decode import (
     asset_fields,
+    parse_quote,
+    parse_rate,
     rate_fields,
     rate_map,
     type_quotes,
@@ -28,12 +30,15 @@ from quoteflow.operators.pairing import (
     rate_for,
     rate_side,
     usd_rates,
+    with_row_id,
 )
-from quoteflow.operators.positions import replay_from, saved_positions
+from quoteflow.operators.positions import consumer_lag, replay_from, saved_positions
 from quoteflow.operators.responses import (
     all_assets,
+    encode_message,
     failed_responses,
     failure_reason,
+    first_asset,
     first_assets,
     keep_successful,
     quote_messages,
@@ -42,6 +47,7 @@ from quoteflow.operators.responses import (
 )
 from quoteflow.operators.views import (
     asset_price_series,
+    converted_history,
     history_view,
     metric_series,
     newest_first,
@@ -53,9 +59,15 @@ from quoteflow.operators.watchlist import select_quotes, select_rates
 
 __all__ = [
     "all_assets",
+    "encode_message",
+    "first_asset",
+    "parse_quote",
+    "parse_rate",
     "asset_fields",
     "asset_price_series",
     "bucket_join",
+    "consumer_lag",
+    "converted_history",
     "dedup_history",
     "dedupe_messages",
     "failed_responses",
@@ -98,4 +110,5 @@ __all__ = [
     "with_message",
     "with_day",
     "with_high_mark",
+    "with_row_id",
 ]

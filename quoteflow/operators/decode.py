@@ -40,6 +40,16 @@ RATE_WIRE = text_schema("amount", "base", "date", "rates", "type", "timestamp")
 # ------------------------------------------------------------ wire fields as text
 
 
+def parse_quote(text: Column) -> Column:
+    """Quote message text to its wire fields (all text), with the corrupt-record flag."""
+    return parse_message(text, QUOTE_WIRE)
+
+
+def parse_rate(text: Column) -> Column:
+    """Rate message text to its wire fields (all text), with the corrupt-record flag."""
+    return parse_message(text, RATE_WIRE)
+
+
 def quote_fields(msg: Column, exact: bool = False) -> list[Column]:
     """Typed quote columns from a message parsed with ``QUOTE_WIRE``."""
     cols = [

@@ -79,6 +79,17 @@ def bucket_join(
     return joined.withColumn("timestamp", F.col("_bucket.start")).drop("_bucket", "_salt")
 
 
+def with_row_id(df: DataFrame, keys: Sequence[str] | None = None, name: str = "id") -> DataFrame:
+    """Give each row an id: the MD5 of its ``keys`` in UUID layout, or a random UUID without keys.
+
+    Ids built from keys that locate a row in the log are stable, so a retried
+    write or a replayed micro-batch reproduces them instead of adding new ones.
+    """
+    if keys is None:
+        return df.withColumn(name, F.expr("uuid()"))
+    return df.withColumn(name, stable_id(*[F.col(k) for k in keys]))
+
+
 def pair_id(extra: Column | None = None) -> Column:
     """Stable id of a pair: MD5 of 'qt:qp:qo:rt:rp:ro' (plus an extra part) in UUID layout."""
     parts = [

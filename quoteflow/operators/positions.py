@@ -35,3 +35,27 @@ def replay_from(log: DataFrame, positions: DataFrame, group_id: str, topic: str)
     rows = rows.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
     rows = rows.select("partition", "offset", "timestamp", "value")
     return rows.dropDuplicates(["partition", "offset"])
+
+
+def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """How far each consumer group is behind the log end, per topic partition.
+
+    ``log_end`` is one past the largest offset in the log; ``lag`` is
+    ``log_end - offset``, negative when a commit points beyond the log end.
+    The log side is reduced to one row per partition (partial aggregation
+    before the shuffle) before meeting the commit positions.
+    """
+    ends = log.groupBy("topic", "partition").agg(
+        F.min("offset").alias("log_start"), (F.max("offset") + 1).alias("log_end")
+    )
+    joined = positions.join(ends, ["topic", "partition"], "left")
+    return joined.select(
+        "group_id",
+        "topic",
+        "partition",
+        "offset",
+        "committed_at",
+        "log_start",
+        "log_end",
+        (F.col("log_end") - F.col("offset")).alias("lag"),
+    )

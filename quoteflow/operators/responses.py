@@ -52,9 +52,14 @@ def _successful_feed(responses: DataFrame, feed: str) -> DataFrame:
     return parsed.where(F.col(PARSED).isNotNull())
 
 
+def first_asset(body: Column) -> Column:
+    """The first record of an asset envelope's ``data`` array as VARIANT; NULL when empty or missing."""
+    return F.try_variant_get(body, "$.data[0]", "variant")
+
+
 def first_assets(responses: DataFrame) -> DataFrame:
     """Typed first record of each successful asset response; empty ``data`` gives no row."""
-    first = F.try_variant_get(F.col(PARSED), "$.data[0]", "variant")
+    first = first_asset(F.col(PARSED))
     records = _successful_feed(responses, "assets").select("seq", "fetched_at", first.alias("_record"))
     return records.where(F.col("_record").isNotNull()).select(
         "seq", "fetched_at", *asset_fields(F.col("_record"))
@@ -80,7 +85,7 @@ def rate_bodies(responses: DataFrame) -> DataFrame:
     return _successful_feed(responses, "rates").select("seq", "fetched_at", *rate_fields(F.col(PARSED)))
 
 
-def _message(record: Column, kind: str, at: Column) -> Column:
+def encode_message(record: Column, kind: str, at: Column) -> Column:
     """UTF-8 JSON bytes of a record with ``type`` and ``timestamp`` set.
 
     Keys and values of the record are kept as they are (JSON null stays
@@ -106,14 +111,14 @@ def quote_messages(responses: DataFrame) -> DataFrame:
     topic, partition 0, offset = seq, value = the record plus ``type`` and
     ``timestamp`` (fetched_at as zone-free ISO-8601 UTC with six fraction digits).
     """
-    first = F.try_variant_get(F.col(PARSED), "$.data[0]", "variant")
+    first = first_asset(F.col(PARSED))
     records = _successful_feed(responses, "assets").select("seq", "fetched_at", first.alias("_record"))
     records = records.where(F.try_variant_get(F.col("_record"), "$", "map<string,variant>").isNotNull())
     return records.select(
         F.lit(schemas.QUOTE_TOPIC).alias("topic"),
         F.lit(0).alias("partition"),
         F.col("seq").alias("offset"),
-        _message(F.col("_record"), "cryptocurrency", F.col("fetched_at")).alias("value"),
+        encode_message(F.col("_record"), "cryptocurrency", F.col("fetched_at")).alias("value"),
     )
 
 
@@ -124,5 +129,5 @@ def rate_messages(responses: DataFrame) -> DataFrame:
         F.lit(schemas.RATE_TOPIC).alias("topic"),
         F.lit(0).alias("partition"),
         F.col("seq").alias("offset"),
-        _message(F.col(PARSED), "exchange_rate", F.col("fetched_at")).alias("value"),
+        encode_message(F.col(PARSED), "exchange_rate", F.col("fetched_at")).alias("value"),
     )

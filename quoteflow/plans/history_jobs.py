@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quoteflow import schemas
 from quoteflow.functions import to_wall_clock
 from quoteflow.operators import (
+    converted_history,
     dedup_history,
     history_all_currency_rows,
     history_rows,
@@ -148,6 +149,14 @@ def history_late_backfill(
     return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS)
 
 
+def history_converted(spark: SparkSession, data_dir: str, currency: str = "IDR") -> DataFrame:
+    """Freshly paired history with price and market cap converted into ``currency``."""
+    pairs = inputs.history_pairs(
+        inputs.typed_quotes(spark, data_dir), inputs.typed_rates(spark, data_dir), currency=currency
+    )
+    return converted_history(history_rows(pairs))
+
+
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """History without the copies retried writes stored under new ids; the smallest id stays."""
     return dedup_history(inputs.price_history(spark, data_dir))
@@ -206,6 +215,7 @@ __all__ = [
     "history_all_currencies",
     "history_batch",
     "history_by_day",
+    "history_converted",
     "history_dedup",
     "history_late_backfill",
     "history_newest_n",

@@ -18,6 +18,7 @@ from quoteflow.functions import utc_day
 from quoteflow.operators import (
     asset_price_series as price_series_op,
 )
+from quoteflow.operators import consumer_lag as consumer_lag_op
 from quoteflow.operators import (
     label_messages,
     latest_headline,
@@ -168,6 +169,13 @@ def saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_positions_op(inputs.offset_commits(spark, data_dir))
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer group's saved position per partition, the log's end, and the lag between."""
+    positions = saved_positions_op(inputs.offset_commits(spark, data_dir))
+    log = inputs.feed_log(spark, data_dir).select("topic", "partition", "offset")
+    return consumer_lag_op(log, positions)
+
+
 def replay_from_commits(
     spark: SparkSession, data_dir: str, group_id: str = "headline-app", topic: str = schemas.QUOTE_TOPIC
 ) -> DataFrame:

@@ -274,6 +274,19 @@ msgs AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "time
 SELECT m.* FROM msgs m LEFT JOIN starts s USING ("partition")
 WHERE s.start IS NULL OR m."offset" >= s.start"""
 
+CONSUMER_LAG = f"""WITH positions AS ({SAVED_POSITIONS}),
+ends AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end
+         FROM feed_log GROUP BY topic, "partition")
+SELECT p.group_id, p.topic, p."partition", p."offset", p.committed_at, e.log_start, e.log_end,
+       e.log_end - p."offset" AS lag
+FROM positions p LEFT JOIN ends e USING (topic, "partition")"""
+
+HISTORY_CONVERTED = f"""WITH {QUOTES_AND_RATES}{PAIRS},
+rows AS ({HISTORY_ROWS})
+SELECT id, "timestamp", asset_id, price_usd, exchange_rate,
+       price_usd * exchange_rate AS price_local, market_cap_usd * exchange_rate AS market_cap_local
+FROM rows"""
+
 # Archive responses kept by the ingest.
 KEPT_RESPONSES = f"""
 kept AS (
@@ -344,6 +357,8 @@ BATCH_STATEMENTS = {
     "late_messages": LATE_MESSAGES,
     "saved_positions": SAVED_POSITIONS,
     "replay_from_commits": REPLAY_FROM_COMMITS,
+    "consumer_lag": CONSUMER_LAG,
+    "history_converted": HISTORY_CONVERTED,
     "history_batch": HISTORY_BATCH,
     "single_asset_history": SINGLE_ASSET_HISTORY,
     "history_all_currencies": HISTORY_ALL_CURRENCIES,

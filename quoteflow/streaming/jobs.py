@@ -158,7 +158,12 @@ def typed_rates_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 # ---------------------------------------------------------------- history
 
 
-def stream_pairs(
+def with_lateness(df: DataFrame, delay: str = LATENESS, column: str = "timestamp") -> DataFrame:
+    """Declare event time and the allowed lateness of a stream (rows without time removed)."""
+    return df.where(F.col(column).isNotNull()).withWatermark(column, delay)
+
+
+def stream_bucket_join(
     log_stream: DataFrame,
     symbol: str | None = None,
     all_currencies: bool = False,
@@ -174,8 +179,7 @@ def stream_pairs(
 
     def side(topic, typer):
         rows = log_stream.where(F.col("topic") == topic)
-        typed = typer(rows, dedupe=False).where(F.col("timestamp").isNotNull())
-        typed = typed.withWatermark("timestamp", lateness)
+        typed = with_lateness(typer(rows, dedupe=False), lateness)
         return typed.dropDuplicatesWithinWatermark(["partition", "offset"])
 
     quotes = side(schemas.QUOTE_TOPIC, type_quotes)
@@ -214,7 +218,7 @@ def start_history(
         [f for f in HISTORY_SCHEMA.fields if f.name != "asset_id"]
     )
     ensure_table(spark, f"{out}/table", schema, ["day"], name=table_name)
-    rows = history_rows(stream_pairs(log_stream, symbol=symbol), with_asset=with_asset)
+    rows = history_rows(stream_bucket_join(log_stream, symbol=symbol), with_asset=with_asset)
     outputs = [Output(f"{out}/table", with_day, ["day"])]
     name = "history" if with_asset else "single_asset_history"
     return _start(rows, name, out, epoch_writer(name, outputs), trigger, available_now)
@@ -243,7 +247,7 @@ def start_history_all_currencies(
     spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Append every-currency history rows to ``<out>/table``, partitioned by UTC day."""
-    rows = history_all_currency_rows(stream_pairs(log_stream, all_currencies=True))
+    rows = history_all_currency_rows(stream_bucket_join(log_stream, all_currencies=True))
     outputs = [Output(f"{out}/table", with_day, ["day"])]
     return _start(rows, "history_all_currencies", out, epoch_writer("history_all_currencies", outputs),
                   trigger, available_now)
@@ -266,7 +270,7 @@ def start_history_merge(
     """Merge history pairs into the keyed store ``<out>/table`` by id, one row per id."""
     table = f"{out}/table"
     ensure_table(spark, table, HISTORY_SCHEMA, ["day"])
-    rows = history_rows(stream_pairs(log_stream))
+    rows = history_rows(stream_bucket_join(log_stream))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cached = with_day(batch).persist()
@@ -392,7 +396,8 @@ __all__ = [
     "start_message_quarantine",
     "start_typed_quotes",
     "start_typed_rates",
-    "stream_pairs",
+    "stream_bucket_join",
+    "with_lateness",
     "typed_quotes_stream",
     "typed_rates_stream",
 ]

@@ -27,6 +27,8 @@ JOBS = {
     "late_messages": log_jobs.late_messages,
     "saved_positions": log_jobs.saved_positions,
     "replay_from_commits": log_jobs.replay_from_commits,
+    "consumer_lag": log_jobs.consumer_lag,
+    "history_converted": history_jobs.history_converted,
     "history_batch": history_jobs.history_batch,
     "single_asset_history": history_jobs.single_asset_history,
     "history_all_currencies": history_jobs.history_all_currencies,
