@@ -88,15 +88,15 @@ def with_message(rows: DataFrame, wire) -> DataFrame:
 
 
 def _typed_good(parsed: DataFrame, fields: list[Column]) -> DataFrame:
+    # The log's own columns pass through the generator unchanged, so a hash
+    # partitioning on (partition, offset) survives it and serves de-duplication.
     msg = F.col(MESSAGE)
-    row = F.struct(
-        F.col("partition").alias("partition"),
-        F.col("offset").alias("offset"),
-        F.col("timestamp").alias("log_time"),
-        *fields,
-        parse_event_time(msg["timestamp"]).alias("timestamp"),
+    row = F.struct(*fields, parse_event_time(msg["timestamp"]).alias("_event_time"))
+    typed = parsed.select("partition", "offset", "timestamp", F.inline(F.when(is_good(msg), F.array(row))))
+    names = [c for c in typed.columns if c not in ("partition", "offset", "timestamp", "_event_time")]
+    return typed.select(
+        "partition", "offset", F.col("timestamp").alias("log_time"), *names, F.col("_event_time").alias("timestamp")
     )
-    return parsed.select(F.inline(F.when(is_good(msg), F.array(row))))
 
 
 def typed_quotes_of(parsed: DataFrame, exact: bool = False) -> DataFrame:

@@ -35,9 +35,14 @@ def label_messages(log: DataFrame) -> DataFrame:
 
 
 def quarantine(log: DataFrame) -> DataFrame:
-    """The undecodable messages, once each, with their raw bytes."""
-    bad = log.where(~is_json_message(F.col("value")))
-    return dedupe_messages(bad.select("topic", "partition", "offset", "timestamp", "value"))
+    """The undecodable messages, once each, with their raw bytes.
+
+    The check runs in a generator step rather than a filter, so it is not
+    pushed below an earlier repartition and parses in parallel.
+    """
+    keep = F.when(~is_json_message(F.col("value")), F.array(F.lit(True)))
+    bad = log.select("topic", "partition", "offset", "timestamp", "value", F.explode(keep).alias("_bad"))
+    return dedupe_messages(bad.drop("_bad"))
 
 
 def split_malformed(log: DataFrame) -> tuple[DataFrame, DataFrame]:
