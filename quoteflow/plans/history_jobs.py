@@ -22,10 +22,10 @@ from quoteflow.operators import (
     with_day,
     with_high_mark,
 )
+from quoteflow.operators import pairing
 from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back
-from quoteflow.sources import ensure_table, replace, replace_partitions, upsert_by_key
-from quoteflow.sources.readers import table_path
+from quoteflow.sources import ensure_table, replace, replace_partitions, table_exists, upsert_by_key
 
 HISTORY_DAY_SCHEMA = schemas.StructType(list(schemas.PRICE_HISTORY.fields)).add("day", "date")
 ASSET_HISTORY_SCHEMA = (
@@ -137,8 +137,6 @@ def history_late_backfill(
     rates = rates.join(late_rates, ["partition", "offset"], "left").withColumn(
         "late", F.coalesce("late", F.lit(False))
     )
-    from quoteflow.operators import pairing
-
     q = pairing.quote_side(quotes, keep=(*pairing.QUOTE_KEEP, F.col("late").alias("quote_late")))
     r = pairing.rate_side(
         pairing.usd_rates(rates),
@@ -182,8 +180,6 @@ def history_upsert(
     """
     base = out_dir(spark, data_dir, f"history_upsert/{symbol}", out)
     table = f"{base}/table"
-    from quoteflow.sources import table_exists
-
     if not table_exists(spark, table):
         replace(with_day(inputs.price_history(spark, data_dir)), table, ["day"])
     quotes = inputs.typed_quotes(spark, data_dir).where(F.col("symbol") == symbol)
@@ -224,5 +220,4 @@ __all__ = [
     "joined_newest_n",
     "paired_history",
     "single_asset_history",
-    "table_path",
 ]

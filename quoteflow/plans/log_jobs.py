@@ -17,9 +17,7 @@ from quoteflow import schemas
 from quoteflow.functions import utc_day
 from quoteflow.operators import (
     asset_price_series as price_series_op,
-)
-from quoteflow.operators import consumer_lag as consumer_lag_op
-from quoteflow.operators import (
+    consumer_lag as consumer_lag_op,
     label_messages,
     latest_headline,
     latest_snapshot,
