@@ -17,6 +17,7 @@ from quoteflow.operators.lateness import late_messages, with_high_mark
 from quoteflow.operators.latest import latest_headline, latest_per_key, latest_snapshot
 from quoteflow.operators.messages import (
     dedupe_messages,
+    keep_where,
     label_messages,
     quarantine,
     split_malformed,
@@ -77,6 +78,7 @@ __all__ = [
     "history_rows",
     "history_view",
     "keep_successful",
+    "keep_where",
     "label_messages",
     "late_messages",
     "latest_headline",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import is_json_message
@@ -18,6 +18,19 @@ from quoteflow.functions import is_json_message
 MESSAGE_KEY = ("topic", "partition", "offset")
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, decided once per row in a generator step.
+
+    A plain filter whose condition needs an expensive column (a parsed
+    message) is pushed below the projection that computed it, and below any
+    repartition, so the parse runs twice and before the repartition spreads
+    it.  Exploding a one-element array that is NULL for rejected rows keeps
+    the decision where it is written.
+    """
+    flag = F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", flag).drop("_keep")
+
+
 def dedupe_messages(df: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """One row per message key.
 
@@ -40,9 +53,8 @@ def quarantine(log: DataFrame) -> DataFrame:
     The check runs in a generator step rather than a filter, so it is not
     pushed below an earlier repartition and parses in parallel.
     """
-    keep = F.when(~is_json_message(F.col("value")), F.array(F.lit(True)))
-    bad = log.select("topic", "partition", "offset", "timestamp", "value", F.explode(keep).alias("_bad"))
-    return dedupe_messages(bad.drop("_bad"))
+    rows = log.select("topic", "partition", "offset", "timestamp", "value")
+    return dedupe_messages(keep_where(rows, ~is_json_message(F.col("value"))))
 
 
 def split_malformed(log: DataFrame) -> tuple[DataFrame, DataFrame]:

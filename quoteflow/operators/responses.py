@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.functions import iso_utc_text, parse_object
+from quoteflow.functions import is_json_object, iso_utc_text, parse_object
+from quoteflow.operators.messages import keep_where
 from quoteflow.operators.decode import asset_fields, rate_fields
 
 PARSED = "_parsed"
@@ -26,7 +27,8 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
 
 def keep_successful(responses: DataFrame) -> DataFrame:
     """Responses with a status below 400 and a body that is one JSON object."""
-    return with_parsed_body(responses).where(F.col(PARSED).isNotNull()).drop(PARSED)
+    ok_status = F.col("status").isNotNull() & (F.col("status") < 400)
+    return keep_where(responses, ok_status & is_json_object(F.col("body")))
 
 
 def failure_reason(status: Column, body: Column) -> Column:
@@ -49,7 +51,7 @@ def failed_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame
 
 def _successful_feed(responses: DataFrame, feed: str) -> DataFrame:
     parsed = with_parsed_body(responses.where(F.col("feed") == feed))
-    return parsed.where(F.col(PARSED).isNotNull())
+    return keep_where(parsed, F.col(PARSED).isNotNull())
 
 
 def first_asset(body: Column) -> Column:
