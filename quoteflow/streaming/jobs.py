@@ -50,6 +50,11 @@ TRIGGER = "10 seconds"
 LATENESS = "1 minute"
 # How long (in log time) a message key is remembered to drop later copies of it.
 COPY_WINDOW = "1 hour"
+# Tasks that share one minute's join work and state.  On a live stream nearly
+# every row of a micro-batch falls in the current minute, so without salting
+# one task would join them all.  Fixed per checkpoint: the salt is part of the
+# state key.
+STREAM_SALT = 8
 
 
 def _run_dir(spark: SparkSession, data_dir: str, job: str, out: str | None) -> str:
@@ -168,7 +173,7 @@ def stream_bucket_join(
     symbol: str | None = None,
     all_currencies: bool = False,
     lateness: str = LATENESS,
-    salt: int = 1,
+    salt: int = STREAM_SALT,
 ) -> DataFrame:
     """Stream-stream join of quotes and USD rates of the same minute under a lateness limit.
 
@@ -211,6 +216,7 @@ def start_history(
     available_now: bool = False,
     symbol: str | None = None,
     table_name: str | None = None,
+    salt: int = STREAM_SALT,
 ) -> StreamingQuery:
     """Append history pairs to ``<out>/table`` (partitioned by UTC day), creating it if absent."""
     with_asset = symbol is None
@@ -218,7 +224,7 @@ def start_history(
         [f for f in HISTORY_SCHEMA.fields if f.name != "asset_id"]
     )
     ensure_table(spark, f"{out}/table", schema, ["day"], name=table_name)
-    rows = history_rows(stream_bucket_join(log_stream, symbol=symbol), with_asset=with_asset)
+    rows = history_rows(stream_bucket_join(log_stream, symbol=symbol, salt=salt), with_asset=with_asset)
     outputs = [Output(f"{out}/table", with_day, ["day"])]
     name = "history" if with_asset else "single_asset_history"
     return _start(rows, name, out, epoch_writer(name, outputs), trigger, available_now)

@@ -83,13 +83,16 @@ def test_eviction_replay(spark, root):
     for i, qs in enumerate(quote_batches):
         landing.land(quotes=qs, rates=[at(i, 20)])
     out = f"{root}/out"
-    q = S.start_history(spark, stream(spark, landing), out, available_now=True)
+    q = S.start_history(spark, stream(spark, landing), out, available_now=True, salt=1)
     S.run_to_end(q)
     rows = history_table(spark, out)
     assert len(rows) == 9
     assert len({r.id for r in rows}) == 9
     sizes = join_state_rows(q)
     assert sizes and max(sizes) <= 7
+    salted = f"{root}/salted"
+    S.run_to_end(S.start_history(spark, stream(spark, landing), salted, available_now=True, salt=4))
+    assert sorted(r.id for r in history_table(spark, salted)) == sorted(r.id for r in rows)
 
 
 def test_rows_within_the_delay_all_join(spark, root):
