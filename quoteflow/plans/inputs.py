@@ -16,40 +16,49 @@ MESSAGE_KEY = ("topic", "partition", "offset")
 
 
 def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole message log, spread over the cores when it arrives as few partitions."""
     return readers.spread(readers.read_feed_log(spark, table_path(data_dir, "feed_log")), MESSAGE_KEY)
 
 
 def quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows of the quote topic (the topic filter reaches the scan)."""
     rows = readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.QUOTE_TOPIC)
     return readers.spread(rows, ("partition", "offset"))
 
 
 def rate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows of the rate topic (the topic filter reaches the scan)."""
     rows = readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.RATE_TOPIC)
     return readers.spread(rows, ("partition", "offset"))
 
 
 def typed_quotes(spark: SparkSession, data_dir: str, exact: bool = False, dedupe: bool = True) -> DataFrame:
+    """Typed quote messages of the log, copies once unless ``dedupe`` is off."""
     return type_quotes(quote_rows(spark, data_dir), exact=exact, dedupe=dedupe)
 
 
 def typed_rates(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Typed rate messages of the log, copies once unless ``dedupe`` is off."""
     return type_rates(rate_rows(spark, data_dir), dedupe=dedupe)
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response archive, spread over the cores when it arrives as few partitions."""
     return readers.spread(readers.read_api_responses(spark, table_path(data_dir, "api_responses")), ("seq",))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed history table."""
     return readers.read_price_history(spark, table_path(data_dir, "price_history"))
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer-group offset commits."""
     return readers.read_offset_commits(spark, table_path(data_dir, "offset_commits"))
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested feeds."""
     return readers.read_watchlist(spark, table_path(data_dir, "watchlist"))
 
 
