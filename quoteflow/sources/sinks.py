@@ -90,20 +90,27 @@ def insert_new_keys(
     schema: StructType,
     key: str,
     partition_by: str,
+    order_col: str | None = None,
 ) -> int:
     """Merge a batch into a keyed table whose rows never change for a key.
 
     Rows whose key is already in the target are skipped and new keys are
-    appended, so delivering the same batch twice leaves one row per key.  Only
-    the key column of the partitions the batch touches is read.  Returns the
-    number of rows appended.
+    appended, so delivering the same batch twice leaves one row per key.
+    Only the key column of the partitions the batch touches is read; when a
+    key fixes ``order_col`` (as a pair id fixes its minute), the lookup is
+    further limited to the batch's range of that column, which Parquet
+    row-group statistics turn into skipped reads.  Returns the number of rows
+    appended.
     """
     parts = touched_partitions(batch, partition_by)
     if not parts:
         return 0
     target = spark.read.schema(schema).parquet(path)
-    existing = target.where(F.col(partition_by).isin(parts)).select(key)
-    fresh = batch.join(existing, key, "left_anti")
+    existing = target.where(F.col(partition_by).isin(parts))
+    if order_col:
+        lo, hi = batch.agg(F.min(order_col), F.max(order_col)).first()
+        existing = existing.where(F.col(order_col).between(lo, hi))
+    fresh = batch.join(existing.select(key), key, "left_anti")
     fresh = fresh.persist()
     try:
         count = fresh.count()

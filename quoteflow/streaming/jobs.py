@@ -281,7 +281,7 @@ def start_history_merge(
     def merge(batch: DataFrame, batch_id: int) -> None:
         cached = with_day(batch).persist()
         try:
-            added = insert_new_keys(spark, cached, table, HISTORY_SCHEMA, "id", "day")
+            added = insert_new_keys(spark, cached, table, HISTORY_SCHEMA, "id", "day", order_col="timestamp")
             log.info("history_merge: batch %d merged, %d new ids", batch_id, added)
         finally:
             cached.unpersist()

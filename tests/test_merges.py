@@ -31,7 +31,8 @@ def test_insert_new_keys_twice_adds_nothing(spark, scratch):
     assert insert_new_keys(spark, b, path, SCHEMA, "id", "day") == 0
     assert table(spark, path) == first
     more = batch(spark, [("b", T2, 1.0, None, 3.0, None), ("c", T1, 5.0, 5.0, 5.0, 5.0)])
-    assert insert_new_keys(spark, more, path, SCHEMA, "id", "day") == 1
+    assert insert_new_keys(spark, more, path, SCHEMA, "id", "day", order_col="timestamp") == 1
+    assert insert_new_keys(spark, more, path, SCHEMA, "id", "day", order_col="timestamp") == 0
     assert [r[0] for r in table(spark, path)] == ["a", "b", "c"]
 
 
