@@ -26,6 +26,7 @@ from quoteflow.operators.pairing import (
     bucket_join,
     history_all_currency_rows,
     history_rows,
+    minute_coverage,
     pair_id,
     quote_side,
     rate_for,
@@ -85,6 +86,7 @@ __all__ = [
     "latest_per_key",
     "latest_snapshot",
     "metric_series",
+    "minute_coverage",
     "newest_first",
     "pair_id",
     "quarantine",

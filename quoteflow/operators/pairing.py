@@ -139,3 +139,22 @@ def history_all_currency_rows(pairs: DataFrame) -> DataFrame:
         "market_cap_usd",
         "exchange_rate",
     )
+
+
+def minute_coverage(quotes: DataFrame, rates: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """Per time bucket: quote messages, USD rate messages, and the pairs they make.
+
+    Only messages with an event time count; USD rate messages are those that
+    take part in pairing.  A bucket with messages on one side only shows 0
+    pairs: those are the minutes a history table misses.  Both sides are
+    counted with partial aggregation before their shuffle, so a busy minute
+    costs one row per task.
+    """
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        timed = df.where(F.col("timestamp").isNotNull())
+        return timed.groupBy(F.window("timestamp", bucket).start.alias("minute")).agg(F.count("*").alias(name))
+
+    joined = counts(quotes, "quotes").join(counts(usd_rates(rates), "usd_rates"), "minute", "full_outer")
+    filled = joined.fillna(0, ["quotes", "usd_rates"])
+    return filled.select("minute", "quotes", "usd_rates", (F.col("quotes") * F.col("usd_rates")).alias("pairs"))

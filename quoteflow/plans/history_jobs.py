@@ -155,6 +155,11 @@ def history_converted(spark: SparkSession, data_dir: str, currency: str = "IDR")
     return converted_history(history_rows(pairs))
 
 
+def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC minute of event time: quote messages, USD rate messages and pairs made."""
+    return pairing.minute_coverage(inputs.typed_quotes(spark, data_dir), inputs.typed_rates(spark, data_dir))
+
+
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """History without the copies retried writes stored under new ids; the smallest id stays."""
     return dedup_history(inputs.price_history(spark, data_dir))
@@ -218,6 +223,7 @@ __all__ = [
     "history_upsert",
     "history_view",
     "joined_newest_n",
+    "minute_coverage",
     "paired_history",
     "single_asset_history",
 ]

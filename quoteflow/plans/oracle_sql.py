@@ -287,6 +287,15 @@ SELECT id, "timestamp", asset_id, price_usd, exchange_rate,
        price_usd * exchange_rate AS price_local, market_cap_usd * exchange_rate AS market_cap_local
 FROM rows"""
 
+MINUTE_COVERAGE = f"""WITH {QUOTES_AND_RATES},
+q AS (SELECT floor(epoch_us("timestamp") / 60000000)::BIGINT AS m, count(*) AS quotes
+      FROM typed_quotes WHERE "timestamp" IS NOT NULL GROUP BY 1),
+r AS (SELECT floor(epoch_us("timestamp") / 60000000)::BIGINT AS m, count(*) AS usd_rates
+      FROM typed_rates WHERE "timestamp" IS NOT NULL AND base = 'USD' AND amount = 1 GROUP BY 1)
+SELECT to_timestamp(coalesce(q.m, r.m) * 60) AS minute, coalesce(quotes, 0) AS quotes,
+       coalesce(usd_rates, 0) AS usd_rates, coalesce(quotes, 0) * coalesce(usd_rates, 0) AS pairs
+FROM q FULL OUTER JOIN r ON q.m = r.m"""
+
 # Archive responses kept by the ingest.
 KEPT_RESPONSES = f"""
 kept AS (
@@ -359,6 +368,7 @@ BATCH_STATEMENTS = {
     "replay_from_commits": REPLAY_FROM_COMMITS,
     "consumer_lag": CONSUMER_LAG,
     "history_converted": HISTORY_CONVERTED,
+    "minute_coverage": MINUTE_COVERAGE,
     "history_batch": HISTORY_BATCH,
     "single_asset_history": SINGLE_ASSET_HISTORY,
     "history_all_currencies": HISTORY_ALL_CURRENCIES,

@@ -73,3 +73,9 @@ def test_single_asset_stream_creates_catalog_table(spark, sf0001, scratch):
     assert rows.columns == schemas.HISTORY_COLUMNS
     names = [t.name for t in spark.catalog.listTables("quoteflow")]
     assert any(n.startswith("asset_history_") for n in names)
+
+
+def test_minute_coverage_pairs_add_up_to_history(spark, sf0001):
+    coverage = history_jobs.minute_coverage(spark, sf0001)
+    total = coverage.agg(F.sum("pairs")).first()[0]
+    assert total == history_jobs.paired_history(spark, sf0001).count()
