@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +19,8 @@ from quoteflow.functions import utc_day
 from quoteflow.operators import (
     asset_price_series as price_series_op,
     consumer_lag as consumer_lag_op,
-    label_messages,
     latest_headline,
     latest_snapshot,
-    quarantine,
     rate_lookup as rate_lookup_op,
     rates_long as rates_long_op,
     replay_from,
@@ -31,7 +30,16 @@ from quoteflow.operators import (
     with_high_mark,
     wide_quotes as wide_quotes_op,
 )
-from quoteflow.operators.messages import dedupe_messages
+from quoteflow.functions import is_good, is_json_message
+from quoteflow.operators.decode import (
+    MESSAGE,
+    QUOTE_WIRE,
+    RATE_WIRE,
+    typed_quotes_of,
+    typed_rates_of,
+    with_message,
+)
+from quoteflow.operators.messages import dedupe_messages, keep_where
 from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back
 from quoteflow.sources import append, replace, replace_partitions
@@ -47,21 +55,50 @@ def write_quarantine(bad: DataFrame, path: str) -> None:
 def message_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Label every logged message good or bad, and set the bad ones aside with their bytes.
 
-    Returns topic, partition, offset, timestamp, good for each message (copies
-    once).  The quarantine table goes to ``<out>/quarantine``.
+    Each message is checked once; the labels (``<out>/labels``) and the
+    quarantine of bad messages with raw bytes (``<out>/quarantine``) are both
+    written from that one pass.  Returns topic, partition, offset, timestamp,
+    good for each message, copies once.
     """
     base = out_dir(spark, data_dir, "message_quarantine", out)
     log = inputs.feed_log(spark, data_dir)
-    write_quarantine(quarantine(log), f"{base}/quarantine")
-    return label_messages(log)
-
-
-def _typed_job(spark, data_dir, out, job, topic, typed: DataFrame, columns) -> DataFrame:
+    labelled = log.select(
+        "topic", "partition", "offset", "timestamp", is_json_message(F.col("value")).alias("good"), "value"
+    )
+    labelled = labelled.select(
+        "topic", "partition", "offset", "timestamp", "good", F.when(~F.col("good"), F.col("value")).alias("value")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = keep_where(labelled, ~F.col("good")).select("topic", "partition", "offset", "timestamp", "value")
+        write_quarantine(dedupe_messages(bad), f"{base}/quarantine")
+        replace(dedupe_messages(labelled.drop("value")), f"{base}/labels")
+    finally:
+        labelled.unpersist()
+    return read_back(spark, f"{base}/labels", LABEL_COLUMNS)
+
+
+def _typed_job(spark, data_dir, out, job, topic, wire, typed_of, columns, exact: bool = False) -> DataFrame:
+    """Parse a topic once, then write its quarantine and its typed table from that parse.
+
+    The parsed rows keep raw bytes only for bad messages, so what is held
+    between the two writes is about the size of the typed table; it is
+    persisted (memory, then local disk) rather than parsed a second time.
+    """
     base = out_dir(spark, data_dir, job, out)
     rows = inputs.feed_log(spark, data_dir).where(F.col("topic") == topic)
-    write_quarantine(quarantine(rows), f"{base}/quarantine")
-    table = f"{base}/table"
-    replace(typed.withColumn("log_day", utc_day(F.col("log_time"))), table, ["log_day"])
+    parsed = with_message(rows, wire)
+    parsed = parsed.select(
+        "topic", "partition", "offset", "timestamp", MESSAGE,
+        F.when(~is_good(F.col(MESSAGE)), F.col("value")).alias("value"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = keep_where(parsed, ~is_good(F.col(MESSAGE))).select("topic", "partition", "offset", "timestamp", "value")
+        write_quarantine(dedupe_messages(bad), f"{base}/quarantine")
+        typed = dedupe_messages(typed_of(parsed, exact) if exact else typed_of(parsed), ("partition", "offset"))
+        table = f"{base}/table"
+        replace(typed.withColumn("log_day", utc_day(F.col("log_time"))), table, ["log_day"])
+    finally:
+        parsed.unpersist()
     return read_back(spark, table, columns)
 
 
@@ -71,22 +108,25 @@ def typed_quotes(spark: SparkSession, data_dir: str, out: str | None = None) ->
     Undecodable messages go to ``<out>/quarantine``; the typed table, partitioned
     by UTC day of log time, to ``<out>/table``.
     """
-    typed = inputs.typed_quotes(spark, data_dir)
-    return _typed_job(spark, data_dir, out, "typed_quotes", schemas.QUOTE_TOPIC, typed, schemas.TYPED_QUOTE_COLUMNS)
+    return _typed_job(
+        spark, data_dir, out, "typed_quotes", schemas.QUOTE_TOPIC, QUOTE_WIRE, typed_quotes_of,
+        schemas.TYPED_QUOTE_COLUMNS,
+    )
 
 
 def typed_quotes_exact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed quotes with the seven measures as exact DECIMAL(38,16)."""
-    typed = inputs.typed_quotes(spark, data_dir, exact=True)
     return _typed_job(
-        spark, data_dir, out, "typed_quotes_exact", schemas.QUOTE_TOPIC, typed, schemas.TYPED_QUOTE_COLUMNS
+        spark, data_dir, out, "typed_quotes_exact", schemas.QUOTE_TOPIC, QUOTE_WIRE, typed_quotes_of,
+        schemas.TYPED_QUOTE_COLUMNS, exact=True,
     )
 
 
 def typed_rates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode and type every rate message into a table, one row per message."""
-    typed = inputs.typed_rates(spark, data_dir)
-    return _typed_job(spark, data_dir, out, "typed_rates", schemas.RATE_TOPIC, typed, schemas.TYPED_RATE_COLUMNS)
+    return _typed_job(
+        spark, data_dir, out, "typed_rates", schemas.RATE_TOPIC, RATE_WIRE, typed_rates_of, schemas.TYPED_RATE_COLUMNS
+    )
 
 
 def rate_lookup(spark: SparkSession, data_dir: str, currency: str = "IDR") -> DataFrame:
