@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quoteflow import schemas
+from quoteflow.plans import history_jobs
 from quoteflow.plans.history_jobs import paired_history
 from quoteflow.sources import readers
 from quoteflow.streaming import jobs as S
@@ -171,3 +172,25 @@ def test_quarantine_stream_restart_keeps_each_bad_message_once(spark, root):
     bad_rows = spark.read.parquet(f"{out}/quarantine").collect()
     assert sorted((r.offset, r.good) for r in labels) == [(0, True), (100, False), (101, False)]
     assert sorted(bytes(r.value) for r in bad_rows) == sorted([b"\xff", b"{oops"])
+
+
+def test_backfill_covers_what_a_log_order_replay_drops(spark, sf001, root):
+    """Replaying the log in log-time order over many micro-batches drops only late pairs."""
+    log = pq.read_table(f"{sf001}/feed_log.parquet").sort_by([("timestamp", "ascending")])
+    landing = tempfile.mkdtemp(prefix="replay-", dir=root)
+    batches = 48
+    chunk = (log.num_rows + batches - 1) // batches
+    for i in range(batches):
+        path = f"{landing}/part-{i:03d}.parquet"
+        pq.write_table(log.slice(i * chunk, chunk).cast(ARROW_LOG), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = f"{root}/replay"
+    query = S.start_history(spark, readers.stream_feed_log(spark, landing, 1), out, available_now=True)
+    S.run_to_end(query)
+    streamed = {r.id for r in spark.read.parquet(f"{out}/table").select("id").collect()}
+    batch = {r.id for r in history_jobs.history_batch(spark, sf001, out=f"{root}/batch").collect()}
+    backfill = {r.id for r in history_jobs.history_late_backfill(spark, sf001, out=f"{root}/backfill").collect()}
+    assert streamed <= batch
+    assert batch - streamed <= backfill
+    assert len(streamed) > len(batch) // 2
+    assert batch - streamed, "the replay should drop some late pairs"
