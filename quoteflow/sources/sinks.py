@@ -54,20 +54,32 @@ def ensure_table(
         )
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every partition value it holds
+    (tasks x days files).  The rebalance shuffle lets adaptive execution
+    coalesce small outputs and split an oversized partition value (a hot day)
+    across several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; an empty DataFrame adds no files."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table with ``df``."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for."""
     (
-        df.write.option("partitionOverwriteMode", "dynamic")
+        rebalanced(df, partition_by)
+        .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy(*partition_by)
         .parquet(path)
