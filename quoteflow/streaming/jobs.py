@@ -62,10 +62,39 @@ def _run_dir(spark: SparkSession, data_dir: str, job: str, out: str | None) -> s
 
 
 def _start(stream: DataFrame, name: str, out: str, writer, trigger: str | None, available_now: bool,
-           mode: str = "append") -> StreamingQuery:
-    w = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/checkpoint").foreachBatch(writer)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger or TRIGGER)
-    return w.queryName(f"{name}-{uuid.uuid4().hex[:8]}").start()
+           mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query with its checkpoint in ``<out>/checkpoint``.
+
+    ``state_partitions`` fixes how many partitions the query's state is split
+    into.  A streaming query takes that number from the session when it first
+    starts and keeps it in its checkpoint for good, so it is set only around
+    ``start()``; the session's own setting is left as it was.
+    """
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        w = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/checkpoint").foreachBatch(writer)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger or TRIGGER)
+        return w.queryName(f"{name}-{uuid.uuid4().hex[:8]}").start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def _run_over_log(start, spark: SparkSession, data_dir: str, out: str, *args, **kwargs) -> StreamingQuery:
+    """Run a ``start_*`` job over the landed message log until it is fully processed.
+
+    The state is split into as many partitions as the session has cores.
+    """
+    log_stream = _log_stream(spark, data_dir)
+    query = start(spark, log_stream, out, *args, available_now=True, state_partitions=_cores(spark), **kwargs)
+    run_to_end(query)
+    return query
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -93,7 +122,8 @@ def distinct_messages(rows: DataFrame, key=("topic", "partition", "offset"), win
 
 
 def start_message_quarantine(
-    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False
+    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Label each message good or bad into ``<out>/labels``; bad ones with bytes into ``<out>/quarantine``."""
     rows = distinct_messages(log_stream)
@@ -106,20 +136,25 @@ def start_message_quarantine(
             lambda b: b.where(~F.col("good")).select("topic", "partition", "offset", "timestamp", "value"),
         ),
     ]
-    return _start(labelled, "message_quarantine", out, epoch_writer("message_quarantine", outputs), trigger, available_now)
+    writer = epoch_writer("message_quarantine", outputs)
+    return _start(
+        labelled, "message_quarantine", out, writer, trigger, available_now, state_partitions=state_partitions
+    )
 
 
 def message_quarantine_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The message log read as a stream, split into labels and a quarantine of bad messages."""
     out = _run_dir(spark, data_dir, "message_quarantine_stream", out)
-    run_to_end(start_message_quarantine(spark, _log_stream(spark, data_dir), out, available_now=True))
+    _run_over_log(start_message_quarantine, spark, data_dir, out)
     return _read(spark, f"{out}/labels", ["topic", "partition", "offset", "timestamp", "good"])
 
 
 # ---------------------------------------------------------------- typed tables
 
 
-def _start_typed(spark, log_stream, out, topic, wire, typed_of, name, trigger, available_now) -> StreamingQuery:
+def _start_typed(
+    spark, log_stream, out, topic, wire, typed_of, name, trigger, available_now, state_partitions=None
+) -> StreamingQuery:
     rows = distinct_messages(log_stream.where(F.col("topic") == topic))
     parsed = with_message(rows, wire)
     outputs = [
@@ -129,34 +164,42 @@ def _start_typed(spark, log_stream, out, topic, wire, typed_of, name, trigger, a
         ),
         Output(f"{out}/table", typed_of),
     ]
-    return _start(parsed, name, out, epoch_writer(name, outputs), trigger, available_now)
+    return _start(
+        parsed, name, out, epoch_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
+    )
 
 
-def start_typed_quotes(spark, log_stream, out, trigger=None, available_now=False) -> StreamingQuery:
+def start_typed_quotes(
+    spark, log_stream, out, trigger=None, available_now=False, state_partitions=None
+) -> StreamingQuery:
     """Keep the typed quote table ``<out>/table`` current; bad messages to ``<out>/quarantine``."""
     return _start_typed(
-        spark, log_stream, out, schemas.QUOTE_TOPIC, QUOTE_WIRE, typed_quotes_of, "typed_quotes", trigger, available_now
+        spark, log_stream, out, schemas.QUOTE_TOPIC, QUOTE_WIRE, typed_quotes_of, "typed_quotes",
+        trigger, available_now, state_partitions,
     )
 
 
-def start_typed_rates(spark, log_stream, out, trigger=None, available_now=False) -> StreamingQuery:
+def start_typed_rates(
+    spark, log_stream, out, trigger=None, available_now=False, state_partitions=None
+) -> StreamingQuery:
     """Keep the typed rate table ``<out>/table`` current; bad messages to ``<out>/quarantine``."""
     return _start_typed(
-        spark, log_stream, out, schemas.RATE_TOPIC, RATE_WIRE, typed_rates_of, "typed_rates", trigger, available_now
+        spark, log_stream, out, schemas.RATE_TOPIC, RATE_WIRE, typed_rates_of, "typed_rates", trigger, available_now,
+        state_partitions,
     )
 
 
 def typed_quotes_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The quote topic read as a stream into a typed quote table."""
     out = _run_dir(spark, data_dir, "typed_quotes_stream", out)
-    run_to_end(start_typed_quotes(spark, _log_stream(spark, data_dir), out, available_now=True))
+    _run_over_log(start_typed_quotes, spark, data_dir, out)
     return _read(spark, f"{out}/table", schemas.TYPED_QUOTE_COLUMNS)
 
 
 def typed_rates_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The rate topic read as a stream into a typed rate table."""
     out = _run_dir(spark, data_dir, "typed_rates_stream", out)
-    run_to_end(start_typed_rates(spark, _log_stream(spark, data_dir), out, available_now=True))
+    _run_over_log(start_typed_rates, spark, data_dir, out)
     return _read(spark, f"{out}/table", schemas.TYPED_RATE_COLUMNS)
 
 
@@ -217,6 +260,7 @@ def start_history(
     symbol: str | None = None,
     table_name: str | None = None,
     salt: int = STREAM_SALT,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append history pairs to ``<out>/table`` (partitioned by UTC day), creating it if absent."""
     with_asset = symbol is None
@@ -227,13 +271,15 @@ def start_history(
     rows = history_rows(stream_bucket_join(log_stream, symbol=symbol, salt=salt), with_asset=with_asset)
     outputs = [Output(f"{out}/table", with_day, ["day"])]
     name = "history" if with_asset else "single_asset_history"
-    return _start(rows, name, out, epoch_writer(name, outputs), trigger, available_now)
+    return _start(
+        rows, name, out, epoch_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
+    )
 
 
 def history_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The history table kept current from the message log read as a stream."""
     out = _run_dir(spark, data_dir, "history_stream", out)
-    run_to_end(start_history(spark, _log_stream(spark, data_dir), out, available_now=True))
+    _run_over_log(start_history, spark, data_dir, out)
     return _read(spark, f"{out}/table", schemas.ASSET_HISTORY_COLUMNS)
 
 
@@ -243,26 +289,25 @@ def single_asset_history_stream(
     """The tracked asset's history appended from the stream, as the project's job runs it."""
     out = _run_dir(spark, data_dir, "single_asset_history_stream", out)
     name = f"quoteflow.asset_history_{uuid.uuid4().hex[:8]}"
-    run_to_end(
-        start_history(spark, _log_stream(spark, data_dir), out, available_now=True, symbol=symbol, table_name=name)
-    )
+    _run_over_log(start_history, spark, data_dir, out, symbol=symbol, table_name=name)
     return _read(spark, f"{out}/table", schemas.HISTORY_COLUMNS)
 
 
 def start_history_all_currencies(
-    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False
+    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every-currency history rows to ``<out>/table``, partitioned by UTC day."""
     rows = history_all_currency_rows(stream_bucket_join(log_stream, all_currencies=True))
     outputs = [Output(f"{out}/table", with_day, ["day"])]
     return _start(rows, "history_all_currencies", out, epoch_writer("history_all_currencies", outputs),
-                  trigger, available_now)
+                  trigger, available_now, state_partitions=state_partitions)
 
 
 def history_all_currencies_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every-currency history kept current from the message log read as a stream."""
     out = _run_dir(spark, data_dir, "history_all_currencies_stream", out)
-    run_to_end(start_history_all_currencies(spark, _log_stream(spark, data_dir), out, available_now=True))
+    _run_over_log(start_history_all_currencies, spark, data_dir, out)
     return _read(
         spark,
         f"{out}/table",
@@ -271,7 +316,8 @@ def history_all_currencies_stream(spark: SparkSession, data_dir: str, out: str |
 
 
 def start_history_merge(
-    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False
+    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge history pairs into the keyed store ``<out>/table`` by id, one row per id."""
     table = f"{out}/table"
@@ -286,13 +332,15 @@ def start_history_merge(
         finally:
             cached.unpersist()
 
-    return _start(rows, "history_merge", out, merge, trigger, available_now)
+    return _start(
+        rows, "history_merge", out, merge, trigger, available_now, state_partitions=state_partitions
+    )
 
 
 def history_stream_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The history stream merged by id into a keyed store."""
     out = _run_dir(spark, data_dir, "history_stream_merge", out)
-    run_to_end(start_history_merge(spark, _log_stream(spark, data_dir), out, available_now=True))
+    _run_over_log(start_history_merge, spark, data_dir, out)
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/table").select(*schemas.ASSET_HISTORY_COLUMNS)
 
 
@@ -314,6 +362,7 @@ def start_latest(
     values=TILE_COLUMNS,
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep one state row per asset with its latest quote; write changed assets each trigger.
 
@@ -324,7 +373,10 @@ def start_latest(
     quotes = type_quotes(log_stream.where(F.col("topic") == schemas.QUOTE_TOPIC), dedupe=False)
     latest = latest_per_key(quotes, ("asset_id",), values)
     outputs = [Output(f"{out}/table")]
-    return _start(latest, "latest", out, epoch_writer("latest", outputs), trigger, available_now, mode="update")
+    writer = epoch_writer("latest", outputs)
+    return _start(
+        latest, "latest", out, writer, trigger, available_now, mode="update", state_partitions=state_partitions
+    )
 
 
 def read_latest(spark: SparkSession, path: str, values=TILE_COLUMNS) -> DataFrame:
@@ -335,14 +387,14 @@ def read_latest(spark: SparkSession, path: str, values=TILE_COLUMNS) -> DataFram
 def latest_tiles_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per-asset latest dashboard measures kept current as quote messages arrive."""
     out = _run_dir(spark, data_dir, "latest_tiles_stream", out)
-    run_to_end(start_latest(spark, _log_stream(spark, data_dir), out, TILE_COLUMNS, available_now=True))
+    _run_over_log(start_latest, spark, data_dir, out, TILE_COLUMNS)
     return read_latest(spark, f"{out}/table", TILE_COLUMNS).select("asset_id", *TILE_COLUMNS)
 
 
 def latest_headline_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per-asset headline price and market cap kept current as quote messages arrive."""
     out = _run_dir(spark, data_dir, "latest_headline_stream", out)
-    run_to_end(start_latest(spark, _log_stream(spark, data_dir), out, HEADLINE_COLUMNS, available_now=True))
+    _run_over_log(start_latest, spark, data_dir, out, HEADLINE_COLUMNS)
     return read_latest(spark, f"{out}/table", HEADLINE_COLUMNS).select("asset_id", *HEADLINE_COLUMNS)
 
 
@@ -356,18 +408,20 @@ def start_ingest(
     feed: str,
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish messages to the log folder ``<out>/log`` under their topic as responses land."""
     to_messages = quote_messages if feed == "assets" else rate_messages
     messages = to_messages(archive_stream)
     outputs = [Output(f"{out}/log", partition_by=["topic"])]
-    return _start(messages, f"{feed}_ingest", out, epoch_writer(f"{feed}_ingest", outputs), trigger, available_now)
+    writer = epoch_writer(f"{feed}_ingest", outputs)
+    return _start(messages, f"{feed}_ingest", out, writer, trigger, available_now, state_partitions=state_partitions)
 
 
 def _ingest_stream(spark: SparkSession, data_dir: str, out: str | None, feed: str, job: str) -> DataFrame:
     out = _run_dir(spark, data_dir, job, out)
     archive = readers.stream_api_responses(spark, table_path(data_dir, "api_responses"))
-    run_to_end(start_ingest(spark, archive, out, feed, available_now=True))
+    run_to_end(start_ingest(spark, archive, out, feed, available_now=True, state_partitions=_cores(spark)))
     return _read(spark, f"{out}/log", schemas.MESSAGE_COLUMNS)
 
 
