@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -149,3 +150,28 @@ def test_stable_id_layout(spark):
     row = spark.range(1).select(stable_id(F.lit("asset_quotes"), F.lit(0), F.lit(5)).alias("id")).collect()[0]
     h = hashlib.md5(b"asset_quotes:0:5").hexdigest()
     assert row.id == f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
+
+
+def test_exact_measures_round_half_up_and_overflow(spark):
+    texts = [
+        "58289.0000000000000000",
+        "0.00000000000000005",
+        "0.00000000000000004",
+        "1.5e-7",
+        "1234567890123456789012.5",
+        "12345678901234567890123.5",
+        "-2.00000000000000015",
+        "n/a",
+    ]
+    values = [quote(at(0, 5), priceUsd=t) for t in texts]
+    rows = sorted(type_quotes(quotes_log(spark, values), exact=True).collect(), key=lambda r: r.offset)
+    assert [r.price_usd for r in rows] == [
+        Decimal("58289.0000000000000000"),
+        Decimal("0.0000000000000001"),
+        Decimal("0.0000000000000000"),
+        Decimal("0.0000001500000000"),
+        Decimal("1234567890123456789012.5000000000000000"),
+        None,
+        Decimal("-2.0000000000000002"),
+        None,
+    ]
