@@ -57,7 +57,7 @@ from quoteflow.operators.views import (
     rates_long,
     wide_quotes,
 )
-from quoteflow.operators.watchlist import select_quotes, select_rates
+from quoteflow.operators.watchlist import select_feed, select_quotes, select_rates
 
 __all__ = [
     "all_assets",
@@ -102,6 +102,7 @@ __all__ = [
     "rates_long",
     "replay_from",
     "saved_positions",
+    "select_feed",
     "select_quotes",
     "select_rates",
     "split_malformed",

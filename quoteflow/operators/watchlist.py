@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def select_feed(df: DataFrame, **allowed) -> DataFrame:
+    """Rows whose columns hold one of the allowed values, matched exactly.
+
+    ``select_feed(quotes, symbol=["BTC", "ETH"])`` or
+    ``select_feed(rates, base=["USD"], amount=[1.0])``.  Each list becomes an
+    ``IN`` filter, which reaches the Parquet scan when the column is stored
+    there; NULLs never match.  Use :func:`select_quotes` / :func:`select_rates`
+    when the allowed values live in a table.
+    """
+    for column, values in allowed.items():
+        df = df.where(F.col(column).isin(list(values)))
+    return df
+
+
 def watched_symbols(watchlist: DataFrame) -> DataFrame:
     """Distinct symbols of active asset subscriptions."""
     rows = watchlist.where((F.col("feed") == "assets") & F.col("active") & F.col("symbol").isNotNull())

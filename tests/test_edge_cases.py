@@ -11,6 +11,7 @@ from quoteflow import schemas
 from quoteflow.functions import stable_id
 from quoteflow.operators import (
     history_rows,
+    select_feed,
     label_messages,
     latest_snapshot,
     type_quotes,
@@ -175,3 +176,9 @@ def test_exact_measures_round_half_up_and_overflow(spark):
         Decimal("-2.0000000000000002"),
         None,
     ]
+
+
+def test_select_feed_matches_exactly(spark):
+    values = [quote(at(0, 5), symbol=s) for s in ["BTC", "btc", "BTC ", "ETH"]] + [quote(at(0, 5), symbol=None)]
+    quotes = type_quotes(quotes_log(spark, values))
+    assert sorted(r.symbol for r in select_feed(quotes, symbol=["BTC", "ETH"]).collect()) == ["BTC", "ETH"]
