@@ -27,18 +27,8 @@ from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back
 from quoteflow.sources import ensure_table, replace, replace_partitions, table_exists, upsert_by_key
 
-HISTORY_DAY_SCHEMA = schemas.StructType(list(schemas.PRICE_HISTORY.fields)).add("day", "date")
-ASSET_HISTORY_SCHEMA = (
-    schemas.StructType()
-    .add("id", "string")
-    .add("timestamp", "timestamp")
-    .add("asset_id", "string")
-    .add("price_usd", "double")
-    .add("supply", "double")
-    .add("market_cap_usd", "double")
-    .add("exchange_rate", "double")
-    .add("day", "date")
-)
+HISTORY_DAY_SCHEMA = schemas.HISTORY_DAY
+ASSET_HISTORY_SCHEMA = schemas.ASSET_HISTORY_DAY
 
 
 def paired_history(spark: SparkSession, data_dir: str, with_asset: bool = True) -> DataFrame:

@@ -57,6 +57,21 @@ PRICE_HISTORY = StructType(
     ]
 )
 
+# History tables as written, partitioned by UTC ``day``; with and without the asset column.
+ASSET_HISTORY_DAY = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("timestamp", TimestampType()),
+        StructField("asset_id", StringType()),
+        StructField("price_usd", DoubleType()),
+        StructField("supply", DoubleType()),
+        StructField("market_cap_usd", DoubleType()),
+        StructField("exchange_rate", DoubleType()),
+        StructField("day", DateType()),
+    ]
+)
+HISTORY_DAY = StructType(list(PRICE_HISTORY.fields) + [StructField("day", DateType())])
+
 OFFSET_COMMITS = StructType(
     [
         StructField("group_id", StringType()),
@@ -136,6 +151,8 @@ __all__ = [
     "FEED_LOG",
     "API_RESPONSES",
     "PRICE_HISTORY",
+    "ASSET_HISTORY_DAY",
+    "HISTORY_DAY",
     "OFFSET_COMMITS",
     "WATCHLIST",
     "QUOTE_TEXT_FIELDS",

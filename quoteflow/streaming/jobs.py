@@ -61,8 +61,16 @@ def _run_dir(spark: SparkSession, data_dir: str, job: str, out: str | None) -> s
     return out.rstrip("/") if out else f"{job_dir(spark, data_dir, job)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _start(stream: DataFrame, name: str, out: str, writer, trigger: str | None, available_now: bool,
-           mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
+def _start(
+    stream: DataFrame,
+    name: str,
+    out: str,
+    writer,
+    trigger: str | None,
+    available_now: bool,
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a foreachBatch query with its checkpoint in ``<out>/checkpoint``.
 
     ``state_partitions`` fixes how many partitions the query's state is split
@@ -238,17 +246,7 @@ def stream_bucket_join(
     return pairing.bucket_join(pairing.quote_side(quotes), pairing.rate_side(rates, keep=keep), salt=salt)
 
 
-HISTORY_SCHEMA = schemas.StructType(
-    [schemas.StructField(n, t) for n, t in [
-        ("id", schemas.StringType()),
-        ("timestamp", schemas.TimestampType()),
-        ("asset_id", schemas.StringType()),
-        ("price_usd", schemas.DoubleType()),
-        ("supply", schemas.DoubleType()),
-        ("market_cap_usd", schemas.DoubleType()),
-        ("exchange_rate", schemas.DoubleType()),
-    ]]
-).add("day", "date")
+HISTORY_SCHEMA = schemas.ASSET_HISTORY_DAY
 
 
 def start_history(
@@ -264,9 +262,7 @@ def start_history(
 ) -> StreamingQuery:
     """Append history pairs to ``<out>/table`` (partitioned by UTC day), creating it if absent."""
     with_asset = symbol is None
-    schema = HISTORY_SCHEMA if with_asset else schemas.StructType(
-        [f for f in HISTORY_SCHEMA.fields if f.name != "asset_id"]
-    )
+    schema = schemas.ASSET_HISTORY_DAY if with_asset else schemas.HISTORY_DAY
     ensure_table(spark, f"{out}/table", schema, ["day"], name=table_name)
     rows = history_rows(stream_bucket_join(log_stream, symbol=symbol, salt=salt), with_asset=with_asset)
     outputs = [Output(f"{out}/table", with_day, ["day"])]
