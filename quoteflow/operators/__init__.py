@@ -28,6 +28,7 @@ from quoteflow.operators.pairing import (
     history_rows,
     minute_coverage,
     pair_id,
+    pairing_gaps,
     quote_side,
     rate_for,
     rate_side,
@@ -89,6 +90,7 @@ __all__ = [
     "minute_coverage",
     "newest_first",
     "pair_id",
+    "pairing_gaps",
     "quarantine",
     "quote_messages",
     "quote_side",

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
@@ -158,3 +158,38 @@ def minute_coverage(quotes: DataFrame, rates: DataFrame, bucket: str = "1 minute
     joined = counts(quotes, "quotes").join(counts(usd_rates(rates), "usd_rates"), "minute", "full_outer")
     filled = joined.fillna(0, ["quotes", "usd_rates"])
     return filled.select("minute", "quotes", "usd_rates", (F.col("quotes") * F.col("usd_rates")).alias("pairs"))
+
+
+def pairing_gaps(coverage: DataFrame) -> DataFrame:
+    """Runs of consecutive minutes without a pair, between two minutes that have pairs.
+
+    Input: :func:`minute_coverage` rows.  Output: gap_start (first minute
+    without a pair), gap_end (last one), minutes (the run's length),
+    last_paired and next_paired (the paired minutes around it).
+
+    Finding each paired minute's successor needs an ordered pass.  It is done
+    within each UTC day (one window group per day), and across days through a
+    table with one row per day, so no window group grows with the data.
+    """
+    paired = coverage.where(F.col("pairs") > 0).select(
+        (F.unix_seconds(F.col("minute")) / 60).cast("long").alias("m")
+    )
+    paired = paired.withColumn("day", F.floor(F.col("m") / 1440))
+    in_day = Window.partitionBy("day").orderBy("m")
+    paired = paired.withColumn("next_in_day", F.lead("m").over(in_day))
+    days = paired.groupBy("day").agg(F.min("m").alias("first_m"), F.max("m").alias("last_m"))
+    days = days.withColumn("next_day_first", F.lead("first_m").over(Window.orderBy("day")))
+    joined = paired.join(days.select("day", "last_m", "next_day_first"), "day")
+    following = F.when(F.col("m") == F.col("last_m"), F.col("next_day_first")).otherwise(F.col("next_in_day"))
+    steps = joined.select("m", following.alias("next_m")).where(F.col("next_m") - F.col("m") > 1)
+
+    def minute(c: Column) -> Column:
+        return F.timestamp_seconds(c * 60)
+
+    return steps.select(
+        minute(F.col("m") + 1).alias("gap_start"),
+        minute(F.col("next_m") - 1).alias("gap_end"),
+        (F.col("next_m") - F.col("m") - 1).alias("minutes"),
+        minute(F.col("m")).alias("last_paired"),
+        minute(F.col("next_m")).alias("next_paired"),
+    )

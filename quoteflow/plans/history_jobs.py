@@ -150,6 +150,12 @@ def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.minute_coverage(inputs.typed_quotes(spark, data_dir), inputs.typed_rates(spark, data_dir))
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of minutes in which no quote found a USD rate to pair with, for alerting on a stalled feed."""
+    coverage = pairing.minute_coverage(inputs.typed_quotes(spark, data_dir), inputs.typed_rates(spark, data_dir))
+    return pairing.pairing_gaps(coverage)
+
+
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """History without the copies retried writes stored under new ids; the smallest id stays."""
     return dedup_history(inputs.price_history(spark, data_dir))
@@ -208,6 +214,7 @@ __all__ = [
     "history_by_day",
     "history_converted",
     "history_dedup",
+    "history_gaps",
     "history_late_backfill",
     "history_newest_n",
     "history_upsert",

@@ -296,6 +296,13 @@ SELECT to_timestamp(coalesce(q.m, r.m) * 60) AS minute, coalesce(quotes, 0) AS q
        coalesce(usd_rates, 0) AS usd_rates, coalesce(quotes, 0) * coalesce(usd_rates, 0) AS pairs
 FROM q FULL OUTER JOIN r ON q.m = r.m"""
 
+HISTORY_GAPS = f"""WITH {QUOTES_AND_RATES}{PAIRS},
+paired AS (SELECT DISTINCT floor(epoch_us("timestamp") / 60000000)::BIGINT AS m FROM pairs),
+steps AS (SELECT m, lead(m) OVER (ORDER BY m) AS next_m FROM paired)
+SELECT to_timestamp((m + 1) * 60) AS gap_start, to_timestamp((next_m - 1) * 60) AS gap_end,
+       next_m - m - 1 AS minutes, to_timestamp(m * 60) AS last_paired, to_timestamp(next_m * 60) AS next_paired
+FROM steps WHERE next_m - m > 1"""
+
 # Archive responses kept by the ingest.
 KEPT_RESPONSES = f"""
 kept AS (
@@ -369,6 +376,7 @@ BATCH_STATEMENTS = {
     "consumer_lag": CONSUMER_LAG,
     "history_converted": HISTORY_CONVERTED,
     "minute_coverage": MINUTE_COVERAGE,
+    "history_gaps": HISTORY_GAPS,
     "history_batch": HISTORY_BATCH,
     "single_asset_history": SINGLE_ASSET_HISTORY,
     "history_all_currencies": HISTORY_ALL_CURRENCIES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from quoteflow import schemas
 from quoteflow.functions import stable_id
 from quoteflow.operators import (
     history_rows,
+    pairing_gaps,
     select_feed,
     label_messages,
     latest_snapshot,
@@ -182,3 +184,18 @@ def test_select_feed_matches_exactly(spark):
     values = [quote(at(0, 5), symbol=s) for s in ["BTC", "btc", "BTC ", "ETH"]] + [quote(at(0, 5), symbol=None)]
     quotes = type_quotes(quotes_log(spark, values))
     assert sorted(r.symbol for r in select_feed(quotes, symbol=["BTC", "ETH"]).collect()) == ["BTC", "ETH"]
+
+
+def test_pairing_gaps_cross_midnight(spark):
+    base = dt.datetime(2024, 6, 3, 23, 55, tzinfo=dt.timezone.utc)
+    minutes = [0, 1, 4, 10, 11, 60 * 24 + 3]  # 23:55, 23:56, 23:59, 00:05 (+1 day), 00:06, a day later
+    rows = [(base + dt.timedelta(minutes=m), 1, 1, 1) for m in minutes]
+    rows.append((base + dt.timedelta(minutes=2), 3, 0, 0))
+    coverage = spark.createDataFrame(rows, "minute timestamp, quotes long, usd_rates long, pairs long")
+    gaps = sorted(pairing_gaps(coverage).collect(), key=lambda r: r.gap_start)
+    naive = [(base + dt.timedelta(minutes=m)).replace(tzinfo=None) for m in (2, 3, 5, 9, 12, 60 * 24 + 2)]
+    assert [(g.gap_start, g.gap_end, g.minutes) for g in gaps] == [
+        (naive[0], naive[1], 2),
+        (naive[2], naive[3], 5),
+        (naive[4], naive[5], 60 * 24 - 9),
+    ]

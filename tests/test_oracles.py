@@ -30,6 +30,7 @@ JOBS = {
     "consumer_lag": log_jobs.consumer_lag,
     "history_converted": history_jobs.history_converted,
     "minute_coverage": history_jobs.minute_coverage,
+    "history_gaps": history_jobs.history_gaps,
     "history_batch": history_jobs.history_batch,
     "single_asset_history": history_jobs.single_asset_history,
     "history_all_currencies": history_jobs.history_all_currencies,
