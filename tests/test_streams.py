@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quoteflow import schemas
-from quoteflow.plans import history_jobs
+from quoteflow.plans import archive_jobs, history_jobs
 from quoteflow.plans.history_jobs import paired_history
 from quoteflow.sources import readers
 from quoteflow.streaming import jobs as S
@@ -55,6 +55,10 @@ class Landing:
         self.count += 1
 
 
+def _message_key(row):
+    return row.topic, row.partition, row.offset, bytes(row.value)
+
+
 def stream(spark, landing):
     return readers.stream_feed_log(spark, landing.dir, max_files_per_trigger=1)
 
@@ -194,3 +198,15 @@ def test_backfill_covers_what_a_log_order_replay_drops(spark, sf001, root):
     assert batch - streamed <= backfill
     assert len(streamed) > len(batch) // 2
     assert batch - streamed, "the replay should drop some late pairs"
+
+
+def test_ingest_streams_equal_batch_ingest_across_restart(spark, sf0001, root):
+    for feed, batch_job in (("assets", archive_jobs.quote_ingest), ("rates", archive_jobs.rate_ingest)):
+        out = f"{root}/ingest-{feed}"
+        archive = readers.stream_api_responses(spark, f"{sf0001}/api_responses.parquet")
+        S.run_to_end(S.start_ingest(spark, archive, out, feed, available_now=True))
+        archive = readers.stream_api_responses(spark, f"{sf0001}/api_responses.parquet")
+        S.run_to_end(S.start_ingest(spark, archive, out, feed, available_now=True))
+        streamed = spark.read.parquet(f"{out}/log").select(*schemas.MESSAGE_COLUMNS).collect()
+        batch = batch_job(spark, sf0001, out=f"{root}/batch-{feed}").collect()
+        assert sorted(map(_message_key, streamed)) == sorted(map(_message_key, batch))
