@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.functions import stable_id
+from quoteflow.functions import duration_micros, stable_id
 
 QUOTE_KEEP = ("asset_id", "symbol", "price_usd", "supply", "market_cap_usd")
 
@@ -68,15 +68,25 @@ def bucket_join(
 
     Output: the columns of both sides plus ``timestamp``, the bucket start.
     """
-    q = quotes.withColumn("_bucket", F.window("quote_time", bucket))
-    r = rates.withColumn("_bucket", F.window("rate_time", bucket))
+    if quotes.isStreaming or rates.isStreaming:
+        # window() keeps the watermark's event-time marker, which lets the
+        # stream-stream join release a bucket's state once it is too late.
+        q = quotes.withColumn("_bucket", F.window("quote_time", bucket))
+        r = rates.withColumn("_bucket", F.window("rate_time", bucket))
+        start = F.col("_bucket.start")
+    else:
+        # On tables a BIGINT bucket number is cheaper to hash and sort than the window struct.
+        width = duration_micros(bucket)
+        q = quotes.withColumn("_bucket", F.floor(F.unix_micros("quote_time") / width))
+        r = rates.withColumn("_bucket", F.floor(F.unix_micros("rate_time") / width))
+        start = F.timestamp_micros(F.col("_bucket") * width)
     keys = ["_bucket", *on]
     if salt > 1:
         q = q.withColumn("_salt", F.pmod(F.xxhash64("quote_partition", "quote_offset"), F.lit(salt)))
         r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
         keys.append("_salt")
     joined = q.join(r, keys, "inner")
-    return joined.withColumn("timestamp", F.col("_bucket.start")).drop("_bucket", "_salt")
+    return joined.withColumn("timestamp", start).drop("_bucket", "_salt")
 
 
 def with_row_id(df: DataFrame, keys: Sequence[str] | None = None, name: str = "id") -> DataFrame:
