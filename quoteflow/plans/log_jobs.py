@@ -20,6 +20,7 @@ from quoteflow.operators import (
     asset_price_series as price_series_op,
     consumer_lag as consumer_lag_op,
     latest_headline,
+    latest_per_key,
     latest_snapshot,
     rate_lookup as rate_lookup_op,
     rates_long as rates_long_op,
@@ -177,6 +178,17 @@ def latest_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot(inputs.typed_quotes(spark, data_dir, dedupe=False))
 
 
+def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per base and currency, the rate from the latest rate message that quotes it.
+
+    Latest is the greatest (event time, partition, offset), a NULL time
+    ranking lowest; a bad value in that message stays NULL.
+    """
+    long = rates_long_op(inputs.typed_rates(spark, data_dir, dedupe=False))
+    latest = latest_per_key(long, ("base", "currency"), ("timestamp", "amount", "rate"))
+    return latest.select("base", "currency", "timestamp", "amount", "rate")
+
+
 def latest_headline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, price and market cap of its latest decodable quote message."""
     return latest_headline(inputs.typed_quotes(spark, data_dir, dedupe=False))

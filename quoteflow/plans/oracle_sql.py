@@ -205,6 +205,13 @@ late AS (
   FROM marked WHERE epoch_us(high_mark) - epoch_us("timestamp") > 60000000
 )"""
 
+LATEST_RATES = f"""WITH {LOG_MESSAGES}, {TYPED_RATES},
+entries AS (SELECT *, unnest(map_entries(rates)) AS e FROM typed_rates)
+SELECT base, e.key AS currency, "timestamp", amount, e.value AS rate FROM entries
+WHERE base IS NOT NULL AND e.key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY base, e.key
+                           ORDER BY "timestamp" DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1"""
+
 LATE_MESSAGES = f"WITH {QUOTES_AND_RATES}{MARKED_MESSAGES}\nSELECT * FROM late"
 
 HISTORY_BATCH = f"WITH {QUOTES_AND_RATES}{PAIRS}{HISTORY_ROWS}"
@@ -370,6 +377,7 @@ BATCH_STATEMENTS = {
     "watched_rates": WATCHED_RATES,
     "latest_tiles": LATEST_TILES,
     "latest_headline": LATEST_HEADLINE,
+    "latest_rates": LATEST_RATES,
     "late_messages": LATE_MESSAGES,
     "saved_positions": SAVED_POSITIONS,
     "replay_from_commits": REPLAY_FROM_COMMITS,

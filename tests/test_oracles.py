@@ -24,6 +24,7 @@ JOBS = {
     "watched_rates": log_jobs.watched_rates,
     "latest_tiles": log_jobs.latest_tiles,
     "latest_headline": log_jobs.latest_headline_job,
+    "latest_rates": log_jobs.latest_rates,
     "late_messages": log_jobs.late_messages,
     "saved_positions": log_jobs.saved_positions,
     "replay_from_commits": log_jobs.replay_from_commits,
