@@ -8,7 +8,6 @@ the others alone.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-log = logging.getLogger("quoteflow.sinks")
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """TRUE when a table folder exists at ``path`` (it may hold no rows)."""
