@@ -210,3 +210,18 @@ def test_ingest_streams_equal_batch_ingest_across_restart(spark, sf0001, root):
         streamed = spark.read.parquet(f"{out}/log").select(*schemas.MESSAGE_COLUMNS).collect()
         batch = batch_job(spark, sf0001, out=f"{root}/batch-{feed}").collect()
         assert sorted(map(_message_key, streamed)) == sorted(map(_message_key, batch))
+
+
+def test_latest_stream_resumes_its_state_after_restart(spark, root):
+    landing = Landing(root)
+    landing.land(quotes=[at(5, 0), at(6, 0)])
+    out = f"{root}/latest-restart"
+    S.run_to_end(S.start_latest(spark, stream(spark, landing), out, available_now=True))
+    landing.land(quotes=[at(4, 0)])
+    S.run_to_end(S.start_latest(spark, stream(spark, landing), out, available_now=True))
+    rows = S.read_latest(spark, f"{out}/table").collect()
+    assert [r.timestamp for r in rows] == [at(6, 0).replace(tzinfo=None)]
+    landing.land(quotes=[at(8, 0)])
+    S.run_to_end(S.start_latest(spark, stream(spark, landing), out, available_now=True))
+    rows = S.read_latest(spark, f"{out}/table").collect()
+    assert [r.timestamp for r in rows] == [at(8, 0).replace(tzinfo=None)]
