@@ -39,7 +39,7 @@ def failed_responses(spark: SparkSession, data_dir: str, out: str | None = None)
     path = out_dir(spark, data_dir, "failed_responses", out)
     failed = failed_responses_op(inputs.api_responses(spark, data_dir), keep_body=True)
     replace(failed, path)
-    return read_back(spark, path, ["seq", "feed", "fetched_at", "status", "reason"])
+    return read_back(spark, path, ["seq", "feed", "fetched_at", "status", "reason"], failed.schema)
 
 
 def first_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def archive_history(spark: SparkSession, data_dir: str, out: str | None = None)
     )
     rows = history_rows(pairing.bucket_join(q, r))
     write_history(spark, rows, path, ASSET_HISTORY_SCHEMA)
-    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS)
+    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS, ASSET_HISTORY_SCHEMA)
 
 
 def publish(messages: DataFrame, log_dir: str) -> None:
@@ -96,8 +96,8 @@ def publish(messages: DataFrame, log_dir: str) -> None:
 def _ingest(spark: SparkSession, data_dir: str, out: str | None, job: str, topic: str, messages: DataFrame):
     log_dir = out_dir(spark, data_dir, job, out)
     publish(messages, log_dir)
-    written = spark.read.parquet(log_dir).where(F.col("topic") == topic)
-    return written.select(*schemas.MESSAGE_COLUMNS)
+    written = read_back(spark, log_dir, schemas.MESSAGE_COLUMNS, messages.schema)
+    return written.where(F.col("topic") == topic)
 
 
 def quote_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def history_batch(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """
     path = out_dir(spark, data_dir, "history_batch", out)
     write_history(spark, paired_history(spark, data_dir), path, ASSET_HISTORY_SCHEMA)
-    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS)
+    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS, ASSET_HISTORY_SCHEMA)
 
 
 def single_asset_history(
@@ -68,7 +68,7 @@ def single_asset_history(
     pairs = inputs.history_pairs(quotes, inputs.typed_rates(spark, data_dir))
     rows = history_rows(pairs, with_asset=False)
     write_history(spark, rows, path, HISTORY_DAY_SCHEMA)
-    return read_back(spark, path, schemas.HISTORY_COLUMNS)
+    return read_back(spark, path, schemas.HISTORY_COLUMNS, HISTORY_DAY_SCHEMA)
 
 
 def history_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def history_late_backfill(
     )
     pairs = pairing.bucket_join(q, r).where(F.col("quote_late") | F.col("rate_late"))
     write_history(spark, history_rows(pairs), path, ASSET_HISTORY_SCHEMA)
-    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS)
+    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS, ASSET_HISTORY_SCHEMA)
 
 
 def history_converted(spark: SparkSession, data_dir: str, currency: str = "IDR") -> DataFrame:

@@ -72,10 +72,11 @@ def message_quarantine(spark: SparkSession, data_dir: str, out: str | None = Non
     try:
         bad = keep_where(labelled, ~F.col("good")).select("topic", "partition", "offset", "timestamp", "value")
         write_quarantine(dedupe_messages(bad), f"{base}/quarantine")
-        replace(dedupe_messages(labelled.drop("value")), f"{base}/labels")
+        labels = dedupe_messages(labelled.drop("value"))
+        replace(labels, f"{base}/labels")
     finally:
         labelled.unpersist()
-    return read_back(spark, f"{base}/labels", LABEL_COLUMNS)
+    return read_back(spark, f"{base}/labels", LABEL_COLUMNS, labels.schema)
 
 
 def _typed_job(spark, data_dir, out, job, topic, wire, typed_of, columns, exact: bool = False) -> DataFrame:
@@ -96,11 +97,12 @@ def _typed_job(spark, data_dir, out, job, topic, wire, typed_of, columns, exact:
         bad = keep_where(parsed, ~is_good(F.col(MESSAGE))).select("topic", "partition", "offset", "timestamp", "value")
         write_quarantine(dedupe_messages(bad), f"{base}/quarantine")
         typed = dedupe_messages(typed_of(parsed, exact) if exact else typed_of(parsed), ("partition", "offset"))
+        typed = typed.withColumn("log_day", utc_day(F.col("log_time")))
         table = f"{base}/table"
-        replace(typed.withColumn("log_day", utc_day(F.col("log_time"))), table, ["log_day"])
+        replace(typed, table, ["log_day"])
     finally:
         parsed.unpersist()
-    return read_back(spark, table, columns)
+    return read_back(spark, table, columns, typed.schema)
 
 
 def typed_quotes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -150,7 +152,7 @@ def wide_quotes(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     run_id = uuid.uuid4().hex
     rows = wide_quotes_op(inputs.typed_quotes(spark, data_dir)).withColumn("run_id", F.lit(run_id))
     append(rows, f"{base}/table", ["run_id"])
-    written = spark.read.parquet(f"{base}/table").where(F.col("run_id") == run_id)
+    written = spark.read.schema(rows.schema).parquet(f"{base}/table").where(F.col("run_id") == run_id)
     return written.drop("run_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quoteflow.sources import job_dir
 
@@ -14,6 +15,10 @@ def out_dir(spark: SparkSession, data_dir: str, job: str, out: str | None) -> st
     return out.rstrip("/") if out else job_dir(spark, data_dir, job)
 
 
-def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows a job wrote, with the given columns (partition columns included if named)."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, columns: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows a job wrote, with the given columns.
+
+    The table's schema (partition columns included) is declared rather than
+    inferred, so a table that received no rows reads back as empty.
+    """
+    return spark.read.schema(schema).parquet(path).select(*columns)

@@ -113,8 +113,40 @@ def run_to_end(query: StreamingQuery) -> None:
         raise err
 
 
-def _read(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def _read(spark: SparkSession, path: str, columns, schema: schemas.StructType) -> DataFrame:
+    """Read back an epoch-partitioned output with its declared schema (empty when nothing was written)."""
+    full = schemas.StructType(list(schema.fields)).add(EPOCH, "long")
+    return spark.read.schema(full).parquet(path).select(*columns)
+
+
+LABEL_SCHEMA = (
+    schemas.StructType()
+    .add("topic", "string")
+    .add("partition", "integer")
+    .add("offset", "long")
+    .add("timestamp", "timestamp")
+    .add("good", "boolean")
+)
+MESSAGE_SCHEMA = (
+    schemas.StructType().add("topic", "string").add("partition", "integer").add("offset", "long").add("value", "binary")
+)
+ALL_CURRENCY_HISTORY_SCHEMA = (
+    schemas.StructType()
+    .add("id", "string")
+    .add("timestamp", "timestamp")
+    .add("asset_id", "string")
+    .add("currency", "string")
+    .add("price_usd", "double")
+    .add("supply", "double")
+    .add("market_cap_usd", "double")
+    .add("exchange_rate", "double")
+    .add("day", "date")
+)
+
+
+def _typed_schema(spark: SparkSession, wire, typed_of) -> schemas.StructType:
+    """Schema of a typed table, from the typing plan itself (no job runs)."""
+    return typed_of(with_message(spark.createDataFrame([], schemas.FEED_LOG), wire)).schema
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +186,7 @@ def message_quarantine_stream(spark: SparkSession, data_dir: str, out: str | Non
     """The message log read as a stream, split into labels and a quarantine of bad messages."""
     out = _run_dir(spark, data_dir, "message_quarantine_stream", out)
     _run_over_log(start_message_quarantine, spark, data_dir, out)
-    return _read(spark, f"{out}/labels", ["topic", "partition", "offset", "timestamp", "good"])
+    return _read(spark, f"{out}/labels", LABEL_SCHEMA.fieldNames(), LABEL_SCHEMA)
 
 
 # ---------------------------------------------------------------- typed tables
@@ -201,14 +233,16 @@ def typed_quotes_stream(spark: SparkSession, data_dir: str, out: str | None = No
     """The quote topic read as a stream into a typed quote table."""
     out = _run_dir(spark, data_dir, "typed_quotes_stream", out)
     _run_over_log(start_typed_quotes, spark, data_dir, out)
-    return _read(spark, f"{out}/table", schemas.TYPED_QUOTE_COLUMNS)
+    schema = _typed_schema(spark, QUOTE_WIRE, typed_quotes_of)
+    return _read(spark, f"{out}/table", schemas.TYPED_QUOTE_COLUMNS, schema)
 
 
 def typed_rates_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The rate topic read as a stream into a typed rate table."""
     out = _run_dir(spark, data_dir, "typed_rates_stream", out)
     _run_over_log(start_typed_rates, spark, data_dir, out)
-    return _read(spark, f"{out}/table", schemas.TYPED_RATE_COLUMNS)
+    schema = _typed_schema(spark, RATE_WIRE, typed_rates_of)
+    return _read(spark, f"{out}/table", schemas.TYPED_RATE_COLUMNS, schema)
 
 
 # ---------------------------------------------------------------- history
@@ -276,7 +310,7 @@ def history_stream(spark: SparkSession, data_dir: str, out: str | None = None) -
     """The history table kept current from the message log read as a stream."""
     out = _run_dir(spark, data_dir, "history_stream", out)
     _run_over_log(start_history, spark, data_dir, out)
-    return _read(spark, f"{out}/table", schemas.ASSET_HISTORY_COLUMNS)
+    return _read(spark, f"{out}/table", schemas.ASSET_HISTORY_COLUMNS, schemas.ASSET_HISTORY_DAY)
 
 
 def single_asset_history_stream(
@@ -286,7 +320,7 @@ def single_asset_history_stream(
     out = _run_dir(spark, data_dir, "single_asset_history_stream", out)
     name = f"quoteflow.asset_history_{uuid.uuid4().hex[:8]}"
     _run_over_log(start_history, spark, data_dir, out, symbol=symbol, table_name=name)
-    return _read(spark, f"{out}/table", schemas.HISTORY_COLUMNS)
+    return _read(spark, f"{out}/table", schemas.HISTORY_COLUMNS, schemas.HISTORY_DAY)
 
 
 def start_history_all_currencies(
@@ -304,11 +338,8 @@ def history_all_currencies_stream(spark: SparkSession, data_dir: str, out: str |
     """Every-currency history kept current from the message log read as a stream."""
     out = _run_dir(spark, data_dir, "history_all_currencies_stream", out)
     _run_over_log(start_history_all_currencies, spark, data_dir, out)
-    return _read(
-        spark,
-        f"{out}/table",
-        ["id", "timestamp", "asset_id", "currency", "price_usd", "supply", "market_cap_usd", "exchange_rate"],
-    )
+    columns = [f for f in ALL_CURRENCY_HISTORY_SCHEMA.fieldNames() if f != "day"]
+    return _read(spark, f"{out}/table", columns, ALL_CURRENCY_HISTORY_SCHEMA)
 
 
 def start_history_merge(
@@ -418,7 +449,7 @@ def _ingest_stream(spark: SparkSession, data_dir: str, out: str | None, feed: st
     out = _run_dir(spark, data_dir, job, out)
     archive = readers.stream_api_responses(spark, table_path(data_dir, "api_responses"))
     run_to_end(start_ingest(spark, archive, out, feed, available_now=True, state_partitions=_cores(spark)))
-    return _read(spark, f"{out}/log", schemas.MESSAGE_COLUMNS)
+    return _read(spark, f"{out}/log", schemas.MESSAGE_COLUMNS, MESSAGE_SCHEMA)
 
 
 def quote_ingest_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

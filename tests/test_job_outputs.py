@@ -79,3 +79,11 @@ def test_minute_coverage_pairs_add_up_to_history(spark, sf0001):
     coverage = history_jobs.minute_coverage(spark, sf0001)
     total = coverage.agg(F.sum("pairs")).first()[0]
     assert total == history_jobs.paired_history(spark, sf0001).count()
+
+
+def test_unknown_symbol_gives_empty_history(spark, sf0001, scratch):
+    batch = history_jobs.single_asset_history(spark, sf0001, symbol="NO-SUCH-SYMBOL", out=fresh(scratch) + "/h")
+    stream = streams.single_asset_history_stream(spark, sf0001, symbol="NO-SUCH-SYMBOL", out=fresh(scratch))
+    for df in (batch, stream):
+        assert df.count() == 0
+        assert df.columns == schemas.HISTORY_COLUMNS
