@@ -191,9 +191,27 @@ def latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("base", "currency", "timestamp", "amount", "rate")
 
 
-def latest_headline_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per asset, price and market cap of its latest decodable quote message."""
-    return latest_headline(inputs.typed_quotes(spark, data_dir, dedupe=False))
+def latest_headline_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per asset, price and market cap of its latest decodable quote message.
+
+    Undecodable quote messages are set aside in ``<out>/quarantine`` from the
+    same parse that feeds the headline, and the job carries on past them.
+    """
+    base = out_dir(spark, data_dir, "latest_headline", out)
+    rows = inputs.quote_rows(spark, data_dir)
+    parsed = with_message(rows, QUOTE_WIRE).select(
+        "topic", "partition", "offset", "timestamp", MESSAGE,
+        F.when(~is_good(F.col(MESSAGE)), F.col("value")).alias("value"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = keep_where(parsed, ~is_good(F.col(MESSAGE))).select("topic", "partition", "offset", "timestamp", "value")
+        write_quarantine(dedupe_messages(bad), f"{base}/quarantine")
+        headline = latest_headline(typed_quotes_of(parsed))
+        table = f"{base}/table"
+        replace(headline, table)
+    finally:
+        parsed.unpersist()
+    return read_back(spark, table, headline.columns, headline.schema)
 
 
 def typed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
