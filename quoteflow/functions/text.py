@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # White space that JSON allows around a value: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
@@ -45,14 +45,20 @@ def text_schema(*fields: str) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields] + [StructField(CORRUPT, StringType())])
 
 
-def parse_message(text: Column, schema: StructType) -> Column:
-    """The named fields of text that looks like one JSON object; NULL for other shapes.
+def _in_array(trimmed: Column) -> Column:
+    """The text as the only element of a JSON array.
 
-    Malformed text inside the braces is flagged in ``_corrupt_record``; use
-    :func:`is_good` on the result.
+    The parsers stop after the first complete value.  Inside an array, anything
+    that follows the object makes the array malformed, or gives it more elements.
     """
+    return F.concat(F.lit("["), trimmed, F.lit("]"))
+
+
+def parse_message(text: Column, schema: StructType) -> Column:
+    """The named fields of text that is exactly one JSON object; NULL for all other text."""
     trimmed = json_trim(text)
-    return F.when(_braced(trimmed), F.from_json(trimmed, schema, JSON_OPTIONS))
+    parsed = F.when(_braced(trimmed), F.from_json(_in_array(trimmed), ArrayType(schema), JSON_OPTIONS))
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
 def is_good(parsed: Column) -> Column:
@@ -66,14 +72,9 @@ def is_json_message(value: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of text that is exactly one JSON object, else NULL.
-
-    ``try_parse_json`` stops after the first value, so the trimmed text must
-    also start with ``{`` and end with ``}``: that rejects arrays, scalars,
-    ``null`` and trailing junk, while truncated text fails to parse.
-    """
+    """VARIANT of text that is exactly one JSON object, else NULL."""
     trimmed = json_trim(text)
-    return F.when(_braced(trimmed), F.try_parse_json(trimmed))
+    return F.when(_braced(trimmed) & (F.json_array_length(_in_array(trimmed)) == 1), F.try_parse_json(trimmed))
 
 
 def is_json_object(text: Column) -> Column:

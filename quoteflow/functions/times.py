@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss with an optional fraction, no zone.
-ISO_LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$"
+ISO_LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?\z"
 # yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -47,7 +47,8 @@ def iso_utc_text(ts: Column) -> Column:
 
 def time_bucket(ts: Column, width: str = "1 minute") -> Column:
     """Start of the tumbling bucket holding ``ts``; NULL times stay NULL."""
-    return F.window(ts, width).start
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(duration_micros(width))))
 
 
 def duration_micros(duration: str) -> int:

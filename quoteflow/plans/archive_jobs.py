@@ -8,6 +8,8 @@ the archive.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ from quoteflow.operators import (
     rate_messages,
 )
 from quoteflow.plans import inputs
-from quoteflow.plans.history_jobs import ASSET_HISTORY_SCHEMA, write_history
+from quoteflow.plans.history_jobs import ASSET_HISTORY_SCHEMA, add_history
 from quoteflow.plans.output import out_dir, read_back
-from quoteflow.sources import replace, replace_partitions
+from quoteflow.sources import ensure_table, insert_new_keys, replace
 
 
 def successful_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,29 +86,30 @@ def archive_history(spark: SparkSession, data_dir: str, out: str | None = None)
         pairing.usd_rates(rates), keep=[pairing.rate_for(F.col("rates"), "IDR").alias("exchange_rate")]
     )
     rows = history_rows(pairing.bucket_join(q, r))
-    write_history(spark, rows, path, ASSET_HISTORY_SCHEMA)
-    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS, ASSET_HISTORY_SCHEMA)
+    return add_history(spark, rows, path, ASSET_HISTORY_SCHEMA).select(*schemas.ASSET_HISTORY_COLUMNS)
 
 
-def publish(messages: DataFrame, log_dir: str) -> None:
-    """Write messages to the log folder under their topic, replacing that topic's earlier output."""
-    replace_partitions(messages, log_dir, ["topic"])
+def publish(spark: SparkSession, messages: DataFrame, log_dir: str) -> DataFrame:
+    """Add messages to the log folder by their position; all other messages stay.  Returns this run's messages."""
+    ensure_table(spark, log_dir, messages.schema, ["topic"])
+    run = f"{log_dir}_runs/{uuid.uuid4().hex}"
+    messages.write.parquet(run)
+    written = spark.read.schema(messages.schema).parquet(run)
+    insert_new_keys(spark, written, log_dir, messages.schema, ("topic", "partition", "offset"), "topic", "offset")
+    return written
 
 
-def _ingest(spark: SparkSession, data_dir: str, out: str | None, job: str, topic: str, messages: DataFrame):
-    log_dir = out_dir(spark, data_dir, job, out)
-    publish(messages, log_dir)
-    written = read_back(spark, log_dir, schemas.MESSAGE_COLUMNS, messages.schema)
-    return written.where(F.col("topic") == topic)
+def _ingest(spark: SparkSession, data_dir: str, out: str | None, job: str, messages: DataFrame):
+    return publish(spark, messages, out_dir(spark, data_dir, job, out)).select(*schemas.MESSAGE_COLUMNS)
 
 
 def quote_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn archived asset responses into quote messages on the log; a rerun writes them once."""
     responses = inputs.api_responses(spark, data_dir)
-    return _ingest(spark, data_dir, out, "message_log", schemas.QUOTE_TOPIC, quote_messages(responses))
+    return _ingest(spark, data_dir, out, "message_log", quote_messages(responses))
 
 
 def rate_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn archived rate responses into rate messages on the log; a rerun writes them once."""
     responses = inputs.api_responses(spark, data_dir)
-    return _ingest(spark, data_dir, out, "message_log", schemas.RATE_TOPIC, rate_messages(responses))
+    return _ingest(spark, data_dir, out, "message_log", rate_messages(responses))

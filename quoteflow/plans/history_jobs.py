@@ -7,6 +7,8 @@ retries and streams all produce the same id for the same pair.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from quoteflow.operators import (
 from quoteflow.operators import pairing
 from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back
-from quoteflow.sources import ensure_table, replace, replace_partitions, table_exists, upsert_by_key
+from quoteflow.sources import ensure_table, insert_new_keys, replace
 
 HISTORY_DAY_SCHEMA = schemas.HISTORY_DAY
 ASSET_HISTORY_SCHEMA = schemas.ASSET_HISTORY_DAY
@@ -37,21 +39,28 @@ def paired_history(spark: SparkSession, data_dir: str, with_asset: bool = True)
     return history_rows(pairs, with_asset=with_asset)
 
 
-def write_history(spark: SparkSession, rows: DataFrame, path: str, schema) -> None:
-    """Create the day-partitioned table if absent, then replace the days ``rows`` covers."""
+def add_history(spark: SparkSession, rows: DataFrame, path: str, schema) -> DataFrame:
+    """Add rows to the day-partitioned table by id, and return the rows of this run.
+
+    The table is created if absent, and all its other rows stay.  The run's rows are
+    computed once, into a folder of their own beside the table.
+    """
     ensure_table(spark, path, schema, ["day"])
-    replace_partitions(with_day(rows), path, ["day"])
+    run = f"{path}_runs/{uuid.uuid4().hex}"
+    with_day(rows).select(schema.fieldNames()).write.parquet(run)
+    written = spark.read.schema(schema).parquet(run)
+    insert_new_keys(spark, written, path, schema, "id", "day", order_col="timestamp")
+    return written.drop("day")
 
 
 def history_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pair each quote with each USD rate message of its minute and write the pairs as history.
 
-    The table form of the stream job, and its backfill: a rerun replaces the
-    days it covers and keeps other days.
+    The table form of the stream job, and its backfill: a rerun adds nothing twice
+    and keeps all other rows.
     """
     path = out_dir(spark, data_dir, "history_batch", out)
-    write_history(spark, paired_history(spark, data_dir), path, ASSET_HISTORY_SCHEMA)
-    return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS, ASSET_HISTORY_SCHEMA)
+    return add_history(spark, paired_history(spark, data_dir), path, ASSET_HISTORY_SCHEMA).select(*schemas.ASSET_HISTORY_COLUMNS)
 
 
 def single_asset_history(
@@ -62,13 +71,12 @@ def single_asset_history(
     ``symbol`` is matched exactly.  Rows are appended to the history table at
     ``out``; the rows of this run are returned.
     """
-    path = out_dir(spark, data_dir, f"single_asset_history/{symbol}", out)
+    path = out_dir(spark, data_dir, "single_asset_history", out)
     quotes = inputs.typed_quotes(spark, data_dir)
     quotes = quotes.where(F.col("symbol") == symbol)
     pairs = inputs.history_pairs(quotes, inputs.typed_rates(spark, data_dir))
     rows = history_rows(pairs, with_asset=False)
-    write_history(spark, rows, path, HISTORY_DAY_SCHEMA)
-    return read_back(spark, path, schemas.HISTORY_COLUMNS, HISTORY_DAY_SCHEMA)
+    return add_history(spark, rows, path, HISTORY_DAY_SCHEMA).select(*schemas.HISTORY_COLUMNS)
 
 
 def history_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +111,7 @@ def history_late_backfill(
     """History pairs in which the quote or the rate message is late by ``delay``.
 
     These are the pairs a lateness-limited stream may drop; they are written
-    to their own backfill table, apart from the stream's table.
+    to their own backfill table, apart from the stream's table, which a rerun replaces.
     """
     path = out_dir(spark, data_dir, "history_late_backfill", out)
     quotes = inputs.typed_quotes(spark, data_dir)
@@ -133,7 +141,7 @@ def history_late_backfill(
         keep=[pairing.rate_for(F.col("rates"), "IDR").alias("exchange_rate"), F.col("late").alias("rate_late")],
     )
     pairs = pairing.bucket_join(q, r).where(F.col("quote_late") | F.col("rate_late"))
-    write_history(spark, history_rows(pairs), path, ASSET_HISTORY_SCHEMA)
+    replace(with_day(history_rows(pairs)), path, ["day"])
     return read_back(spark, path, schemas.ASSET_HISTORY_COLUMNS, ASSET_HISTORY_SCHEMA)
 
 
@@ -174,20 +182,16 @@ def history_upsert(
 ) -> DataFrame:
     """Merge the tracked asset's fresh history rows into the history table by id.
 
-    The history table is first copied into ``<out>/table`` (day-partitioned)
-    if that copy does not exist yet; then the batch is merged into it in
-    place, batch rows replacing rows with the same id.  Merging the same
-    batch again changes nothing.
+    The merge starts from the landed history table as it is now: its rows whose id
+    isn't in the batch, and the batch.  Merging the same batch again changes nothing.
     """
     base = out_dir(spark, data_dir, f"history_upsert/{symbol}", out)
-    table = f"{base}/table"
-    if not table_exists(spark, table):
-        replace(with_day(inputs.price_history(spark, data_dir)), table, ["day"])
     quotes = inputs.typed_quotes(spark, data_dir).where(F.col("symbol") == symbol)
     pairs = inputs.history_pairs(quotes, inputs.typed_rates(spark, data_dir))
-    batch = with_day(history_rows(pairs, with_asset=False))
-    upsert_by_key(spark, batch, table, HISTORY_DAY_SCHEMA, "id", "day", f"{base}/staging")
-    return spark.read.schema(HISTORY_DAY_SCHEMA).parquet(table).select(*schemas.HISTORY_COLUMNS)
+    batch = add_history(spark, history_rows(pairs, with_asset=False), f"{base}/batches", HISTORY_DAY_SCHEMA)
+    kept = inputs.price_history(spark, data_dir).join(batch.select("id"), "id", "left_anti")
+    replace(with_day(kept.unionByName(batch)), f"{base}/table", ["day"])
+    return read_back(spark, f"{base}/table", schemas.HISTORY_COLUMNS, HISTORY_DAY_SCHEMA)
 
 
 def history_view(spark: SparkSession, data_dir: str) -> DataFrame:

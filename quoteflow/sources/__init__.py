@@ -19,12 +19,10 @@ from quoteflow.sources.sinks import (
     append,
     ensure_table,
     insert_new_keys,
-    read_latest_per_key,
     replace,
     replace_partitions,
     table_exists,
     upsert_by_key,
-    write_epoch,
 )
 from quoteflow.sources.workspace import base_dir, input_tag, job_dir
 
@@ -38,7 +36,6 @@ __all__ = [
     "read_api_responses",
     "read_feed_log",
     "read_kafka_topic",
-    "read_latest_per_key",
     "read_offset_commits",
     "read_parquet",
     "read_price_history",
@@ -53,5 +50,4 @@ __all__ = [
     "table_exists",
     "table_path",
     "upsert_by_key",
-    "write_epoch",
 ]

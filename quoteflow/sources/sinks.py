@@ -49,6 +49,8 @@ def ensure_table(
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parts} LOCATION '{path}'"
         )
+        if partition_by:
+            register_partitions(spark, name)
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -97,39 +99,46 @@ def insert_new_keys(
     batch: DataFrame,
     path: str,
     schema: StructType,
-    key: str,
-    partition_by: str,
+    key: str | Sequence[str],
+    partition_by: str | None = None,
     order_col: str | None = None,
+    name: str | None = None,
 ) -> int:
-    """Merge a batch into a keyed table whose rows never change for a key.
-
-    Rows whose key is already in the target are skipped and new keys are
-    appended, so delivering the same batch twice leaves one row per key.
-    Only the key column of the partitions the batch touches is read; when a
-    key fixes ``order_col`` (as a pair id fixes its minute), the lookup is
-    further limited to the batch's range of that column, which Parquet
-    row-group statistics turn into skipped reads.  Returns the number of rows
-    appended.
+    """Add the rows of a batch whose key the table lacks; each key is added once.
+
+    For tables whose rows never change for a key, so that a batch delivered twice,
+    or a copy in a later batch, adds nothing, and all other rows stay.  Only the
+    key columns of the partitions the batch touches are read, limited to the
+    batch's range of ``order_col``, which Parquet row-group statistics turn into
+    skipped reads.  With ``name``, new partitions are made known to that catalog
+    table.  Returns the number of rows added.
     """
-    parts = touched_partitions(batch, partition_by)
-    if not parts:
-        return 0
-    target = spark.read.schema(schema).parquet(path)
-    existing = target.where(F.col(partition_by).isin(parts))
+    keys = [key] if isinstance(key, str) else list(key)
+    existing = spark.read.schema(schema).parquet(path)
+    parts = touched_partitions(batch, partition_by) if partition_by else []
+    if partition_by:
+        existing = existing.where(F.col(partition_by).isin(parts))
     if order_col:
         lo, hi = batch.agg(F.min(order_col), F.max(order_col)).first()
         existing = existing.where(F.col(order_col).between(lo, hi))
-    fresh = batch.join(existing.select(key), key, "left_anti")
-    fresh = fresh.persist()
+    fresh = batch.dropDuplicates(keys).join(existing.select(keys), keys, "left_anti").select(schema.fieldNames()).persist()
     try:
         count = fresh.count()
         if count:
-            append(fresh, path, [partition_by])
+            append(fresh, path, [partition_by] if partition_by else [])
+            register_partitions(spark, name)
     finally:
         fresh.unpersist()
     return count
 
 
+def register_partitions(spark: SparkSession, name: str | None) -> None:
+    """Make a catalog table see the partitions that lie in its folder."""
+    if name:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
+
+
 def upsert_by_key(
     spark: SparkSession,
     batch: DataFrame,
@@ -141,40 +150,22 @@ def upsert_by_key(
 ) -> None:
     """Merge a batch into a keyed table, batch rows replacing target rows.
 
-    The partitions the batch touches are rebuilt as (target rows whose key is
-    not in the batch) plus the batch, staged, then swapped in with a dynamic
-    partition overwrite; other partitions are not read or written.  Keys are
-    assumed to live in one partition (the partition column derives from the
-    row).  Merging the same batch twice gives the same table.
+    The partitions that the batch touches, or that hold one of its keys already,
+    are rebuilt as (target rows whose key is not in the batch) plus the batch,
+    staged, then swapped in with a dynamic partition overwrite.  Merging the same
+    batch twice gives the same table.
     """
     target = spark.read.schema(schema).parquet(path)
     parts = touched_partitions(batch, partition_by)
     if not parts:
         return
-    kept = target.where(F.col(partition_by).isin(parts)).join(
+    held = touched_partitions(target.join(batch.select(key), key, "left_semi"), partition_by)
+    kept = target.where(F.col(partition_by).isin([*{*parts, *held}])).join(
         batch.select(key), key, "left_anti"
     )
     rebuilt = kept.unionByName(batch.select(*kept.columns))
     replace(rebuilt, staging_path, [partition_by])
     staged = spark.read.schema(schema).parquet(staging_path)
     replace_partitions(staged, path, [partition_by])
-
-
-def write_epoch(batch: DataFrame, path: str, epoch: int) -> None:
-    """Write one micro-batch of updates under ``epoch=<id>``; a replay replaces it."""
-    replace_partitions(batch.withColumn("epoch", F.lit(epoch).cast("long")), path, ["epoch"])
-
-
-def read_latest_per_key(
-    spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
-) -> DataFrame:
-    """Current rows of an update log written by :func:`write_epoch`.
-
-    For each key the row of the newest epoch wins.  The aggregate runs
-    partially on each task before the shuffle, one row per key and task.
-    """
-    full = StructType(list(schema.fields)).add("epoch", "long")
-    rows = spark.read.schema(full).parquet(path)
-    values = [c for c in schema.fieldNames() if c not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_row"))
-    return latest.select(*key, *[F.col("_row")[c].alias(c) for c in values])
+    for emptied in {*held} - {*touched_partitions(staged, partition_by)}:
+        spark.createDataFrame([], schema).drop(partition_by).write.mode("overwrite").parquet(f"{path}/{partition_by}={emptied}")

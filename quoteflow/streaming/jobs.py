@@ -8,15 +8,14 @@ Each job comes in two forms:
 - ``<job>(spark, data_dir, out=None)`` processes everything landed so far
   (``availableNow``) into a fresh run folder and returns the table it wrote.
 
-Copies of a message are removed with ``dropDuplicatesWithinWatermark``,
-whose state is released once the watermark passes.  The pairing join keys on
-``window()`` of the watermarked event time, so its state for a minute is
-released once the minute is behind the one-minute lateness limit.
+Every output table is keyed, and a batch adds only keys that it lacks, so copies
+of a message add nothing and no message is too late.  Only the pairing join has
+state.  It keys on ``window()`` of the watermarked event time, so its state for a
+minute is released once the minute is behind the one-minute lateness limit.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,22 +38,20 @@ from quoteflow.operators.decode import (
 from quoteflow.operators.latest import HEADLINE_COLUMNS, TILE_COLUMNS
 from quoteflow.operators.pairing import history_all_currency_rows, history_rows
 from quoteflow.operators.responses import quote_messages, rate_messages
-from quoteflow.sources import ensure_table, insert_new_keys, read_latest_per_key, readers
+from quoteflow.sources import ensure_table, readers, upsert_by_key
 from quoteflow.sources.readers import table_path
 from quoteflow.sources.workspace import job_dir
-from quoteflow.streaming.sinks import EPOCH, Output, epoch_writer
-
-log = logging.getLogger("quoteflow.streaming")
+from quoteflow.streaming.sinks import Output, create_outputs, keyed_writer
 
 TRIGGER = "10 seconds"
 LATENESS = "1 minute"
-# How long (in log time) a message key is remembered to drop later copies of it.
-COPY_WINDOW = "1 hour"
 # Tasks that share one minute's join work and state.  On a live stream nearly
 # every row of a micro-batch falls in the current minute, so without salting
 # one task would join them all.  Fixed per checkpoint: the salt is part of the
 # state key.
 STREAM_SALT = 8
+# Parts of a latest-value table; each batch rewrites those with a changed asset.
+LATEST_PARTS = 64
 
 
 def _run_dir(spark: SparkSession, data_dir: str, job: str, out: str | None) -> str:
@@ -114,9 +111,8 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _read(spark: SparkSession, path: str, columns, schema: schemas.StructType) -> DataFrame:
-    """Read back an epoch-partitioned output with its declared schema (empty when nothing was written)."""
-    full = schemas.StructType(list(schema.fields)).add(EPOCH, "long")
-    return spark.read.schema(full).parquet(path).select(*columns)
+    """Read back an output with its declared schema (empty when nothing was written)."""
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 LABEL_SCHEMA = (
@@ -153,9 +149,8 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.stream_feed_log(spark, table_path(data_dir, "feed_log"))
 
 
-def distinct_messages(rows: DataFrame, key=("topic", "partition", "offset"), window: str = COPY_WINDOW) -> DataFrame:
-    """Drop copies of a message on a stream, remembering keys for ``window`` of log time."""
-    return rows.withWatermark("timestamp", window).dropDuplicatesWithinWatermark(list(key))
+MESSAGE_KEY = ("topic", "partition", "offset")
+BAD_SCHEMA = schemas.StructType([f for f in schemas.FEED_LOG.fields])
 
 
 # ---------------------------------------------------------------- quarantine
@@ -166,17 +161,15 @@ def start_message_quarantine(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Label each message good or bad into ``<out>/labels``; bad ones with bytes into ``<out>/quarantine``."""
-    rows = distinct_messages(log_stream)
     good = is_json_message(F.col("value"))
-    labelled = rows.select("topic", "partition", "offset", "timestamp", "value", good.alias("good"))
+    labelled = log_stream.select(*MESSAGE_KEY, "timestamp", "value", good.alias("good"))
+    labelled = labelled.withColumn("value", F.when(~F.col("good"), F.col("value")))
     outputs = [
-        Output(f"{out}/labels", lambda b: b.select("topic", "partition", "offset", "timestamp", "good")),
-        Output(
-            f"{out}/quarantine",
-            lambda b: b.where(~F.col("good")).select("topic", "partition", "offset", "timestamp", "value"),
-        ),
+        Output(f"{out}/labels", LABEL_SCHEMA, MESSAGE_KEY, "offset", derive=lambda b: b.drop("value")),
+        Output(f"{out}/quarantine", BAD_SCHEMA, MESSAGE_KEY, "offset", derive=lambda b: b.where(~F.col("good"))),
     ]
-    writer = epoch_writer("message_quarantine", outputs)
+    create_outputs(spark, outputs)
+    writer = keyed_writer("message_quarantine", outputs)
     return _start(
         labelled, "message_quarantine", out, writer, trigger, available_now, state_partitions=state_partitions
     )
@@ -195,17 +188,14 @@ def message_quarantine_stream(spark: SparkSession, data_dir: str, out: str | Non
 def _start_typed(
     spark, log_stream, out, topic, wire, typed_of, name, trigger, available_now, state_partitions=None
 ) -> StreamingQuery:
-    rows = distinct_messages(log_stream.where(F.col("topic") == topic))
-    parsed = with_message(rows, wire)
+    parsed = with_message(log_stream.where(F.col("topic") == topic), wire)
     outputs = [
-        Output(
-            f"{out}/quarantine",
-            lambda b: b.where(~is_good(F.col(MESSAGE))).select("topic", "partition", "offset", "timestamp", "value"),
-        ),
-        Output(f"{out}/table", typed_of),
+        Output(f"{out}/quarantine", BAD_SCHEMA, MESSAGE_KEY, "offset", derive=lambda b: b.where(~is_good(F.col(MESSAGE)))),
+        Output(f"{out}/table", _typed_schema(spark, wire, typed_of), ("partition", "offset"), "offset", derive=typed_of),
     ]
+    create_outputs(spark, outputs)
     return _start(
-        parsed, name, out, epoch_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
+        parsed, name, out, keyed_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
     )
 
 
@@ -262,15 +252,14 @@ def stream_bucket_join(
 ) -> DataFrame:
     """Stream-stream join of quotes and USD rates of the same minute under a lateness limit.
 
-    Each side declares its event time with a ``lateness`` watermark, drops
-    copies while the watermark holds their key, and joins on the minute
-    window, so state is released once a minute is behind the limit.
+    Each side declares its event time with a ``lateness`` watermark and joins on
+    the minute window, so state is released once a minute is behind the limit.
+    Copies of a message pair again, into rows of the same id.
     """
 
     def side(topic, typer):
         rows = log_stream.where(F.col("topic") == topic)
-        typed = with_lateness(typer(rows, dedupe=False), lateness)
-        return typed.dropDuplicatesWithinWatermark(["partition", "offset"])
+        return with_lateness(typer(rows, dedupe=False), lateness)
 
     quotes = side(schemas.QUOTE_TOPIC, type_quotes)
     if symbol is not None:
@@ -297,12 +286,12 @@ def start_history(
     """Append history pairs to ``<out>/table`` (partitioned by UTC day), creating it if absent."""
     with_asset = symbol is None
     schema = schemas.ASSET_HISTORY_DAY if with_asset else schemas.HISTORY_DAY
-    ensure_table(spark, f"{out}/table", schema, ["day"], name=table_name)
     rows = history_rows(stream_bucket_join(log_stream, symbol=symbol, salt=salt), with_asset=with_asset)
-    outputs = [Output(f"{out}/table", with_day, ["day"])]
+    outputs = [Output(f"{out}/table", schema, ["id"], "timestamp", "day", with_day, table_name)]
+    create_outputs(spark, outputs)
     name = "history" if with_asset else "single_asset_history"
     return _start(
-        rows, name, out, epoch_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
+        rows, name, out, keyed_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
     )
 
 
@@ -314,11 +303,14 @@ def history_stream(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def single_asset_history_stream(
-    spark: SparkSession, data_dir: str, symbol: str = "OARN", out: str | None = None
+    spark: SparkSession, data_dir: str, symbol: str = "OARN", out: str | None = None, table_name: str | None = None
 ) -> DataFrame:
-    """The tracked asset's history appended from the stream, as the project's job runs it."""
+    """The tracked asset's history appended from the stream to the catalog table ``table_name``.
+
+    Without a name, each run writes a table of its own.
+    """
     out = _run_dir(spark, data_dir, "single_asset_history_stream", out)
-    name = f"quoteflow.asset_history_{uuid.uuid4().hex[:8]}"
+    name = table_name or f"quoteflow.asset_history_{uuid.uuid4().hex[:8]}"
     _run_over_log(start_history, spark, data_dir, out, symbol=symbol, table_name=name)
     return _read(spark, f"{out}/table", schemas.HISTORY_COLUMNS, schemas.HISTORY_DAY)
 
@@ -329,8 +321,9 @@ def start_history_all_currencies(
 ) -> StreamingQuery:
     """Append every-currency history rows to ``<out>/table``, partitioned by UTC day."""
     rows = history_all_currency_rows(stream_bucket_join(log_stream, all_currencies=True))
-    outputs = [Output(f"{out}/table", with_day, ["day"])]
-    return _start(rows, "history_all_currencies", out, epoch_writer("history_all_currencies", outputs),
+    outputs = [Output(f"{out}/table", ALL_CURRENCY_HISTORY_SCHEMA, ["id", "currency"], "timestamp", "day", with_day)]
+    create_outputs(spark, outputs)
+    return _start(rows, "history_all_currencies", out, keyed_writer("history_all_currencies", outputs),
                   trigger, available_now, state_partitions=state_partitions)
 
 
@@ -347,21 +340,7 @@ def start_history_merge(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge history pairs into the keyed store ``<out>/table`` by id, one row per id."""
-    table = f"{out}/table"
-    ensure_table(spark, table, HISTORY_SCHEMA, ["day"])
-    rows = history_rows(stream_bucket_join(log_stream))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        cached = with_day(batch).persist()
-        try:
-            added = insert_new_keys(spark, cached, table, HISTORY_SCHEMA, "id", "day", order_col="timestamp")
-            log.info("history_merge: batch %d merged, %d new ids", batch_id, added)
-        finally:
-            cached.unpersist()
-
-    return _start(
-        rows, "history_merge", out, merge, trigger, available_now, state_partitions=state_partitions
-    )
+    return start_history(spark, log_stream, out, trigger, available_now, state_partitions=state_partitions)
 
 
 def history_stream_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -391,24 +370,32 @@ def start_latest(
     available_now: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one state row per asset with its latest quote; write changed assets each trigger.
+    """Keep ``<out>/table`` at one row per asset, with the values of its latest quote.
 
-    The aggregation runs in update mode, so each trigger emits only the
-    assets whose latest message changed; they are written under the batch's
-    epoch, and :func:`read_latest` resolves the newest row per asset.
+    The aggregation runs in update mode, so each trigger emits only the assets
+    whose latest message changed.  The table is split by a hash of the asset, and
+    only the parts that hold such an asset are rewritten.
     """
     quotes = type_quotes(log_stream.where(F.col("topic") == schemas.QUOTE_TOPIC), dedupe=False)
     latest = latest_per_key(quotes, ("asset_id",), values)
-    outputs = [Output(f"{out}/table")]
-    writer = epoch_writer("latest", outputs)
-    return _start(
-        latest, "latest", out, writer, trigger, available_now, mode="update", state_partitions=state_partitions
-    )
+    schema = _latest_schema(values).add("part", "integer")
+    ensure_table(spark, f"{out}/table", schema, ["part"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = F.pmod(F.xxhash64("asset_id"), F.lit(LATEST_PARTS)).cast("int")
+        cached = batch.withColumn("part", part).persist()
+        try:
+            staging = f"{out}/staging/{batch_id}-{uuid.uuid4().hex[:8]}"
+            upsert_by_key(spark, cached, f"{out}/table", schema, "asset_id", "part", staging)
+        finally:
+            cached.unpersist()
+
+    return _start(latest, "latest", out, write, trigger, available_now, mode="update", state_partitions=state_partitions)
 
 
 def read_latest(spark: SparkSession, path: str, values=TILE_COLUMNS) -> DataFrame:
     """Current per-asset rows of a table written by :func:`start_latest`."""
-    return read_latest_per_key(spark, path, _latest_schema(values), ["asset_id"])
+    return spark.read.schema(_latest_schema(values).add("part", "integer")).parquet(path).drop("part")
 
 
 def latest_tiles_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -440,8 +427,9 @@ def start_ingest(
     """Publish messages to the log folder ``<out>/log`` under their topic as responses land."""
     to_messages = quote_messages if feed == "assets" else rate_messages
     messages = to_messages(archive_stream)
-    outputs = [Output(f"{out}/log", partition_by=["topic"])]
-    writer = epoch_writer(f"{feed}_ingest", outputs)
+    outputs = [Output(f"{out}/log", MESSAGE_SCHEMA, MESSAGE_KEY, "offset", "topic")]
+    create_outputs(spark, outputs)
+    writer = keyed_writer(f"{feed}_ingest", outputs)
     return _start(messages, f"{feed}_ingest", out, writer, trigger, available_now, state_partitions=state_partitions)
 
 
@@ -463,7 +451,6 @@ def rate_ingest_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 __all__ = [
-    "EPOCH",
     "history_all_currencies_stream",
     "history_stream",
     "history_stream_merge",

@@ -1,10 +1,9 @@
 """Exactly-once micro-batch writers for Structured Streaming.
 
-``foreachBatch`` hands each micro-batch to the writer with its batch id.  The
-writer puts the batch's rows for each output table under an ``epoch=<id>``
-partition using dynamic partition overwrite, so a batch delivered again after
-a failure or restart replaces its own files instead of adding rows.  An empty
-batch writes nothing, and every batch is logged as written or empty.
+``foreachBatch`` hands each micro-batch to the writer.  Every output table has a
+key, and a batch adds only the keys that the table lacks.  A batch delivered again
+after a failure or restart, and copies of a message in later batches, therefore
+add nothing, however late they come.  No message has to be remembered in state.
 """
 
 from __future__ import annotations
@@ -14,38 +13,47 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quoteflow.sources.sinks import replace_partitions
+from quoteflow.sources.sinks import ensure_table, insert_new_keys
 
 log = logging.getLogger("quoteflow.streaming")
 
-EPOCH = "epoch"
-
 
 @dataclass(frozen=True)
 class Output:
-    """One table fed by a stream: how to derive its rows from a batch, and where it lives."""
+    """One table fed by a stream: its rows, given a batch, and how they are stored."""
 
     path: str
+    schema: StructType
+    keys: Sequence[str]
+    order_col: str
+    partition_by: str | None = None
     derive: Callable[[DataFrame], DataFrame] = field(default=lambda df: df)
-    partition_by: Sequence[str] = ()
+    name: str | None = None
 
 
-def epoch_writer(name: str, outputs: Sequence[Output]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to every output, once per batch id."""
+def keyed_writer(job: str, outputs: Sequence[Output]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch's new keys to every output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         cached = batch.persist()
         try:
             if cached.isEmpty():
-                log.info("%s: batch %d empty", name, batch_id)
+                log.info("%s: batch %d empty", job, batch_id)
                 return
             for out in outputs:
-                rows = out.derive(cached).withColumn(EPOCH, F.lit(batch_id).cast("long"))
-                replace_partitions(rows, out.path, [*out.partition_by, EPOCH])
-            log.info("%s: batch %d written", name, batch_id)
+                rows = out.derive(cached)
+                added = insert_new_keys(spark, rows, out.path, out.schema, out.keys, out.partition_by, out.order_col, out.name)
+                log.info("%s: batch %d added %d rows to %s", job, batch_id, added, out.path)
         finally:
             cached.unpersist()
 
     return write
+
+
+def create_outputs(spark, outputs: Sequence[Output]) -> None:
+    """Create the tables that don't exist yet; existing rows stay."""
+    for out in outputs:
+        ensure_table(spark, out.path, out.schema, [out.partition_by] if out.partition_by else [], name=out.name)

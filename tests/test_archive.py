@@ -67,8 +67,8 @@ def test_all_assets_numbers_positions(spark):
     second = dict(ASSET, id="ether", symbol="ETH")
     df = archive(spark, [(1, "assets", 200, envelope(ASSET, second))])
     rows = sorted((r.position, r.asset_id) for r in all_assets(df).collect())
-    assert rows == [(1, "bitcoin"), (2, "ether")]
-    assert [r.asset_id for r in first_assets(df).collect()] == ["bitcoin"]
+    assert rows == [(1, "testcoin"), (2, "ether")]
+    assert [r.asset_id for r in first_assets(df).collect()] == ["testcoin"]
 
 
 def test_quote_ingest_round_trip(spark):

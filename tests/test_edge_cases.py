@@ -32,11 +32,11 @@ def pairs(spark, quote_values, rate_values, currency="IDR"):
 
 
 def test_sample_pair(spark):
-    rows = pairs(spark, [quote(at(0, 5))], [rate(at(0, 20))], currency="SGD")
+    rows = pairs(spark, [quote(at(0, 5))], [rate(at(0, 20))], currency="NOK")
     assert len(rows) == 1
     r = rows[0]
     assert r.timestamp == at(0, 0).replace(tzinfo=None)
-    assert (r.price_usd, r.supply, r.market_cap_usd, r.exchange_rate) == (58289.0, 18750712.0, 1091650810954.65, 1.3501)
+    assert (r.price_usd, r.supply, r.market_cap_usd, r.exchange_rate) == (2.5, 1200300.5, 3000751.25, 10.4375)
 
 
 def test_missing_currency_keeps_row_with_null_rate(spark):
@@ -132,7 +132,7 @@ def test_latest_tie_goes_to_larger_offset(spark):
 def test_latest_null_stays_null(spark):
     rows = quotes_log(spark, [quote(at(0, 5)), quote(at(1, 5), maxSupply=None)])
     latest = latest_snapshot(type_quotes(rows)).collect()[0]
-    assert latest.max_supply is None and latest.supply == 18750712.0
+    assert latest.max_supply is None and latest.supply == 1200300.5
 
 
 def test_latest_null_time_ranks_below_any_time(spark):
@@ -157,7 +157,7 @@ def test_stable_id_layout(spark):
 
 def test_exact_measures_round_half_up_and_overflow(spark):
     texts = [
-        "58289.0000000000000000",
+        "71234.5000000000000000",
         "0.00000000000000005",
         "0.00000000000000004",
         "1.5e-7",
@@ -169,7 +169,7 @@ def test_exact_measures_round_half_up_and_overflow(spark):
     values = [quote(at(0, 5), priceUsd=t) for t in texts]
     rows = sorted(type_quotes(quotes_log(spark, values), exact=True).collect(), key=lambda r: r.offset)
     assert [r.price_usd for r in rows] == [
-        Decimal("58289.0000000000000000"),
+        Decimal("71234.5000000000000000"),
         Decimal("0.0000000000000001"),
         Decimal("0.0000000000000000"),
         Decimal("0.0000001500000000"),
@@ -199,3 +199,15 @@ def test_pairing_gaps_cross_midnight(spark):
         (naive[2], naive[3], 5),
         (naive[4], naive[5], 60 * 24 - 9),
     ]
+
+
+def test_text_after_the_object_or_number_is_rejected(spark):
+    """Deliberately malformed texts, made up for the test."""
+    from quoteflow.functions import is_json_message, is_json_object, to_number
+
+    texts = ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1}{oops', '{"a":1},{"b":2}', '{"a":1}]', '{"a":', "null"]
+    rows = spark.createDataFrame([(t,) for t in [*texts, ' {"a":{"b":[1]}}\n', "{}"]], "t string")
+    good = rows.select(is_json_message(F.col("t").cast("binary")), is_json_object(F.col("t"))).collect()
+    assert [tuple(r) for r in good] == [(False, False)] * len(texts) + [(True, True)] * 2
+    numbers = spark.createDataFrame([("12\n",), ("12",)], "t string").select(to_number(F.col("t"))).collect()
+    assert [r[0] for r in numbers] == [None, 12.0]

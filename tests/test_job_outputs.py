@@ -43,7 +43,9 @@ def test_typed_job_sets_bad_messages_aside(spark, sf0001, scratch):
     quote_labels = labels.where(F.col("topic") == schemas.QUOTE_TOPIC)
     assert typed == quote_labels.where("good").count()
     assert bad.count() == quote_labels.where(~F.col("good")).count()
-    assert bad.where(F.col("value").isNotNull()).count() <= bad.count()
+    log = spark.read.parquet(f"{sf0001}/feed_log.parquet").dropDuplicates(["topic", "partition", "offset"])
+    kept = bad.join(log, ["topic", "partition", "offset"]).where(bad.value.eqNullSafe(log.value))
+    assert kept.count() == bad.count()
 
 
 def test_history_by_day_rerun_keeps_one_copy(spark, sf0001, scratch):
@@ -71,8 +73,8 @@ def test_single_asset_stream_creates_catalog_table(spark, sf0001, scratch):
     out = fresh(scratch)
     rows = streams.single_asset_history_stream(spark, sf0001, out=out)
     assert rows.columns == schemas.HISTORY_COLUMNS
-    names = [t.name for t in spark.catalog.listTables("quoteflow")]
-    assert any(n.startswith("asset_history_") for n in names)
+    names = [t.name for t in spark.catalog.listTables("quoteflow") if t.name.startswith("asset_history_")]
+    assert max(spark.table(f"quoteflow.{n}").count() for n in names) == rows.count() > 0
 
 
 def test_minute_coverage_pairs_add_up_to_history(spark, sf0001):
@@ -87,3 +89,17 @@ def test_unknown_symbol_gives_empty_history(spark, sf0001, scratch):
     for df in (batch, stream):
         assert df.count() == 0
         assert df.columns == schemas.HISTORY_COLUMNS
+
+
+def test_two_symbols_share_one_history_table(spark, sf0001, scratch):
+    out = fresh(scratch) + "/history"
+    first = history_jobs.single_asset_history(spark, sf0001, symbol="OARN", out=out).count()
+    second = history_jobs.single_asset_history(spark, sf0001, symbol="JTKEL", out=out).count()
+    history_jobs.single_asset_history(spark, sf0001, symbol="OARN", out=out)
+    assert spark.read.parquet(out).count() == first + second > first > 0
+
+
+def test_late_backfill_rerun_returns_only_its_own_rows(spark, sf0001, scratch):
+    out = fresh(scratch) + "/late"
+    assert history_jobs.history_late_backfill(spark, sf0001, out=out).count() > 0
+    assert history_jobs.history_late_backfill(spark, sf0001, delay="2 days", out=out).count() == 0

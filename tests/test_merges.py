@@ -48,3 +48,11 @@ def test_upsert_replaces_rows_and_repeats_cleanly(spark, scratch):
     assert after[1][2] == 20.0 and after[1][5] is None
     upsert_by_key(spark, update, path, SCHEMA, "id", "day", f"{root}/staging2")
     assert table(spark, path) == after
+
+
+def test_upsert_moves_an_id_that_changes_day(spark, scratch):
+    root = tempfile.mkdtemp(prefix="upsert-", dir=scratch)
+    path = f"{root}/t"
+    batch(spark, [("a", T1, 1.0, 1.0, 1.0, 1.0)]).write.partitionBy("day").parquet(path)
+    upsert_by_key(spark, batch(spark, [("a", T2, 2.0, 2.0, 2.0, 2.0)]), path, SCHEMA, "id", "day", f"{root}/staging")
+    assert [(r[0], r[2]) for r in table(spark, path)] == [("a", 2.0)]

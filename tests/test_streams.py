@@ -139,6 +139,32 @@ def test_copies_in_later_batches_pair_once(spark, root):
     assert len(history_table(spark, out)) == 2
 
 
+def test_messages_that_land_hours_behind_are_kept(spark, root):
+    landing = tempfile.mkdtemp(prefix="behind-", dir=root)
+    for i, (partition, hour) in enumerate([(0, 12), (1, 10), (1, 10), (0, 12)]):
+        log_time = at(0, 0).replace(hour=hour, minute=i)
+        value = quote(at(i, 0)) if i < 3 else b"{oops"
+        cols = [["asset_quotes"], pa.array([partition], pa.int32()), pa.array([i], pa.int64()), pa.array([log_time], pa.timestamp("us", tz="UTC")), pa.array([value], pa.binary())]
+        pq.write_table(pa.table(cols, schema=ARROW_LOG), f"{landing}/batch-{i}.parquet")
+        os.utime(f"{landing}/batch-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    for start, table, want in ((S.start_typed_quotes, "table", 3), (S.start_message_quarantine, "labels", 4)):
+        out = f"{root}/{table}"
+        for _ in range(2):
+            S.run_to_end(start(spark, readers.stream_feed_log(spark, landing, 1), out, available_now=True))
+            assert spark.read.parquet(f"{out}/{table}").count() == want
+            assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_quote_exactly_one_minute_behind_pairs(spark, root):
+    landing = Landing(root)
+    for qs, rs in [([at(0, 5)], [at(0, 20)]), ([at(1, 20)], [at(1, 20)]), ([at(0, 20)], []), ([at(1, 30)], [])]:
+        landing.land(quotes=qs, rates=rs)
+    out = f"{root}/out"
+    S.run_to_end(S.start_history(spark, stream(spark, landing), out, available_now=True, table_name="quoteflow.minute_behind"))
+    assert len(history_table(spark, out)) == 4
+    assert spark.table("quoteflow.minute_behind").count() == 4
+
+
 def test_stream_equals_batch_on_the_whole_log(spark, sf0001, root):
     out = f"{root}/whole"
     got = S.history_stream(spark, sf0001, out=out)
