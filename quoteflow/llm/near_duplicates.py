@@ -217,11 +217,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
     bands = [F.struct(F.lit(k).alias("band"), F.xxhash64(F.lit(k), F.substring("signature", k * BAND_ROWS + 1, BAND_ROWS)).alias("bucket")) for k in range(BANDS)]
     rows = classes.select("id", F.inline(F.array(*bands)))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("band").alias("band")).where("size > 1")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = staged(rows.join(sizes, "bucket"))
     # Pairs are compared in the first band that they share. A bucket with the members of an earlier band's has none.
-    buckets = sizes.groupBy("size", "who").agg(F.min_by("bucket", "band").alias("bucket")).drop("who")
-    members = staged(rows.join(buckets, "bucket"))
-    candidates = members.select(F.col("id").alias("doc_id")).distinct()
+    contents = shared.groupBy("bucket", "size").agg(F.bit_xor(F.xxhash64("id")).alias("who"), F.min("band").alias("band"))
+    members = staged(shared.join(contents.groupBy("size", "who").agg(F.min_by("bucket", "band").alias("bucket")).select("bucket"), "bucket"))
+    candidates = members.select(F.col("id").alias("doc_id")).distinct().hint("shuffle_merge")  # they grow with the corpus
     sets = map_slices(texts.join(candidates, "doc_id"), start_sets, "id long, hashes binary").dropDuplicates(["id"])
     sketched = staged(sets.join(classes.select("id", "signature"), "id"))
 
