@@ -22,7 +22,7 @@ from .batches import map_slices, map_tasks, parse_schema
 PIVOTS = 32
 BLOCK_ROWS = 2048
 #: Vectors of one cell of the grid of queries and candidates.
-CELL_QUERIES, CELL_CANDIDATES = 4096, 65_536
+CELL_QUERIES, CELL_CANDIDATES = 4096, 8192
 #: Candidates whose products are computed at once.
 STEP = 256
 
