@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .html_text import extract_pages
@@ -17,7 +17,7 @@ from .packing import pack_documents
 from .pieces import decode_pieces, encode_pieces
 from .repeats import remove_repeats
 from .secret_scan import find_secrets
-from .simhash import RADIUS, fingerprint_texts, likeness, near_fingerprints
+from .simhash import fingerprint_texts, likeness, near_fingerprints
 from .staging import staged
 from .token_counts import section_tokens
 from .toxicity import THRESHOLD, learn_lexicon, score_texts
@@ -69,51 +69,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)
 
 
-def with_next(docs: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: the text of the next lower ``doc_id``; after the last comes the first.
+def compare_fingerprints(rows: DataFrame) -> DataFrame:
+    """Per text, how like its fingerprint is to those of an edited copy and of another text.
 
-    Rows are dealt by ranges of ``doc_id``. The highest row of each range is also
-    sent to the range above, where it follows the last row.
+    ``rows`` holds ``doc_id``, ``text``, ``edited`` and ``other``; null texts count as
+    empty ones. ``n_near`` counts the other rows whose text's fingerprint lies within
+    the search radius, for every row whose id is divisible by 50.
     """
-    texts = docs.select(docs.doc_id.cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    cuts = texts.agg(F.percentile_approx("doc_id", [k / buckets for k in range(1, buckets)], 10_000)).first()[0] or []
-    cuts = sorted(set(cuts))
-    bucket = F.lit(0)
-    if cuts:
-        bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("doc_id")))
-    highest = {r.bucket: r.doc_id for r in texts.groupBy(bucket.alias("bucket")).agg(F.max("doc_id").alias("doc_id")).collect()}
-    used = sorted(highest)
-    above = {highest[b]: used[(k + 1) % len(used)] for k, b in enumerate(used)}
-    to_above = F.lit(None).cast("int")
-    if above:
-        to_above = F.create_map(*(F.lit(x) for pair in above.items() for x in pair))[F.col("doc_id")]
-    places = F.array(F.struct(bucket.alias("bucket"), F.lit(False).alias("guest")), F.struct(to_above.alias("bucket"), F.lit(True).alias("guest")))
-    dealt = texts.select("doc_id", "text", F.inline(places)).where("bucket is not null")
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"), F.xxhash64("text"))
-    return dealt.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
-
-
-def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how like its fingerprint is to that of an edited copy and to that of an unrelated text.
-
-    The edited copy ends with the beginning of the next document in place of its own
-    last third. ``n_near`` counts the other documents within the search radius, for
-    every document whose id is divisible by 50.
-    """
-    docs = table(spark, data_dir, "documents")
-    pairs = with_next(docs, max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    size = F.length("text")
-    cut = F.floor(size / 3).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - cut), F.substring(F.col("next_text"), F.lit(1), cut))
-    rows = pairs.select("doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next_text").withColumn("edited_sha256", sha256(F.col("edited")))
-    prints = staged(fingerprint_texts(rows, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"}))
+    sized = rows.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+    sized = sized.withColumn("edited_sha256", sha256(F.coalesce("edited", F.lit(""))))
+    sized = sized.select("doc_id", "n_chars", "edited_sha256", "text", "edited", "other")
+    prints = staged(fingerprint_texts(sized, {"text": "fingerprint", "edited": "edited_fingerprint", "other": "other_fingerprint"}))
     asked = F.col("doc_id") % 50 == 0
     sizes = prints.groupBy(F.col("fingerprint").alias("near")).agg(F.count("*").alias("size"))
     near = near_fingerprints(prints.where(asked), prints).join(sizes, "near").groupBy("query").agg((F.sum("size") - 1).alias("n_near"))
     found = prints.withColumn("query", F.when(asked, F.col("fingerprint"))).join(near, "query", "left")
     return found.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"), "n_near",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "other_fingerprint").alias("near_other"), "n_near",
     )
 
 
