@@ -8,6 +8,7 @@ retries and streams all produce the same id for the same pair.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from quoteflow.operators import (
     history_rows,
     history_view as history_view_op,
     metric_series,
+    newest_first,
     with_day,
     with_high_mark,
 )
-from quoteflow.operators import pairing
+from quoteflow.operators import market, pairing
 from quoteflow.plans import inputs
-from quoteflow.plans.output import out_dir, read_back
+from quoteflow.plans.output import out_dir, read_back, staged
 from quoteflow.sources import ensure_table, insert_new_keys, replace
 
 HISTORY_DAY_SCHEMA = schemas.HISTORY_DAY
@@ -89,20 +91,22 @@ def history_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_newest_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` rows of freshly paired history, newest first, times as UTC wall clock."""
-    rows = paired_history(spark, data_dir)
-    order = [F.col("timestamp").desc()] + [
-        F.col(c).asc_nulls_last() for c in ("asset_id", "price_usd", "supply", "market_cap_usd", "exchange_rate")
-    ]
-    top = rows.orderBy(*order, F.col("id").asc()).limit(n)
-    return top.select(
-        to_wall_clock(F.col("timestamp")).alias("timestamp"),
-        "asset_id",
-        "price_usd",
-        "supply",
-        "market_cap_usd",
-        "exchange_rate",
-        "id",
-    )
+    return newest_pairs(paired_history(spark, data_dir), n)
+
+
+def newest_pairs(rows: DataFrame, n: int | None = None) -> DataFrame:
+    """History rows (the first ``n``, or all) newest first, times as UTC wall clock; ties go by value, then id."""
+    ties = ("asset_id", "price_usd", "supply", "market_cap_usd", "exchange_rate", "id")
+    return newest_first(rows.select("timestamp", *ties), n, tie_break=ties)
+
+
+def stored_history(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Every row of the named history tables, one per id, newest first; a missing table has no rows."""
+    rows = spark.createDataFrame([], ASSET_HISTORY_SCHEMA)
+    for name in names:
+        if spark.catalog.tableExists(name):
+            rows = rows.unionByName(spark.table(name))
+    return newest_pairs(rows.dropDuplicates(["id"]))
 
 
 def history_late_backfill(
@@ -114,8 +118,10 @@ def history_late_backfill(
     to their own backfill table, apart from the stream's table, which a rerun replaces.
     """
     path = out_dir(spark, data_dir, "history_late_backfill", out)
-    quotes = inputs.typed_quotes(spark, data_dir)
-    rates = inputs.typed_rates(spark, data_dir)
+    place = ("partition", "offset", "log_time", "timestamp")
+    quotes = inputs.typed_quotes(spark, data_dir).select(*place, *pairing.QUOTE_KEEP)
+    rates = inputs.typed_rates(spark, data_dir).select(*place, "base", "amount", "rates")
+    quotes, rates = (staged(rows, data_dir, "history_late_backfill") for rows in (quotes, rates))
     marks = (
         quotes.select(F.lit(schemas.QUOTE_TOPIC).alias("topic"), "partition", "offset", "log_time", "timestamp")
         .unionByName(
@@ -161,7 +167,19 @@ def minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of minutes in which no quote found a USD rate to pair with, for alerting on a stalled feed."""
     coverage = pairing.minute_coverage(inputs.typed_quotes(spark, data_dir), inputs.typed_rates(spark, data_dir))
-    return pairing.pairing_gaps(coverage)
+    return pairing.pairing_gaps(staged(coverage, data_dir, "history_gaps"))
+
+
+def history_last_rate(spark: SparkSession, data_dir: str, currency: str = "IDR") -> DataFrame:
+    """Every quote beside the latest USD rate of ``currency`` known at its time, so no minute is missing."""
+    events = market.quotes_and_rates(inputs.typed_quotes(spark, data_dir), inputs.typed_rates(spark, data_dir), currency)
+    return market.with_last_rate(staged(events, data_dir, "history_last_rate"))
+
+
+def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's share of the total market value, hour by hour."""
+    caps = market.hourly_market_caps(inputs.typed_quotes(spark, data_dir, dedupe=False))
+    return market.market_shares(staged(caps, data_dir, "market_dominance"))
 
 
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,12 +237,16 @@ __all__ = [
     "history_converted",
     "history_dedup",
     "history_gaps",
+    "history_last_rate",
     "history_late_backfill",
     "history_newest_n",
     "history_upsert",
     "history_view",
     "joined_newest_n",
+    "market_dominance",
     "minute_coverage",
+    "newest_pairs",
     "paired_history",
     "single_asset_history",
+    "stored_history",
 ]

@@ -42,7 +42,7 @@ from quoteflow.operators.decode import (
 )
 from quoteflow.operators.messages import dedupe_messages, keep_where
 from quoteflow.plans import inputs
-from quoteflow.plans.output import out_dir, read_back
+from quoteflow.plans.output import out_dir, read_back, staged
 from quoteflow.sources import append, replace, replace_partitions
 
 LABEL_COLUMNS = ["topic", "partition", "offset", "timestamp", "good"]
@@ -228,7 +228,7 @@ def typed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, data_dir: str, delay: str = "1 minute") -> DataFrame:
     """Messages more than ``delay`` behind the event-time high mark of their topic."""
-    marked = with_high_mark(typed_messages(spark, data_dir), delay)
+    marked = with_high_mark(staged(typed_messages(spark, data_dir), data_dir, "late_messages"), delay)
     return marked.where("late").select(
         "topic", "partition", "offset", "timestamp", "log_time", "high_mark", "behind"
     )

@@ -364,7 +364,44 @@ FROM quotes q JOIN rate_bodies r
   ON floor(epoch_us(q.fetched_at) / 60000000) = floor(epoch_us(r.fetched_at) / 60000000)
 WHERE r.base = 'USD' AND r.amount = 1"""
 
+HISTORY_LAST_RATE = f"""WITH {QUOTES_AND_RATES},
+given AS (
+  SELECT "timestamp" AS t, max_by(v, ("partition", "offset")) AS v
+  FROM (SELECT *, rates['IDR'] AS v FROM typed_rates WHERE base = 'USD' AND amount = 1 AND "timestamp" IS NOT NULL)
+  WHERE v IS NOT NULL GROUP BY "timestamp")
+SELECT q."partition", q."offset", q."timestamp", asset_id, price_usd, supply, market_cap_usd,
+       g.v AS exchange_rate, g.t AS rate_timestamp
+FROM typed_quotes q ASOF LEFT JOIN given g ON q."timestamp" >= g.t"""
+
+# Shares are compared with a tolerance: the order in which a sum adds its values isn't fixed.
+MARKET_DOMINANCE = f"""WITH {TYPED_QUOTES},
+valid AS (
+  SELECT *, date_trunc('hour', "timestamp") AS hour FROM typed_quotes
+  WHERE asset_id IS NOT NULL AND "timestamp" IS NOT NULL AND market_cap_usd > 0 AND isfinite(market_cap_usd)),
+filled AS (
+  SELECT h.hour, v.asset_id, max_by(market_cap_usd, (v."timestamp", "partition", "offset")) AS market_cap_usd
+  FROM (SELECT DISTINCT hour FROM valid) h JOIN valid v ON v.hour <= h.hour GROUP BY ALL)
+SELECT *, market_cap_usd / sum(market_cap_usd) OVER (PARTITION BY hour) AS share FROM filled"""
+
+LIVE_CANDLES = f"""WITH {TYPED_QUOTES}
+SELECT asset_id, date_trunc('hour', "timestamp") AS hour,
+       min_by(price_usd, ("timestamp", "partition", "offset")) AS open, max(price_usd) AS high, min(price_usd) AS low,
+       max_by(price_usd, ("timestamp", "partition", "offset")) AS close, count(*) AS quotes
+FROM typed_quotes WHERE asset_id IS NOT NULL AND "timestamp" IS NOT NULL AND price_usd IS NOT NULL GROUP BY ALL"""
+
+RAW_LOG_ARCHIVE = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM feed_log"""
+
+DASHBOARD_HISTORY = JOINED_NEWEST_N.removesuffix("\nLIMIT 100")
+
 BATCH_STATEMENTS = {
+    "history_last_rate": HISTORY_LAST_RATE,
+    "market_dominance": MARKET_DOMINANCE,
+    "live_candles": LIVE_CANDLES,
+    "raw_log_archive": RAW_LOG_ARCHIVE,
+    "dashboard_history": DASHBOARD_HISTORY,
     "message_quarantine": MESSAGE_QUARANTINE,
     "typed_quotes": TYPED_QUOTES_SQL,
     "typed_quotes_exact": TYPED_QUOTES_EXACT_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,3 +23,14 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str], schema: St
     inferred, so a table that received no rows reads back as empty.
     """
     return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def staged(rows: DataFrame, data_dir: str, job: str) -> DataFrame:
+    """The same rows, written once under the session's shared folder and read from there.
+
+    For narrow rows that are parsed from the log and then read by several steps.
+    """
+    spark = rows.sparkSession
+    path = f"{job_dir(spark, data_dir, job)}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

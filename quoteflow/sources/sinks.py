@@ -100,7 +100,7 @@ def insert_new_keys(
     path: str,
     schema: StructType,
     key: str | Sequence[str],
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     order_col: str | None = None,
     name: str | None = None,
 ) -> int:
@@ -114,10 +114,10 @@ def insert_new_keys(
     table.  Returns the number of rows added.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
     existing = spark.read.schema(schema).parquet(path)
-    parts = touched_partitions(batch, partition_by) if partition_by else []
-    if partition_by:
-        existing = existing.where(F.col(partition_by).isin(parts))
+    for part in parts:
+        existing = existing.where(F.col(part).isin(touched_partitions(batch, part)))
     if order_col:
         lo, hi = batch.agg(F.min(order_col), F.max(order_col)).first()
         existing = existing.where(F.col(order_col).between(lo, hi))
@@ -125,7 +125,7 @@ def insert_new_keys(
     try:
         count = fresh.count()
         if count:
-            append(fresh, path, [partition_by] if partition_by else [])
+            append(fresh, path, parts)
             register_partitions(spark, name)
     finally:
         fresh.unpersist()

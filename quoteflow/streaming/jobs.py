@@ -36,10 +36,13 @@ from quoteflow.operators.decode import (
     with_message,
 )
 from quoteflow.operators.latest import HEADLINE_COLUMNS, TILE_COLUMNS
+from quoteflow.operators.market import candles, hour_number
 from quoteflow.operators.pairing import history_all_currency_rows, history_rows
 from quoteflow.operators.responses import quote_messages, rate_messages
-from quoteflow.sources import ensure_table, readers, upsert_by_key
+from quoteflow.plans.history_jobs import history_late_backfill, stored_history
+from quoteflow.sources import ensure_table, insert_new_keys, readers, upsert_by_key
 from quoteflow.sources.readers import table_path
+from quoteflow.sources.sinks import replace_partitions, touched_partitions
 from quoteflow.sources.workspace import job_dir
 from quoteflow.streaming.sinks import Output, create_outputs, keyed_writer
 
@@ -182,6 +185,29 @@ def message_quarantine_stream(spark: SparkSession, data_dir: str, out: str | Non
     return _read(spark, f"{out}/labels", LABEL_SCHEMA.fieldNames(), LABEL_SCHEMA)
 
 
+# ---------------------------------------------------------------- raw archive
+
+ARCHIVE_SCHEMA = schemas.StructType([*schemas.FEED_LOG.fields]).add("day", "date")
+
+
+def start_raw_log_archive(
+    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Add every message, bytes unchanged, to ``<out>/table``, partitioned by topic and UTC day of log time."""
+    outputs = [Output(f"{out}/table", ARCHIVE_SCHEMA, MESSAGE_KEY, "offset", ("topic", "day"), with_day)]
+    create_outputs(spark, outputs)
+    writer = keyed_writer("raw_log_archive", outputs)
+    return _start(log_stream, "raw_log_archive", out, writer, trigger, available_now, state_partitions=state_partitions)
+
+
+def raw_log_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every raw message of the log, kept for longer than the broker keeps it."""
+    out = _run_dir(spark, data_dir, "raw_log_archive", out)
+    _run_over_log(start_raw_log_archive, spark, data_dir, out)
+    return _read(spark, f"{out}/table", ("topic", "partition", "offset", "timestamp", "value", "day"), ARCHIVE_SCHEMA)
+
+
 # ---------------------------------------------------------------- typed tables
 
 
@@ -350,6 +376,16 @@ def history_stream_merge(spark: SparkSession, data_dir: str, out: str | None = N
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/table").select(*schemas.ASSET_HISTORY_COLUMNS)
 
 
+def dashboard_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stored history, newest first: the stream's table and the late backfill, read by their catalog names."""
+    out = _run_dir(spark, data_dir, "dashboard_history", out)
+    names = [f"quoteflow.{kind}_{uuid.uuid4().hex[:8]}" for kind in ("history", "late_history")]
+    _run_over_log(start_history, spark, data_dir, f"{out}/stream", table_name=names[0])
+    history_late_backfill(spark, data_dir, out=f"{out}/late")
+    ensure_table(spark, f"{out}/late", HISTORY_SCHEMA, ["day"], name=names[1])
+    return stored_history(spark, names)
+
+
 # ---------------------------------------------------------------- latest values
 
 
@@ -412,6 +448,68 @@ def latest_headline_stream(spark: SparkSession, data_dir: str, out: str | None =
     return read_latest(spark, f"{out}/table", HEADLINE_COLUMNS).select("asset_id", *HEADLINE_COLUMNS)
 
 
+# ---------------------------------------------------------------- candles
+
+TICK_SCHEMA = (
+    schemas.StructType()
+    .add("partition", "integer")
+    .add("offset", "long")
+    .add("asset_id", "string")
+    .add("timestamp", "timestamp")
+    .add("price_usd", "double")
+    .add("hour_no", "long")
+)
+CANDLE_SCHEMA = (
+    schemas.StructType()
+    .add("asset_id", "string")
+    .add("hour", "timestamp")
+    .add("open", "double")
+    .add("high", "double")
+    .add("low", "double")
+    .add("close", "double")
+    .add("quotes", "long")
+    .add("hour_no", "long")
+)
+
+
+def start_candles(
+    spark: SparkSession, log_stream: DataFrame, out: str, trigger: str | None = None, available_now: bool = False,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep one price candle per asset and hour in ``<out>/table``, however late its quotes come.
+
+    Prices are kept by message position in ``<out>/ticks``.  Each batch rebuilds the
+    candles of the hours it touches from there, so a batch delivered again changes nothing.
+    """
+    quotes = type_quotes(log_stream.where(F.col("topic") == schemas.QUOTE_TOPIC), dedupe=False)
+    ticks = quotes.dropna(subset=["asset_id", "timestamp", "price_usd"]).withColumn("hour_no", hour_number("timestamp"))
+    ensure_table(spark, f"{out}/ticks", TICK_SCHEMA, ["hour_no"])
+    ensure_table(spark, f"{out}/table", CANDLE_SCHEMA, ["hour_no"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist()
+        try:
+            hours = touched_partitions(cached, "hour_no")
+            if hours:
+                insert_new_keys(spark, cached, f"{out}/ticks", TICK_SCHEMA, ("partition", "offset"), "hour_no", "offset")
+                stored = spark.read.schema(TICK_SCHEMA).parquet(f"{out}/ticks").where(F.col("hour_no").isin(hours))
+                rebuilt = candles(stored).withColumn("hour_no", hour_number("hour"))
+                replace_partitions(rebuilt, f"{out}/table", ["hour_no"])
+        finally:
+            cached.unpersist()
+
+    return _start(
+        ticks.select(TICK_SCHEMA.fieldNames()), "candles", out, write, trigger, available_now, state_partitions=state_partitions
+    )
+
+
+def live_candles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Opening, highest, lowest and closing price per asset and hour, kept current as quote messages arrive."""
+    out = _run_dir(spark, data_dir, "live_candles", out)
+    _run_over_log(start_candles, spark, data_dir, out)
+    return _read(spark, f"{out}/table", [c for c in CANDLE_SCHEMA.fieldNames() if c != "hour_no"], CANDLE_SCHEMA)
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -451,23 +549,28 @@ def rate_ingest_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 __all__ = [
+    "dashboard_history",
     "history_all_currencies_stream",
     "history_stream",
     "history_stream_merge",
     "latest_headline_stream",
     "latest_tiles_stream",
+    "live_candles",
     "message_quarantine_stream",
     "quote_ingest_stream",
     "rate_ingest_stream",
+    "raw_log_archive",
     "read_latest",
     "run_to_end",
     "single_asset_history_stream",
+    "start_candles",
     "start_history",
     "start_history_all_currencies",
     "start_history_merge",
     "start_ingest",
     "start_latest",
     "start_message_quarantine",
+    "start_raw_log_archive",
     "start_typed_quotes",
     "start_typed_rates",
     "stream_bucket_join",

@@ -28,7 +28,7 @@ class Output:
     schema: StructType
     keys: Sequence[str]
     order_col: str
-    partition_by: str | None = None
+    partition_by: str | Sequence[str] | None = None
     derive: Callable[[DataFrame], DataFrame] = field(default=lambda df: df)
     name: str | None = None
 
@@ -56,4 +56,5 @@ def keyed_writer(job: str, outputs: Sequence[Output]) -> Callable[[DataFrame, in
 def create_outputs(spark, outputs: Sequence[Output]) -> None:
     """Create the tables that don't exist yet; existing rows stay."""
     for out in outputs:
-        ensure_table(spark, out.path, out.schema, [out.partition_by] if out.partition_by else [], name=out.name)
+        parts = [out.partition_by] if isinstance(out.partition_by, str) else out.partition_by or ()
+        ensure_table(spark, out.path, out.schema, parts, name=out.name)

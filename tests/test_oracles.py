@@ -37,6 +37,8 @@ JOBS = {
     "history_all_currencies": history_jobs.history_all_currencies,
     "joined_newest_n": history_jobs.joined_newest_n,
     "history_late_backfill": history_jobs.history_late_backfill,
+    "history_last_rate": history_jobs.history_last_rate,
+    "market_dominance": history_jobs.market_dominance,
     "history_dedup": history_jobs.history_dedup,
     "history_by_day": history_jobs.history_by_day,
     "history_upsert": history_jobs.history_upsert,
@@ -56,11 +58,16 @@ JOBS = {
     "history_stream_merge": stream_jobs.history_stream_merge,
     "history_all_currencies_stream": stream_jobs.history_all_currencies_stream,
     "single_asset_history_stream": stream_jobs.single_asset_history_stream,
+    "live_candles": stream_jobs.live_candles,
+    "raw_log_archive": stream_jobs.raw_log_archive,
+    "dashboard_history": stream_jobs.dashboard_history,
     "latest_tiles_stream": stream_jobs.latest_tiles_stream,
     "latest_headline_stream": stream_jobs.latest_headline_stream,
 }
 
-ORDERED = {"asset_price_series", "joined_newest_n", "history_view", "history_newest_n", "chart_series"}
+ORDERED = {"asset_price_series", "dashboard_history", "joined_newest_n", "history_view", "history_newest_n", "chart_series"}
+# The order in which a sum adds its values isn't fixed.
+ROUNDED = {"market_dominance": 1e-9}
 SQL = oracle_queries()
 
 
@@ -76,4 +83,4 @@ def test_job_matches_statement(spark, name, tables):
     want = res.fetchall()
     assert cols == df.columns
     same_rows(rows_of(got, cols), [tuple(norm(x) for x in r) for r in want],
-              ordered=name in ORDERED)
+              ordered=name in ORDERED, rel=ROUNDED.get(name, 0.0))
