@@ -251,3 +251,24 @@ def test_latest_stream_resumes_its_state_after_restart(spark, root):
     S.run_to_end(S.start_latest(spark, stream(spark, landing), out, available_now=True))
     rows = S.read_latest(spark, f"{out}/table").collect()
     assert [r.timestamp for r in rows] == [at(8, 0).replace(tzinfo=None)]
+
+
+def test_candles_and_archive_take_late_messages_and_restarts(spark, root):
+    landing = Landing(root)
+    landing.land(quotes=[at(5, 0), at(6, 0)], rates=[at(5, 0)])
+    candles, archive = f"{root}/candles", f"{root}/archive"
+
+    def run():
+        S.run_to_end(S.start_candles(spark, stream(spark, landing), candles, available_now=True))
+        S.run_to_end(S.start_raw_log_archive(spark, stream(spark, landing), archive, available_now=True))
+        rows = spark.read.parquet(f"{candles}/table").orderBy("hour").collect()
+        return [r.quotes for r in rows], spark.read.parquet(f"{archive}/table").count()
+
+    assert run() == ([2], 3)
+    assert run() == ([2], 3)
+    copy = pq.read_table(f"{landing.dir}/batch-0000.parquet")
+    landing.land(quotes=[at(65, 0)])
+    landing.land(quotes=[at(1, 0)])
+    pq.write_table(copy, f"{landing.dir}/batch-0099.parquet")
+    os.utime(f"{landing.dir}/batch-0099.parquet", (1_700_000_100, 1_700_000_100))
+    assert run() == ([3, 1], 5)
