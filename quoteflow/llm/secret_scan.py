@@ -10,6 +10,7 @@ without mandatory trigrams reads every row.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as ops
 from re import _parser as parser
@@ -24,14 +25,47 @@ from .batches import map_slices, texts_of
 MAX_STRINGS = 64
 
 
+KEY_LAST_LINE = r"-----END [A-Z\x20]{0,20}PRIVATE KEY-----"
+#: All up to the last line of a key, unless another such line or three plain words in a row come before.
+KEY_REST = re.compile(r"(?:(?!-----|(?:\s[a-z\x80-\U0010ffff]+){3}\s)[\s\S])*+" + KEY_LAST_LINE)
+#: What lies between the lines of a key: line ends, also escaped ones, indents, quotes and comment signs.
+KEY_GAP = r"(?:\\[nrt]|(?!-----)[^A-Za-z0-9+/=]|[+/=]+(?=\s))*+"
+KEY_HEADERS = re.compile(rf"(?:{KEY_GAP}[A-Za-z][A-Za-z0-9-]*:\x20[^\n\\]*)*")
+#: A line of Base64, or a long run of it that other text follows.
+KEY_LINE = re.compile(KEY_GAP + r"""((?:[A-Za-z0-9+/=]|\\/)++)(?:(?<=[A-Za-z0-9+/=]{40})|(?<==)|(?=[\x20\t]*(?:[\r\n"'`]|\\[nr]|\Z)))""")
+KEY_END = re.compile(KEY_GAP + KEY_LAST_LINE)
+
+
+def key_end(text: str, at: int) -> int:
+    """Where the private key ends whose first line ends at ``at``; without a last line, after its lines of Base64."""
+    if rest := KEY_REST.match(text, at):
+        return rest.end()
+    width, start = 0, KEY_HEADERS.match(text, at).end()
+    while line := KEY_LINE.match(text, start):
+        size = len(line[1].replace("\\", ""))
+        if width and size > width:
+            break
+        at = start = line.end()
+        if size < width or line[1].endswith("="):  # only the last line is shorter or padded
+            break
+        width = size
+    last = KEY_END.match(text, start)
+    return last.end() if last else at
+
+
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` finds a secret of this ``kind`` where its last group, or all of it, has ``least`` characters."""
+    """``pattern`` finds a secret of this ``kind`` where its last group, or all of it, has ``least`` characters.
+
+    Where the pattern finds only the beginning of a secret, ``end`` tells from the
+    text and the end of the match where the secret ends.
+    """
 
     kind: str
     pattern: str
     least: int = 1
     any_case: bool = False
+    end: Callable[[str, int], int] | None = None
 
     def compiled(self) -> re.Pattern[str]:
         return re.compile(self.pattern, re.ASCII | (re.IGNORECASE if self.any_case else 0))
@@ -41,7 +75,7 @@ RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", end=key_end),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -124,7 +158,9 @@ class Scanner:
         found: list[list[tuple]] = [[] for _ in texts]
         for order, (rule, pattern, query) in enumerate(self.rules):
             for row in range(len(texts)) if query is None else self.index.rows(query, postings):
-                found[row] += [(m.start(), order, rule.kind, m.end()) for m in pattern.finditer(texts[row]) if len(m[m.re.groups]) >= rule.least]
+                text = texts[row]
+                matches = [m for m in pattern.finditer(text) if len(m[m.re.groups]) >= rule.least]
+                found[row] += [(m.start(), order, rule.kind, rule.end(text, m.end()) if rule.end else m.end()) for m in matches]
         return [[(kind, start, end) for start, _, kind, end in sorted(x)] for x in found]
 
 
