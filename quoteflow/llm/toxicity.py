@@ -1,7 +1,8 @@
 """Score texts for toxicity with a weighted lexicon.
 
-The lexicon holds beginnings of words that labelled toxic texts use far more often
-than clean ones. Texts and terms are folded alike, so that look-alike letters,
+The lexicon holds words and beginnings of words that labelled toxic texts use far
+more often than clean ones. Some are telling wherever they occur, others, which
+clean texts use now and then, only where they are frequent. Texts and terms are folded alike, so that look-alike letters,
 accents and digits written for letters don't hide a term. An Aho-Corasick
 automaton finds all terms in one pass. Hits inside an exception phrase don't
 count, and the sum of weights is set against the length of the text.
@@ -13,6 +14,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -32,12 +34,15 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 #: Everyday phrases that hold a word which is an insult elsewhere.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown fish", "clownfish", "pond scum", "soap scum", "stupid question")
 
-#: Lengths of the word beginnings that can become terms.
-STEMS = (4, 5, 6)
+#: Lengths of the word beginnings that can become terms, beside whole words.
+STEMS = (4, 5, 6, 8, 10)
+#: A term can need this share of a text's words to count. So many words are added to each text, as one hit in a short text doesn't make a term frequent.
+SHARES, ADDED_WORDS = (0.02, 0.014, 0.01, 0.007, 0.005, 0.0035, 0.0), 100
 #: At most so many labelled texts are read to learn the lexicon, and it holds at most so many terms.
 SAMPLE_ROWS, MAX_TERMS = 20_000, 2_000
-#: A term needs this much evidence (in nats) that it is commoner in toxic texts, and this share of toxic texts among those that hold it.
-EVIDENCE, PRECISION = 25.0, 0.9
+#: A term needs this much evidence (in nats) that it is commoner in toxic texts, and this share of toxic texts among those where it counts.
+#: The weight of a hit grows with that share, so that terms below about 0.9 have to add up.
+EVIDENCE, PRECISION = 25.0, 0.5
 #: A text of about this many characters halves the weight of a hit against a very short one.
 HALF_CHARS = 30_000
 THRESHOLD = 0.7
@@ -68,11 +73,16 @@ def folded(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Folded word beginnings with weights, and the phrases in which they don't count."""
+    """Folded words and word beginnings with weights, and the phrases in which they don't count.
+
+    A whole word ends with a space. ``shares`` holds the terms that count only from
+    some share of a text's words.
+    """
 
     weights: dict[str, float]
     exceptions: tuple[str, ...] = EXCEPTIONS
     automaton: object = field(default=None, compare=False)
+    shares: dict[str, float] = field(default_factory=dict)
 
     def build(self) -> Lexicon:
         import ahocorasick
@@ -80,27 +90,41 @@ class Lexicon:
         automaton = ahocorasick.Automaton()
         for phrase in self.exceptions:
             automaton.add_word(f" {folded(phrase)}", (len(phrase) + 1, None))
-        for term, weight in self.weights.items():
-            automaton.add_word(f" {term}", (len(term) + 1, weight))
+        for term in self.weights:
+            automaton.add_word(f" {term}", (len(term) + 1, term))
         if len(automaton):
             automaton.make_automaton()
-        return Lexicon(self.weights, self.exceptions, automaton)
+        return Lexicon(self.weights, self.exceptions, automaton, self.shares)
 
     def score(self, text: str) -> float:
         """0 to 1; higher means that a toxic label is likelier. A text without hits has 0."""
         if not text or not len(self.automaton):
             return 0.0
-        plain = " " + " ".join(WORDS.findall(folded(text)))
+        words = WORDS.findall(folded(text))
         hits, excused = [], []
-        for end, (size, weight) in self.automaton.iter(plain):
-            if weight is None:
+        for end, (size, term) in self.automaton.iter(f" {' '.join(words)} "):
+            if term is None:
                 excused.append((end - size, end))
             else:
-                hits.append((end - size, weight))
-        total = sum(w for start, w in hits if not any(a <= start < b for a, b in excused))
+                hits.append((end - size, term))
+        counts = Counter(term for start, term in hits if not any(a <= start < b for a, b in excused))
+        total = sum(n * self.weights[t] for t, n in counts.items() if n / (len(words) + ADDED_WORDS) >= self.shares.get(t, 0))
         return total / (total + 1 + len(text) / HALF_CHARS)
 
 
+def term_levels(words: list[str]) -> Iterator[tuple[str, int]]:
+    """Each term that the words hold, with the number of the highest of ``SHARES`` that it reaches."""
+    counts: Counter = Counter()
+    for word, n in Counter(words).items():
+        if len(word) >= STEMS[0]:
+            counts[f"{word} "] += n
+            for size in STEMS:
+                if len(word) >= size:
+                    counts[word[:size]] += n
+    for term, n in counts.items():
+        yield term, next(k for k, share in enumerate(SHARES) if n / (len(words) + ADDED_WORDS) >= share)
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """A lexicon from texts labelled ``toxic`` 1 or 0, joined by ``doc_id``.
 
@@ -125,41 +149,48 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
         def count(batch: pa.RecordBatch) -> dict[str, list]:
             found: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(texts_of(batch), batch.column("toxic").to_pylist()):
-                words = set(WORDS.findall(folded(text)))
-                found[toxic].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {""})
+                found[toxic].update(term_levels(WORDS.findall(folded(text))))
+                found[toxic]["", 0] += 1
             terms = [*(found[0] | found[1])]
-            return {"term": terms, "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]}
+            return {"term": [t for t, _ in terms], "level": [k for _, k in terms], "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]}
 
         return count
 
-    counts = map_slices(texts, start, "term string, clean long, toxic long", 4096)
-    summed = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
+    def reached(label: str, level: int):
+        return F.sum(F.when(F.col("level") <= level, F.col(label)).otherwise(0)).alias(f"{label}{level}")
+
+    counts = map_slices(texts, start, "term string, level int, clean long, toxic long", 1024)
+    levels = range(len(SHARES))
+    wide = counts.groupBy("term").agg(*(reached(label, k) for label in ("clean", "toxic") for k in levels)).where(f"toxic{levels[-1]} >= 3")
+    each = F.array(*(F.struct(F.lit(k).alias("level"), F.col(f"clean{k}").alias("clean"), F.col(f"toxic{k}").alias("toxic")) for k in levels))
+    summed = wide.select("term", F.inline(each)).where("toxic >= 3")
     total = summed.where("term = ''").first()
     if total is None or not total.clean:
         return Lexicon({}, exceptions)
     likely = summed.where((F.col("term") != "") & (F.col("toxic") / total.toxic > 4 * F.col("clean") / total.clean))
     base = total.toxic / (total.toxic + total.clean)
     terms = []
-    for row in likely.orderBy(F.desc("toxic"), "term").limit(10 * MAX_TERMS).collect():
+    for row in likely.orderBy(F.desc("toxic"), "term", "level").limit(10 * MAX_TERMS).collect():
         share = row.toxic / (row.toxic + row.clean)
         evidence = row.toxic * math.log(share / base) + (row.clean * math.log((1 - share) / (1 - base)) if row.clean else 0)
         if evidence >= EVIDENCE and share >= PRECISION:
-            terms.append((-evidence, row.term, math.log((row.toxic + 0.5) / (row.clean + 0.5) * total.clean / total.toxic)))
+            terms.append((-evidence, row.term.endswith(" "), -len(row.term), row.term, -row.level, math.log((row.toxic + 0.5) / (row.clean + 0.5))))
     weights: dict[str, float] = {}
-    for _, term, weight in sorted(terms):  # of beginnings that continue each other, the most telling stays
+    shares: dict[str, float] = {}
+    for *_, term, level, weight in sorted(terms):  # of terms that continue each other, the most telling stays, and of equal ones the longest beginning
         if len(weights) < MAX_TERMS and not any(w.startswith(term) or term.startswith(w) for w in weights):
-            weights[term] = round(weight, 4)
-    return Lexicon(weights, exceptions)
+            weights[term], shares[term] = round(weight, 4), SHARES[-level]
+    return Lexicon(weights, exceptions, shares=shares)
 
 
 @cache
-def built(weights: tuple[tuple[str, float], ...], exceptions: tuple[str, ...]) -> Lexicon:
-    return Lexicon(dict(weights), exceptions).build()
+def built(weights: tuple[tuple[str, float], ...], exceptions: tuple[str, ...], shares: tuple[tuple[str, float], ...]) -> Lexicon:
+    return Lexicon(dict(weights), exceptions, shares=dict(shares)).build()
 
 
 def scorer(lexicon: Lexicon) -> tuple:
     """What a task needs to rebuild the lexicon's automaton."""
-    return tuple(lexicon.weights.items()), lexicon.exceptions
+    return tuple(lexicon.weights.items()), lexicon.exceptions, tuple(lexicon.shares.items())
 
 
 def score_texts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
