@@ -24,6 +24,8 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 SPACE = re.compile(r"\s+")
 NUMBER = re.compile(r"\d+")
 
@@ -39,6 +41,10 @@ LEFT_OUT = frozenset("head title nav header footer aside form button menu dialog
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about what an element holds, as in ``share-box``.
+NEUTRAL_NAMES = frozenset("area bar block bottom box container form inner item items left links list main outer right section slot text top wrap wrapper".split())
+#: An element is not left out for its name if it holds most of the page's text, and so many times what is left beside it.
+WHOLE_PAGE = 4
 PARAGRAPH = frozenset(["p"])
 #: An open element of these kinds ends where the next of its kind starts.
 CLOSED_BY_NEXT = {"li": frozenset(["ul", "ol"]), "td": frozenset(["tr", "table"]), "th": frozenset(["tr", "table"]), "tr": frozenset(["table"]), "dt": frozenset(["dl"]), "dd": frozenset(["dl"])}
@@ -48,14 +54,18 @@ CLOSED_BY_NEXT = {"li": frozenset(["ul", "ol"]), "td": frozenset(["tr", "table"]
 def step(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's part of the path, and whether it is left out."""
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", names))
-    return ".".join([tag, *NUMBER.sub("", names).split()]), tag in LEFT_OUT or not words.isdisjoint(LEFT_OUT_NAMES) and tag != "body"
+    if tag in TEXT_TAGS:  # their ids name what the text is about
+        judged = " ".join(a or b or c for a, b, c in NAMES.findall(ID.sub("", attributes))).lower()
+    else:
+        judged = names
+    marked = any(words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | NEUTRAL_NAMES for words in (set(re.findall("[a-z]+", n)) for n in judged.split()))
+    return ".".join([tag, *NUMBER.sub("", names).split()]), tag in LEFT_OUT or marked and tag != "body"
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The page's blocks of text in order: path of the containers around it, text, and characters in links."""
     found: list[tuple] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("html", (), False)]
+    stack: list[tuple[str, tuple[str, ...], tuple[int, ...]]] = [("html", (), ())]  # tag, path, and the left-out elements around: -1 for menus, footers and the like
     parts: list[str] = []
     linked = at = 0
 
@@ -63,7 +73,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal parts, linked
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip() if parts else ""
         if text:
-            found.append((stack[-1][1], text, linked))
+            found.append((stack[-1][1], text, linked, stack[-1][2]))
         parts, linked = [], 0
 
     def close(tag: str, within: frozenset[str] = frozenset()) -> None:
@@ -76,7 +86,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 
     in_link = False
     for token in TOKEN.finditer(page):
-        if token.start() > at and not stack[-1][2]:
+        if token.start() > at:
             parts.append(page[at : token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
@@ -105,11 +115,24 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         own, left_out = step(tag, token[4])
         path = stack[-1][1] + (own,) if tag in CONTAINERS else stack[-1][1]
-        stack.append((tag, path, left_out or stack[-1][2]))
-    if not stack[-1][2]:
-        parts.append(page[at:])
+        stack.append((tag, path, stack[-1][2] + ((-1 if tag in LEFT_OUT and tag != "form" else token.start()),) * left_out))
+    parts.append(page[at:])
     flush()
-    return found
+    return without_left_out(found)
+
+
+def without_left_out(found: list[tuple]) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside left-out elements; a form, or an element left out for its name, stays if it holds nearly all of the page's text."""
+    inside: dict[int, int] = {}
+    total = beside = 0
+    for _, text, linked, around in found:
+        worth = max(0, len(text) - linked)
+        total += worth
+        beside += 0 if around else worth
+        for element in around:
+            inside[element] = inside.get(element, 0) + worth
+    whole = {e for e, worth in inside.items() if e >= 0 and 2 * worth > total and worth > WHOLE_PAGE * beside}
+    return [(path, text, linked) for path, text, linked, around in found if whole.issuperset(around)]
 
 
 def scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
