@@ -135,6 +135,16 @@ def without_left_out(found: list[tuple]) -> list[tuple[tuple[str, ...], str, int
     return [(path, text, linked) for path, text, linked, around in found if whole.issuperset(around)]
 
 
+def around_main(found: list[tuple[tuple[str, ...], str, int]], wanted: tuple[str, ...]) -> list[str]:
+    """The texts of the outermost container around the wanted one that is mostly outside links, without its lists of links."""
+    sizes: dict[tuple[str, ...], int] = {}
+    for path, text, linked in found:
+        for k in {len(path), *range(1, min(len(path), len(wanted)) + 1)}:
+            sizes[path[:k]] = sizes.get(path[:k], 0) + len(text) - 2 * linked
+    outer = next((wanted[:k] for k in range(1, len(wanted)) if sizes.get(wanted[:k], -1) >= 0), wanted)
+    return [t for p, t, linked in found if p[: len(wanted)] == wanted or p[: len(outer)] == outer and sizes[p] >= 0 and 2 * linked <= len(t)]
+
+
 def scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
     """Each container's score: its text outside links, and half of what its inner containers have."""
     total: dict[tuple[str, ...], float] = {}
@@ -147,13 +157,13 @@ def scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...
 
 
 def main_text(page: str, path: str | None) -> str:
-    """The text of the page's containers with this path, or else of its best container."""
+    """The text in and around the page's containers with this path, or else its best container."""
     found = blocks(page)
     wanted = tuple((path or "").split("/"))
     if not any(p[: len(wanted)] == wanted for p, _, _ in found):
         own = scores(found)
         wanted = max(own, key=lambda p: (own[p], p)) if own else ()
-    return "\n".join(text for p, text, _ in found if p[: len(wanted)] == wanted)
+    return "\n".join(around_main(found, wanted))
 
 
 def host(url: str = "url"):
