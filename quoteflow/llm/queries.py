@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .fill_middle import fill_in_middle, restored
 from .html_text import extract_pages
+from .merkle import proof_hash, recomputed_root, row_hash, with_proofs
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .pieces import decode_pieces, encode_pieces
@@ -125,3 +127,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it lies in passages of 200 bytes that also occur elsewhere, and a digest of the rest."""
     cut = remove_repeats(table(spark, data_dir, "documents"), 200, keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how it was cut to train filling in the middle, with digests of the new text and of the text restored from it."""
+    cut = fill_in_middle(table(spark, data_dir, "documents")).select("*", restored().alias("restored"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha256(F.col("output")).alias("output_sha256"), sha256(F.col("restored")).alias("restored_sha256"))
+
+
+def verified_rows(rows: DataFrame) -> DataFrame:
+    """Whether each document, as a reader received it, is the one that the manifest of the dataset vouches for.
+
+    ``rows`` holds the columns of ``documents``, and the text that was ``received``.
+    """
+    before = ("doc_id", "source", "lang", "n_chars")
+    leaves = rows.select("doc_id", "lang", row_hash(*before, "text").alias("hash"), row_hash(*before, "received").alias("found"))
+    proven = with_proofs(leaves, "lang", "doc_id").withColumn("folded_root", recomputed_root("found"))
+    return proven.select(
+        "doc_id", F.col("hash").alias("leaf"), "subroot", "root", proof_hash().alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
