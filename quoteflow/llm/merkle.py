@@ -98,20 +98,20 @@ def extended(low: DataFrame, upper: DataFrame) -> DataFrame:
 def with_proofs(leaves: DataFrame, group: str, order: str) -> DataFrame:
     """The rows with ``subroot``, the top of their group's tree, ``root``, and ``proof``, the steps from ``hash`` to ``root``.
 
-    ``leaves`` holds ``hash`` (see :func:`row_hash`) and no columns named ``tree``,
-    ``place``, ``size``, ``block``, ``top``, ``part``, ``at`` or ``rest``. Within a
-    ``group``, leaves are ordered by ``order``, and where that is equal by hash; groups
-    are ordered by name, null first. Repeated rows are leaves of their own. An empty
-    table gives no rows, and thus no root.
+    ``leaves`` holds ``hash`` (see :func:`row_hash`); all its columns stay, but for those
+    with the names of new ones. Within a ``group``, leaves are ordered by ``order``, and
+    where that is equal by hash; groups are ordered by name, null first. Repeated rows are
+    leaves of their own. An empty table gives no rows, and thus no root.
     """
-    named = F.coalesce(F.concat(F.lit("1"), F.col(group).cast("string")), F.lit("0"))
-    nodes = placed(leaves.withColumn("tree", named), [order, "hash"])
+    tree = F.coalesce(F.concat(F.lit("1"), F.col(group).cast("string")), F.lit("0"))
+    row = F.struct(*[c for c in leaves.columns if c not in ("subroot", "root", "proof")])
+    nodes = placed(leaves.select(tree.alias("tree"), F.col(order).alias("rank"), "hash", row.alias("row")), ["rank", "hash"])
     low = climbed(nodes)
     blocks = proven(block_tops(low)).withColumnRenamed("root", "subroot")
     groups = blocks.where("place = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("subroot").alias("hash"))
     groups = proven(placed(groups, ["name"])).select(F.col("name").alias("tree"), F.col("proof").alias("to_root"), "root")
     blocks = blocks.join(groups, "tree").withColumn("proof", F.concat("proof", "to_root")).drop("to_root")
-    return extended(low, blocks).drop("tree", "place", "size", "block")
+    return extended(low, blocks).select("row.*", "subroot", "root", "proof")
 
 
 def recomputed_root(leaf: str = "hash", proof: str = "proof") -> Column:

@@ -17,6 +17,7 @@ from .merkle import proof_hash, recomputed_root, row_hash, with_proofs
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .pieces import decode_pieces, encode_pieces
+from .repeated_windows import remove_repeated_windows
 from .repeats import remove_repeats
 from .secret_scan import find_secrets
 from .simhash import fingerprint_texts, likeness, near_fingerprints
@@ -147,3 +148,9 @@ def verified_rows(rows: DataFrame) -> DataFrame:
         "doc_id", F.col("hash").alias("leaf"), "subroot", "root", proof_hash().alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in runs of 20 that occurred before, and a digest of the words that stay."""
+    cut = remove_repeated_windows(table(spark, data_dir, "documents"), 20)
+    return cut.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
