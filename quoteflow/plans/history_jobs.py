@@ -29,7 +29,8 @@ from quoteflow.operators import (
 from quoteflow.operators import market, pairing
 from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back, staged
-from quoteflow.sources import ensure_table, insert_new_keys, replace
+from quoteflow.sources import ensure_table, insert_new_keys, merge_rows, replace, sync_partitions, upsert_by_key
+from quoteflow.sources.sinks import differing, touched_partitions
 
 HISTORY_DAY_SCHEMA = schemas.HISTORY_DAY
 ASSET_HISTORY_SCHEMA = schemas.ASSET_HISTORY_DAY
@@ -42,24 +43,29 @@ def paired_history(spark: SparkSession, data_dir: str, with_asset: bool = True)
 
 
 def add_history(spark: SparkSession, rows: DataFrame, path: str, schema) -> DataFrame:
-    """Add rows to the day-partitioned table by id, and return the rows of this run.
+    """Write rows to the day-partitioned table by id, and return the rows of this run.
 
-    The table is created if absent, and all its other rows stay.  The run's rows are
-    computed once, into a folder of their own beside the table.
+    The table is created if absent, and rows of other ids stay.  An id that the table
+    holds with other values on the same day is replaced; only such days are written
+    again.  The run's rows are computed once, into a folder of their own beside the table.
     """
     ensure_table(spark, path, schema, ["day"])
     run = f"{path}_runs/{uuid.uuid4().hex}"
     with_day(rows).select(schema.fieldNames()).write.parquet(run)
     written = spark.read.schema(schema).parquet(run)
-    insert_new_keys(spark, written, path, schema, "id", "day", order_col="timestamp")
+    added = insert_new_keys(spark, written, path, schema, "id", "day", order_col="timestamp")
+    if added < written.count():
+        stored = spark.read.schema(schema).parquet(path).where(F.col("day").isin(touched_partitions(written, "day")))
+        changed = differing(written, stored, "id")
+        upsert_by_key(spark, changed, path, schema, "id", "day", f"{run}-changed")
     return written.drop("day")
 
 
 def history_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pair each quote with each USD rate message of its minute and write the pairs as history.
 
-    The table form of the stream job, and its backfill: a rerun adds nothing twice
-    and keeps all other rows.
+    The table form of the stream job, and its backfill: a rerun replaces its own rows
+    and keeps all others.
     """
     path = out_dir(spark, data_dir, "history_batch", out)
     return add_history(spark, paired_history(spark, data_dir), path, ASSET_HISTORY_SCHEMA).select(*schemas.ASSET_HISTORY_COLUMNS)
@@ -198,17 +204,20 @@ def history_by_day(spark: SparkSession, data_dir: str, out: str | None = None) -
 def history_upsert(
     spark: SparkSession, data_dir: str, symbol: str = "OARN", out: str | None = None
 ) -> DataFrame:
-    """Merge the tracked asset's fresh history rows into the history table by id.
+    """Merge the tracked asset's fresh history rows into the stored history table by id.
 
-    The merge starts from the landed history table as it is now: its rows whose id
-    isn't in the batch, and the batch.  Merging the same batch again changes nothing.
+    The table holds every row that a run ever merged, and beside them the rows of the
+    landed history table as they are now.  A merged row wins over a landed one of the
+    same id.  Merged rows are kept in a store of their own, so no later run undoes
+    them, and only the days that change are written again.
     """
-    base = out_dir(spark, data_dir, f"history_upsert/{symbol}", out)
+    base = out_dir(spark, data_dir, "history_upsert", out)
     quotes = inputs.typed_quotes(spark, data_dir).where(F.col("symbol") == symbol)
     pairs = inputs.history_pairs(quotes, inputs.typed_rates(spark, data_dir))
-    batch = add_history(spark, history_rows(pairs, with_asset=False), f"{base}/batches", HISTORY_DAY_SCHEMA)
-    kept = inputs.price_history(spark, data_dir).join(batch.select("id"), "id", "left_anti")
-    replace(with_day(kept.unionByName(batch)), f"{base}/table", ["day"])
+    batch = with_day(staged(history_rows(pairs, with_asset=False), data_dir, "history_upsert"))
+    merged = merge_rows(spark, batch, f"{base}/merged", HISTORY_DAY_SCHEMA, "id")
+    landed = with_day(inputs.price_history(spark, data_dir)).join(merged.select("id"), "id", "left_anti")
+    sync_partitions(spark, merged.unionByName(landed), f"{base}/table", HISTORY_DAY_SCHEMA, "day")
     return read_back(spark, f"{base}/table", schemas.HISTORY_COLUMNS, HISTORY_DAY_SCHEMA)
 
 

@@ -19,8 +19,10 @@ from quoteflow.sources.sinks import (
     append,
     ensure_table,
     insert_new_keys,
+    merge_rows,
     replace,
     replace_partitions,
+    sync_partitions,
     table_exists,
     upsert_by_key,
 )
@@ -33,6 +35,7 @@ __all__ = [
     "input_tag",
     "insert_new_keys",
     "job_dir",
+    "merge_rows",
     "read_api_responses",
     "read_feed_log",
     "read_kafka_topic",
@@ -47,6 +50,7 @@ __all__ = [
     "stream_api_responses",
     "stream_feed_log",
     "stream_parquet",
+    "sync_partitions",
     "table_exists",
     "table_path",
     "upsert_by_key",

@@ -87,13 +87,20 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, starting: st
     )
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key, as the message parser does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
     """The response archive: seq, feed, request, fetched_at, status, body."""
+    accept_repeated_keys(spark)
     return read_parquet(spark, path, schemas.API_RESPONSES)
 
 
 def stream_api_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive files as they land in a folder, as a stream."""
+    accept_repeated_keys(spark)
     return stream_parquet(spark, path, schemas.API_RESPONSES, max_files_per_trigger)
 
 

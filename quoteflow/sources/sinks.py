@@ -110,12 +110,14 @@ def insert_new_keys(
     or a copy in a later batch, adds nothing, and all other rows stay.  Only the
     key columns of the partitions the batch touches are read, limited to the
     batch's range of ``order_col``, which Parquet row-group statistics turn into
-    skipped reads.  With ``name``, new partitions are made known to that catalog
-    table.  Returns the number of rows added.
+    skipped reads.  With ``name``, rows are looked up in and added to that catalog
+    table, wherever it keeps a partition.  Returns the number of rows added.
     """
     keys = [key] if isinstance(key, str) else list(key)
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
-    existing = spark.read.schema(schema).parquet(path)
+    if name:
+        spark.catalog.refreshTable(name)
+    existing = spark.table(name) if name else spark.read.schema(schema).parquet(path)
     for part in parts:
         existing = existing.where(F.col(part).isin(touched_partitions(batch, part)))
     if order_col:
@@ -124,19 +126,81 @@ def insert_new_keys(
     fresh = batch.dropDuplicates(keys).join(existing.select(keys), keys, "left_anti").select(schema.fieldNames()).persist()
     try:
         count = fresh.count()
-        if count:
+        if count and name:
+            rebalanced(fresh.select(existing.columns), parts).write.insertInto(name)
+        elif count:
             append(fresh, path, parts)
-            register_partitions(spark, name)
     finally:
         fresh.unpersist()
     return count
 
 
-def register_partitions(spark: SparkSession, name: str | None) -> None:
+def differing(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The rows of ``left`` whose key ``right`` holds with other values; NULL equals NULL."""
+    columns = [c for c in left.columns if c != key]
+    held = right.select(key, F.struct(*columns).alias("_held"))
+    return left.join(held, key).where(~F.struct(*columns).eqNullSafe(F.col("_held"))).drop("_held")
+
+
+def merge_rows(spark: SparkSession, batch: DataFrame, path: str, schema: StructType, key: str) -> DataFrame:
+    """Merge a batch into a store that keeps every version of a row; returns the newest version of each.
+
+    Nothing is rewritten: rows that are new or changed are added with a higher
+    version, so a run that stops midway loses nothing, and merging the same batch
+    again adds nothing.  For stores that are small beside the tables built from them.
+    """
+    versioned = StructType([*schema.fields]).add("version", "long")
+    ensure_table(spark, path, versioned)
+    store = spark.read.schema(versioned).parquet(path)
+    columns = schema.fieldNames()
+
+    def newest() -> DataFrame:
+        latest = store.groupBy(key).agg(F.max_by(F.struct(*columns), "version").alias("_row"))
+        return latest.select("_row.*")
+
+    version = (store.agg(F.max("version")).first()[0] or 0) + 1
+    batch = batch.select(columns).dropDuplicates([key])
+    changed = differing(batch, newest(), key)
+    added = batch.join(store.select(key), key, "left_anti").unionByName(changed)
+    added.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(path)
+    store = spark.read.schema(versioned).parquet(path)
+    return newest()
+
+
+def partition_digests(rows: DataFrame, column: str) -> DataFrame:
+    """Per partition value, the number of rows and the sum of their hashes, whatever their order."""
+    values = F.xxhash64(*sorted(c for c in rows.columns if c != column)).cast("decimal(38,0)")
+    return rows.groupBy(F.col(column).alias("part")).agg(F.struct(F.count("*"), F.sum(values)).alias("digest"))
+
+
+def sync_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: StructType, partition_by: str) -> list:
+    """Make a table hold exactly ``rows``, writing only the partitions that differ; returns these.
+
+    ``rows`` must not be read from the table itself.  A run that stops midway is
+    made good by the next one.
+    """
+    ensure_table(spark, path, schema, [partition_by])
+    wanted = partition_digests(rows, partition_by)
+    held = partition_digests(spark.read.schema(schema).parquet(path), partition_by).withColumnRenamed("digest", "held")
+    both = wanted.join(held, wanted["part"].eqNullSafe(held["part"]), "full_outer").where("not digest <=> held")
+    stale = both.select(F.coalesce(wanted["part"], held["part"]).alias("part"), F.col("digest").isNull().alias("emptied")).collect()
+    changed = [r.part for r in stale if not r.emptied]
+    if changed:
+        replace_partitions(rows.where(F.col(partition_by).isin(changed)), path, [partition_by])
+    for emptied in (r.part for r in stale if r.emptied):
+        empty_partition(spark, path, schema, partition_by, emptied)
+    return [r.part for r in stale]
+
+
+def empty_partition(spark: SparkSession, path: str, schema: StructType, partition_by: str, value) -> None:
+    """Leave a partition without rows."""
+    spark.createDataFrame([], schema).drop(partition_by).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
+def register_partitions(spark: SparkSession, name: str) -> None:
     """Make a catalog table see the partitions that lie in its folder."""
-    if name:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def upsert_by_key(
@@ -168,4 +232,4 @@ def upsert_by_key(
     staged = spark.read.schema(schema).parquet(staging_path)
     replace_partitions(staged, path, [partition_by])
     for emptied in {*held} - {*touched_partitions(staged, partition_by)}:
-        spark.createDataFrame([], schema).drop(partition_by).write.mode("overwrite").parquet(f"{path}/{partition_by}={emptied}")
+        empty_partition(spark, path, schema, partition_by, emptied)
