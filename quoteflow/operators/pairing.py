@@ -170,6 +170,20 @@ def minute_coverage(quotes: DataFrame, rates: DataFrame, bucket: str = "1 minute
     return filled.select("minute", "quotes", "usd_rates", (F.col("quotes") * F.col("usd_rates")).alias("pairs"))
 
 
+def minute_of_newest(coverage: DataFrame, n: int) -> Column:
+    """The latest minute from which on there are ``n`` pairs; the first minute with pairs if there are fewer.
+
+    Input: :func:`minute_coverage` rows.  At most ``n`` of them reach the driver, as
+    each holds a pair.
+    """
+    start = None
+    for row in coverage.where("pairs > 0").orderBy(F.desc("minute")).limit(n).select(F.unix_micros("minute"), "pairs").collect():
+        start, n = row[0], n - row.pairs
+        if n <= 0:
+            break
+    return F.timestamp_micros(F.lit(start).cast("long"))
+
+
 def pairing_gaps(coverage: DataFrame) -> DataFrame:
     """Runs of consecutive minutes without a pair, between two minutes that have pairs.
 

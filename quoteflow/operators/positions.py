@@ -23,18 +23,18 @@ def saved_positions(commits: DataFrame) -> DataFrame:
 def replay_from(log: DataFrame, positions: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Messages of ``topic`` at or after ``group_id``'s saved position in their partition.
 
-    A partition without a commit replays from its first offset.  The
-    position table has one row per partition of one group and topic, so the
-    join broadcasts it once the planner sees how small it is.  Copies of a
-    message appear once; raw bytes are returned unchanged.
+    A partition without a commit replays from its first offset.  The positions, one
+    for each partition of the topic, become a filter of the scan, so row groups that
+    the group has consumed aren't read.  Copies of a message appear once; raw bytes are
+    returned unchanged.
     """
-    starts = positions.where((F.col("group_id") == group_id) & (F.col("topic") == topic)).select(
-        "partition", F.col("offset").alias("_start")
-    )
-    rows = log.where(F.col("topic") == topic).join(starts, "partition", "left")
-    rows = rows.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
-    rows = rows.select("partition", "offset", "timestamp", "value")
-    return rows.dropDuplicates(["partition", "offset"])
+    saved = positions.where((F.col("group_id") == group_id) & (F.col("topic") == topic)).select("partition", "offset").collect()
+    rows = log.where(F.col("topic") == topic)
+    if saved:
+        unread = [f"(partition = {p.partition} and offset >= {p.offset})" for p in saved]
+        unread.append(f"partition not in ({', '.join(str(p.partition) for p in saved)})")
+        rows = rows.where(" or ".join(unread))
+    return rows.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"])
 
 
 def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ retries and streams all produce the same id for the same pair.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back, staged
 from quoteflow.sources import ensure_table, insert_new_keys, merge_rows, replace, sync_partitions, upsert_by_key
 from quoteflow.sources.sinks import differing, touched_partitions
+from quoteflow.sources.targets import Target, deliver
 
 HISTORY_DAY_SCHEMA = schemas.HISTORY_DAY
 ASSET_HISTORY_SCHEMA = schemas.ASSET_HISTORY_DAY
@@ -71,6 +72,18 @@ def history_batch(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return add_history(spark, paired_history(spark, data_dir), path, ASSET_HISTORY_SCHEMA).select(*schemas.ASSET_HISTORY_COLUMNS)
 
 
+def history_export(
+    spark: SparkSession, data_dir: str, format: str = "parquet", options: Mapping[str, str] | None = None, out: str | None = None
+) -> DataFrame:
+    """Deliver the paired history to a target named by format and options, and return this run's rows from there.
+
+    The target's other rows stay, and delivering the same rows again adds nothing.
+    """
+    location = out_dir(spark, data_dir, f"history_export/{format}", out)
+    rows = staged(paired_history(spark, data_dir), data_dir, "history_export_rows")
+    return deliver(rows, Target(format, location, options or {}))
+
+
 def single_asset_history(
     spark: SparkSession, data_dir: str, symbol: str = "OARN", out: str | None = None
 ) -> DataFrame:
@@ -96,8 +109,17 @@ def history_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joined_newest_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The first ``n`` rows of freshly paired history, newest first, times as UTC wall clock."""
-    return newest_pairs(paired_history(spark, data_dir), n)
+    """The first ``n`` rows of freshly paired history, newest first, times as UTC wall clock.
+
+    Pairs are counted per minute first, and only the newest minutes that hold ``n``
+    pairs are joined.
+    """
+    place = ("partition", "offset", "timestamp")
+    quotes = inputs.typed_quotes(spark, data_dir).select(*place, *pairing.QUOTE_KEEP)
+    quotes = staged(quotes, data_dir, "joined_newest_n")
+    rates = staged(inputs.typed_rates(spark, data_dir).select(*place, "base", "amount", "rates"), data_dir, "joined_newest_n")
+    recent = F.col("timestamp") >= pairing.minute_of_newest(pairing.minute_coverage(quotes, rates), n)
+    return newest_pairs(history_rows(inputs.history_pairs(quotes.where(recent), rates.where(recent))), n)
 
 
 def newest_pairs(rows: DataFrame, n: int | None = None) -> DataFrame:
@@ -245,6 +267,7 @@ __all__ = [
     "history_by_day",
     "history_converted",
     "history_dedup",
+    "history_export",
     "history_gaps",
     "history_last_rate",
     "history_late_backfill",

@@ -423,6 +423,7 @@ BATCH_STATEMENTS = {
     "minute_coverage": MINUTE_COVERAGE,
     "history_gaps": HISTORY_GAPS,
     "history_batch": HISTORY_BATCH,
+    "history_export": HISTORY_BATCH,
     "single_asset_history": SINGLE_ASSET_HISTORY,
     "history_all_currencies": HISTORY_ALL_CURRENCIES,
     "joined_newest_n": JOINED_NEWEST_N,

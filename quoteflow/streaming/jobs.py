@@ -40,10 +40,11 @@ from quoteflow.operators.market import candles, hour_number
 from quoteflow.operators.pairing import history_all_currency_rows, history_rows
 from quoteflow.operators.responses import quote_messages, rate_messages
 from quoteflow.plans.history_jobs import history_late_backfill, stored_history
-from quoteflow.sources import ensure_table, insert_new_keys, readers, upsert_by_key
+from quoteflow.sources import ensure_table, insert_new_keys, readers
 from quoteflow.sources.readers import table_path
 from quoteflow.sources.sinks import replace_partitions, touched_partitions
 from quoteflow.sources.workspace import job_dir
+from quoteflow.streaming.progress import ProgressTable, read_progress
 from quoteflow.streaming.sinks import Output, create_outputs, keyed_writer
 
 TRIGGER = "10 seconds"
@@ -53,8 +54,8 @@ LATENESS = "1 minute"
 # one task would join them all.  Fixed per checkpoint: the salt is part of the
 # state key.
 STREAM_SALT = 8
-# Parts of a latest-value table; each batch rewrites those with a changed asset.
-LATEST_PARTS = 64
+# Batches after which a latest-value table begins anew with a copy of all assets.
+EPOCH_BATCHES = 100
 
 
 def _run_dir(spark: SparkSession, data_dir: str, job: str, out: str | None) -> str:
@@ -70,6 +71,7 @@ def _start(
     available_now: bool,
     mode: str = "append",
     state_partitions: int | None = None,
+    progress: ProgressTable | None = None,
 ) -> StreamingQuery:
     """Start a foreachBatch query with its checkpoint in ``<out>/checkpoint``.
 
@@ -85,7 +87,10 @@ def _start(
     try:
         w = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/checkpoint").foreachBatch(writer)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger or TRIGGER)
-        return w.queryName(f"{name}-{uuid.uuid4().hex[:8]}").start()
+        query_name = f"{name}-{uuid.uuid4().hex[:8]}"
+        if progress:
+            progress.listen(query_name)
+        return w.queryName(query_name).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
@@ -308,17 +313,29 @@ def start_history(
     table_name: str | None = None,
     salt: int = STREAM_SALT,
     state_partitions: int | None = None,
+    progress: ProgressTable | None = None,
 ) -> StreamingQuery:
-    """Append history pairs to ``<out>/table`` (partitioned by UTC day), creating it if absent."""
+    """Append history pairs to ``<out>/table`` (partitioned by UTC day), creating it if absent.
+
+    With ``progress``, what each batch did is added to that table.
+    """
     with_asset = symbol is None
     schema = schemas.ASSET_HISTORY_DAY if with_asset else schemas.HISTORY_DAY
     rows = history_rows(stream_bucket_join(log_stream, symbol=symbol, salt=salt), with_asset=with_asset)
     outputs = [Output(f"{out}/table", schema, ["id"], "timestamp", "day", with_day, table_name)]
     create_outputs(spark, outputs)
     name = "history" if with_asset else "single_asset_history"
-    return _start(
-        rows, name, out, keyed_writer(name, outputs), trigger, available_now, state_partitions=state_partitions
-    )
+    writer = keyed_writer(name, outputs, progress.wrote if progress else None)
+    return _start(rows, name, out, writer, trigger, available_now, state_partitions=state_partitions, progress=progress)
+
+
+def history_stream_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per batch of the history stream: rows read and written, watermark, join state, and rows dropped as late."""
+    out = _run_dir(spark, data_dir, "history_stream_progress", out)
+    progress = ProgressTable(spark, f"{out}/progress")
+    _run_over_log(start_history, spark, data_dir, out, progress=progress)
+    progress.close()
+    return read_progress(spark, f"{out}/progress")
 
 
 def history_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -394,6 +411,7 @@ def _latest_schema(values) -> schemas.StructType:
     return schemas.StructType(
         [schemas.StructField("asset_id", schemas.StringType())]
         + [schemas.StructField(v, types.get(v, schemas.DoubleType())) for v in values]
+        + [schemas.StructField("batch", schemas.LongType()), schemas.StructField("epoch", schemas.LongType())]
     )
 
 
@@ -406,32 +424,44 @@ def start_latest(
     available_now: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``<out>/table`` at one row per asset, with the values of its latest quote.
+    """Keep the values of each asset's latest quote in ``<out>/table``, for :func:`read_latest`.
 
-    The aggregation runs in update mode, so each trigger emits only the assets
-    whose latest message changed.  The table is split by a hash of the asset, and
-    only the parts that hold such an asset are rewritten.
+    The aggregation runs in update mode, so each trigger emits only the assets whose
+    latest message changed.  A batch adds them as new versions and rewrites nothing, so
+    that no asset is lost when the driver dies midway.  Every ``EPOCH_BATCHES`` batches a new
+    epoch begins with a copy of all assets, and older epochs need not be read or kept.
     """
     quotes = type_quotes(log_stream.where(F.col("topic") == schemas.QUOTE_TOPIC), dedupe=False)
     latest = latest_per_key(quotes, ("asset_id",), values)
-    schema = _latest_schema(values).add("part", "integer")
-    ensure_table(spark, f"{out}/table", schema, ["part"])
+    schema = _latest_schema(values)
+    ensure_table(spark, f"{out}/table", schema, ["epoch"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = F.pmod(F.xxhash64("asset_id"), F.lit(LATEST_PARTS)).cast("int")
-        cached = batch.withColumn("part", part).persist()
-        try:
-            staging = f"{out}/staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-            upsert_by_key(spark, cached, f"{out}/table", schema, "asset_id", "part", staging)
-        finally:
-            cached.unpersist()
+        rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        if batch_id and batch_id % EPOCH_BATCHES == 0:
+            rows = rows.unionByName(_newest_versions(spark, f"{out}/table", values, before=batch_id))
+        rows = rows.withColumn("epoch", F.lit(batch_id // EPOCH_BATCHES).cast("long"))
+        rows.select(schema.fieldNames()).write.mode("append").partitionBy("epoch").parquet(f"{out}/table")
 
     return _start(latest, "latest", out, write, trigger, available_now, mode="update", state_partitions=state_partitions)
 
 
+def _newest_versions(spark: SparkSession, path: str, values, before: int | None = None) -> DataFrame:
+    """Each asset's newest version (of a batch before ``before``).
+
+    The newest epoch may still lack a part of its copy, so the one before it is read too.
+    """
+    stored = spark.read.schema(_latest_schema(values)).parquet(path)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    newest = stored.agg(F.max("epoch")).first()[0] or 0
+    row = F.max_by(F.struct(*values, "batch"), "batch").alias("_row")
+    return stored.where(F.col("epoch") >= newest - 1).groupBy("asset_id").agg(row).select("asset_id", "_row.*")
+
+
 def read_latest(spark: SparkSession, path: str, values=TILE_COLUMNS) -> DataFrame:
     """Current per-asset rows of a table written by :func:`start_latest`."""
-    return spark.read.schema(_latest_schema(values).add("part", "integer")).parquet(path).drop("part")
+    return _newest_versions(spark, path, values).drop("batch")
 
 
 def latest_tiles_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -553,6 +583,7 @@ __all__ = [
     "history_all_currencies_stream",
     "history_stream",
     "history_stream_merge",
+    "history_stream_progress",
     "latest_headline_stream",
     "latest_tiles_stream",
     "live_candles",

@@ -33,8 +33,13 @@ class Output:
     name: str | None = None
 
 
-def keyed_writer(job: str, outputs: Sequence[Output]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds each batch's new keys to every output."""
+def keyed_writer(
+    job: str, outputs: Sequence[Output], wrote: Callable[[int, int], None] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch's new keys to every output.
+
+    ``wrote`` is told the batch and the number of rows added.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -47,6 +52,8 @@ def keyed_writer(job: str, outputs: Sequence[Output]) -> Callable[[DataFrame, in
                 rows = out.derive(cached)
                 added = insert_new_keys(spark, rows, out.path, out.schema, out.keys, out.partition_by, out.order_col, out.name)
                 log.info("%s: batch %d added %d rows to %s", job, batch_id, added, out.path)
+                if wrote:
+                    wrote(batch_id, added)
         finally:
             cached.unpersist()
 

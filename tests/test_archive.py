@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from quoteflow.operators import (
     type_quotes,
     type_rates,
 )
+from quoteflow.sources import read_api_responses
 
 from .rows import SAMPLE_QUOTE, SAMPLE_RATE, at
 
@@ -101,3 +103,12 @@ def test_rate_ingest_round_trip(spark):
         assert typed[seq].type == "exchange_rate"
         assert typed[seq].timestamp == bodies[seq].fetched_at
     assert typed[4].rates == {"IDR": 16000.5, "SGD": 1.35, "X": None}
+
+
+def test_a_body_that_repeats_a_key_counts_as_successful(spark, scratch):
+    path = tempfile.mkdtemp(prefix="archive-", dir=scratch) + "/api_responses.parquet"
+    # Made-up bodies: one repeats a key, one isn't JSON.
+    archive(spark, [(1, "rates", 200, '{"a":1,"a":2}'), (2, "rates", 200, '{"a":1,')]).write.parquet(path)
+    responses = read_api_responses(spark, path)
+    assert [r.seq for r in keep_successful(responses).collect()] == [1]
+    assert [(r.seq, r.reason) for r in failed_responses(responses).collect()] == [(2, "not_json")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -103,3 +104,53 @@ def test_late_backfill_rerun_returns_only_its_own_rows(spark, sf0001, scratch):
     out = fresh(scratch) + "/late"
     assert history_jobs.history_late_backfill(spark, sf0001, out=out).count() > 0
     assert history_jobs.history_late_backfill(spark, sf0001, delay="2 days", out=out).count() == 0
+
+
+def test_upsert_keeps_what_earlier_runs_merged(spark, sf0001, scratch):
+    out = fresh(scratch)
+    first = {r.id for r in history_jobs.single_asset_history(spark, sf0001, symbol="OARN", out=fresh(scratch) + "/h").collect()}
+    second = {r.id for r in history_jobs.single_asset_history(spark, sf0001, symbol="JTKEL", out=fresh(scratch) + "/h").collect()}
+    landed = {r.id for r in spark.read.parquet(f"{sf0001}/price_history.parquet").collect()}
+    assert first and second
+    history_jobs.history_upsert(spark, sf0001, symbol="OARN", out=out)
+    merged = [r.id for r in history_jobs.history_upsert(spark, sf0001, symbol="JTKEL", out=out).collect()]
+    assert len(merged) == len(set(merged)) and set(merged) == first | second | landed
+
+
+def test_upsert_takes_in_new_rows_and_survives_a_shorter_log(spark, sf0001, scratch):
+    data = fresh(scratch)
+    for name in ("feed_log", "price_history"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    out = fresh(scratch)
+    before = {r.id for r in history_jobs.history_upsert(spark, data, out=out).collect()}
+    row = spark.read.parquet(f"{data}/price_history.parquet").limit(1).withColumn("id", F.lit("new"))
+    spark.createDataFrame(row.collect(), row.schema).write.mode("append").parquet(f"{data}/price_history.parquet")
+    spark.createDataFrame([], schemas.FEED_LOG).write.mode("overwrite").parquet(f"{data}/feed_log.parquet")
+    assert {r.id for r in history_jobs.history_upsert(spark, data, out=out).collect()} == before | {"new"}
+
+
+def test_a_rerun_replaces_changed_values_and_keeps_foreign_rows(spark, scratch):
+    path = fresh(scratch) + "/history"
+    columns = "id string, timestamp timestamp, asset_id string, price_usd double, supply double, market_cap_usd double, exchange_rate double"
+    time = dt.datetime(2024, 6, 3, 10, tzinfo=dt.timezone.utc)
+
+    def add(*rows):
+        made = spark.createDataFrame([(i, time, "a", price, None, None, None) for i, price in rows], columns)
+        return history_jobs.add_history(spark, made, path, schemas.ASSET_HISTORY_DAY)
+
+    add(("a", 1.0), ("foreign", 7.0))
+    assert add(("a", 2.0), ("b", 3.0)).count() == 2
+    assert sorted((r.id, r.price_usd) for r in spark.read.parquet(path).collect()) == [("a", 2.0), ("b", 3.0), ("foreign", 7.0)]
+
+
+def test_newest_pairs_join_only_the_newest_minutes(spark, sf001):
+    few = history_jobs.joined_newest_n(spark, sf001, n=7)
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(timestamp") == 2
+    everything = history_jobs.newest_pairs(history_jobs.paired_history(spark, sf001), 7)
+    assert few.collect() == everything.collect()
+
+
+def test_replay_reads_no_consumed_row_groups(spark, sf001):
+    plan = log_jobs.replay_from_commits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "And(EqualTo(partition,0),GreaterThanOrEq" in plan.split("PushedFilters", 1)[1]

@@ -7,7 +7,7 @@ import tempfile
 
 from quoteflow import schemas
 from quoteflow.operators import with_day
-from quoteflow.sources import ensure_table, insert_new_keys, upsert_by_key
+from quoteflow.sources import ensure_table, insert_new_keys, merge_rows, sync_partitions, upsert_by_key
 
 SCHEMA = schemas.StructType(list(schemas.PRICE_HISTORY.fields)).add("day", "date")
 T1 = dt.datetime(2024, 6, 3, 10, 0, tzinfo=dt.timezone.utc)
@@ -56,3 +56,25 @@ def test_upsert_moves_an_id_that_changes_day(spark, scratch):
     batch(spark, [("a", T1, 1.0, 1.0, 1.0, 1.0)]).write.partitionBy("day").parquet(path)
     upsert_by_key(spark, batch(spark, [("a", T2, 2.0, 2.0, 2.0, 2.0)]), path, SCHEMA, "id", "day", f"{root}/staging")
     assert [(r[0], r[2]) for r in table(spark, path)] == [("a", 2.0)]
+
+
+def test_a_store_keeps_the_newest_version_of_each_row(spark, scratch):
+    path = tempfile.mkdtemp(prefix="versions-", dir=scratch) + "/t"
+    first = batch(spark, [("a", T1, 1.0, None, 1.0, 1.0), ("b", T1, 2.0, 2.0, 2.0, 2.0)])
+    assert merge_rows(spark, first, path, SCHEMA, "id").count() == 2
+    assert merge_rows(spark, first, path, SCHEMA, "id").count() == 2
+    assert spark.read.parquet(path).count() == 2
+    merged = merge_rows(spark, batch(spark, [("a", T2, 5.0, None, 1.0, 1.0), ("c", T2, 3.0, 3.0, 3.0, None)]), path, SCHEMA, "id")
+    assert sorted((r.id, r.price_usd, r.day.day) for r in merged.collect()) == [("a", 5.0, 4), ("b", 2.0, 3), ("c", 3.0, 4)]
+
+
+def test_only_partitions_that_differ_are_written(spark, scratch):
+    path = tempfile.mkdtemp(prefix="sync-", dir=scratch) + "/t"
+    rows = batch(spark, [("a", T1, 1.0, 1.0, 1.0, 1.0), ("b", T2, 2.0, None, 2.0, 2.0)])
+    assert len(sync_partitions(spark, rows, path, SCHEMA, "day")) == 2
+    assert sync_partitions(spark, rows, path, SCHEMA, "day") == []
+    changed = batch(spark, [("a", T1, 1.0, 1.0, 1.0, 1.0), ("b", T2, 2.0, 2.0, 2.0, None)])
+    assert sync_partitions(spark, changed, path, SCHEMA, "day") == [T2.date()]
+    assert [r[3] for r in table(spark, path)] == [1.0, 2.0]
+    assert sync_partitions(spark, changed.where("id = 'b'"), path, SCHEMA, "day") == [T1.date()]
+    assert [r[0] for r in table(spark, path)] == ["b"]

@@ -33,6 +33,7 @@ JOBS = {
     "minute_coverage": history_jobs.minute_coverage,
     "history_gaps": history_jobs.history_gaps,
     "history_batch": history_jobs.history_batch,
+    "history_export": history_jobs.history_export,
     "single_asset_history": history_jobs.single_asset_history,
     "history_all_currencies": history_jobs.history_all_currencies,
     "joined_newest_n": history_jobs.joined_newest_n,

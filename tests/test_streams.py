@@ -18,9 +18,10 @@ from quoteflow.plans import archive_jobs, history_jobs
 from quoteflow.plans.history_jobs import paired_history
 from quoteflow.sources import readers
 from quoteflow.streaming import jobs as S
+from quoteflow.streaming.progress import ProgressTable, read_progress
 
 from .compare import rows_of, same_rows
-from .rows import at, quote, rate
+from .rows import SAMPLE_QUOTE, at, quote, rate
 
 ARROW_LOG = pa.schema(
     [
@@ -272,3 +273,40 @@ def test_candles_and_archive_take_late_messages_and_restarts(spark, root):
     pq.write_table(copy, f"{landing.dir}/batch-0099.parquet")
     os.utime(f"{landing.dir}/batch-0099.parquet", (1_700_000_100, 1_700_000_100))
     assert run() == ([3, 1], 5)
+
+
+def test_latest_values_survive_new_epochs_and_repeated_batches(spark, root, monkeypatch):
+    monkeypatch.setattr(S, "EPOCH_BATCHES", 2)
+    landing = Landing(root)
+    landing.land(quotes=[at(5, 0)])
+    first = pq.read_table(f"{landing.dir}/batch-0000.parquet")
+    other = [v.replace(SAMPLE_QUOTE["id"].encode(), b"other") for v in first["value"].to_pylist()]
+    moved = first.set_column(4, ARROW_LOG.field("value"), [other]).set_column(1, ARROW_LOG.field("partition"), [pa.array([5], pa.int32())])
+    pq.write_table(pa.concat_tables([first, moved]), f"{landing.dir}/batch-0000.parquet")
+    os.utime(f"{landing.dir}/batch-0000.parquet", (1_700_000_000, 1_700_000_000))
+    for minute in range(6, 12):
+        landing.land(quotes=[at(minute, 0)])
+    out = f"{root}/latest-epochs"
+    S.run_to_end(S.start_latest(spark, stream(spark, landing), out, available_now=True))
+    stored = spark.read.parquet(f"{out}/table")
+    newest = stored.agg({"epoch": "max"}).first()[0]
+    assert newest >= 2 and stored.where(f"epoch = {newest} and asset_id = 'other'").count() == 1
+    stored.where(f"epoch = {newest}").drop("epoch").write.mode("append").parquet(f"{out}/table/epoch={newest}")
+    rows = {r.asset_id: r.timestamp.minute for r in S.read_latest(spark, f"{out}/table").collect()}
+    assert rows == {"other": 5, SAMPLE_QUOTE["id"]: 11}
+
+
+def test_progress_table_has_a_row_for_each_batch(spark, root):
+    landing = Landing(root)
+    for minute in range(4):
+        landing.land(quotes=[at(minute, 10), at(minute, 20)], rates=[at(minute, 30)])
+    out = f"{root}/progress"
+    progress = ProgressTable(spark, f"{out}/batches")
+    S.run_to_end(S.start_history(spark, stream(spark, landing), out, available_now=True, progress=progress))
+    progress.close()
+    rows = read_progress(spark, f"{out}/batches").orderBy("batch_id").collect()
+    assert [r.batch_id for r in rows] == list(range(len(rows))) and len(rows) >= 4
+    assert sum(r.rows_written for r in rows) == len(history_table(spark, out)) == 8
+    assert sum(r.input_rows for r in rows) >= 12
+    assert rows[0].watermark is None and rows[-1].watermark == at(2, 20).replace(tzinfo=None)
+    assert max(r.state_rows for r in rows) > 0 and all(r.late_rows_dropped == 0 for r in rows)
