@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import map_slices, texts_of
+from .staging import staged
 
+#: The inside of a tag. It never runs over the next ``<``, so broken markup is read in one pass.
+INSIDE = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b{INSIDE}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)({INSIDE})(?:>|(?=<))|<[!?][^<>]*>?",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -46,6 +49,10 @@ NEUTRAL_NAMES = frozenset("area bar block bottom box container form inner item i
 #: An element is not left out for its name if it holds most of the page's text, and so many times what is left beside it.
 WHOLE_PAGE = 4
 PARAGRAPH = frozenset(["p"])
+#: Elements that the head of a page can hold; any other one ends it, closed or not.
+OF_HEAD = frozenset("head title base link meta".split())
+#: Tasks that may share the pages of one host.
+SHARES = 32
 #: An open element of these kinds ends where the next of its kind starts.
 CLOSED_BY_NEXT = {"li": frozenset(["ul", "ol"]), "td": frozenset(["tr", "table"]), "th": frozenset(["tr", "table"]), "tr": frozenset(["table"]), "dt": frozenset(["dl"]), "dd": frozenset(["dl"])}
 
@@ -84,13 +91,18 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if stack[k][0] in within:
                 return
 
-    in_link = False
+    in_link = in_head = False
     for token in TOKEN.finditer(page):
         if token.start() > at:
             parts.append(page[at : token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
         tag = (token[3] or "").lower()
+        if in_head and (tag and tag not in OF_HEAD or stack[-1][0] == "head" and "".join(parts).strip()):
+            if stack[-1][0] != "head":
+                flush()
+            close("head")
+            in_head = False
         if tag == "a":
             in_link = not token[2]
         if tag == "br":
@@ -115,8 +127,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         own, left_out = step(tag, token[4])
         path = stack[-1][1] + (own,) if tag in CONTAINERS else stack[-1][1]
+        in_head = in_head or tag == "head"
         stack.append((tag, path, stack[-1][2] + ((-1 if tag in LEFT_OUT and tag != "form" else token.start()),) * left_out))
     parts.append(page[at:])
+    if stack[-1][0] == "head":
+        close("head")
     flush()
     return without_left_out(found)
 
@@ -206,5 +221,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             "text": [main_text(page, path) for page, path in zip(texts_of(batch, "html"), batch.column("path").to_pylist())],
         }
 
-    named = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host().alias("host"))
-    return map_slices(named.join(host_paths(pages), "host", "left"), start, "page_id long, url string, text string", 256)
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).alias("share")
+    named = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host().alias("host"), share)
+    # Written first, so that Spark knows their size: few paths are sent to the pages, and many meet them by host and share.
+    paths = staged(host_paths(pages)).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return map_slices(named.join(paths, ["host", "share"], "left"), start, "page_id long, url string, text string", 256)

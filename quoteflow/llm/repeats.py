@@ -11,7 +11,7 @@ suffixes that share such an anchor:
 2. Runs that are equal as a whole are copies.
 3. Of the runs that share an anchor but differ, one of each kind is compared: their
    suffixes are sorted, and equal neighbours in this order are repeats. An anchor
-   with more kinds than fit one task gives fingerprints of its strings instead,
+   with more kinds than fit one task gives 128-bit digests of its strings instead,
    which are counted like any other key.
 4. Each text is cut once.
 
@@ -21,10 +21,11 @@ Nothing is compared pair by pair, and no task gets all copies of a passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -74,7 +75,7 @@ def anchored_runs(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         yield from zip(hashes[places[starts]].view(np.int64).tolist(), (starts + at).tolist(), (stops + at).tolist())
 
 
-def repeated_starts(runs: list[tuple[int, int, bytes]], length: int, keep_first: bool) -> Iterator[tuple[int, int, int]]:
+def repeated_starts(runs: list[tuple[bytes, int, bytes]], length: int, keep_first: bool) -> Iterator[tuple[bytes, int, int]]:
     """``row``, ``start`` and ``stop`` of what repeats among runs (row, start, bytes).
 
     The starts are sorted by the ``length`` bytes that follow. Starts with equal
@@ -99,13 +100,20 @@ def repeated_starts(runs: list[tuple[int, int, bytes]], length: int, keep_first:
         at += n
 
 
-RUN = "anchor long, row long, start long, stop long, content long"
-SPAN = "row long, start long, stop long"
+RUN = "anchor long, row binary, start long, stop long, content long"
+SPAN = "row binary, start long, stop long"
 
 
-def row_id(doc_id: str = "doc_id", text: str = "text"):
-    """Orders rows by ``doc_id``, and tells apart different texts with the same id."""
-    return F.shiftleft(F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), 16).bitwiseOR(F.xxhash64(text).bitwiseAND(0xFFFF))
+def row_id(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A key that orders rows by ``doc_id``, null first, and tells apart different texts with the same id."""
+    number = F.col(doc_id).cast("long").bitwiseXOR(F.lit(-(1 << 63)))
+    place = F.when(F.col(doc_id).isNull(), F.lit("00")).otherwise(F.concat(F.lit("01"), F.lpad(F.hex(number), 16, "0")))
+    return F.unhex(F.concat(place, F.lpad(F.hex(F.xxhash64(text)), 16, "0")))
+
+
+def id_of(row: bytes) -> int | None:
+    """The ``doc_id`` in a key."""
+    return int.from_bytes(row[1:9]) - (1 << 63) if row[0] else None
 
 
 def runs_of(texts: DataFrame, length: int) -> DataFrame:
@@ -135,7 +143,7 @@ def packed_texts(texts: DataFrame) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
         return lambda batch: {"row": batch.column("row"), "data": [pack(t.encode()) for t in texts_of(batch)]}
 
-    return map_slices(texts, start, "row long, data binary", 128)
+    return map_slices(texts, start, "row binary, data binary", 128)
 
 
 def sorted_repeats(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -150,29 +158,29 @@ def sorted_repeats(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
                     found += repeated_starts(group, length, keep_first) if len(group) > 1 else ()
                     now, group = anchor, []
                 group.append(tuple(member))
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(3)], schema=arrow)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], arrow[k].type) for k in range(3)], schema=arrow)
             found = []
         found = [*repeated_starts(group, length, keep_first)] if len(group) > 1 else []
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(3)], schema=arrow)
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], arrow[k].type) for k in range(3)], schema=arrow)
 
     return map_tasks(runs.select("anchor", "row", "start", "data").repartition("anchor").sortWithinPartitions("anchor"), run, SPAN)
 
 
 def counted_repeats(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """The same for anchors with too many runs to sort together, by a fingerprint of each string."""
+    """The same for anchors with too many runs to sort together, by a 128-bit digest of each string."""
 
     def start():
         def strings(batch: pa.RecordBatch) -> dict[str, object]:
-            parts = [(r, s, rolling(np.frombuffer(d, np.uint8), length).view(np.int64)) for r, s, d in zip(*(batch.column(c).to_pylist() for c in ("row", "start", "data")))]
-            return {
-                "row": pa.array(np.concatenate([np.full(len(h), r) for r, _, h in parts] or [[]]).astype(np.int64)),
-                "start": pa.array(np.concatenate([np.arange(len(h)) + s for _, s, h in parts] or [[]]).astype(np.int64)),
-                "content": pa.array(np.concatenate([h for _, _, h in parts] or [[]]).astype(np.int64)),
-            }
+            found: dict[str, list] = {"row": [], "start": [], "content": []}
+            for row, begin, data in zip(*(batch.column(c).to_pylist() for c in ("row", "start", "data"))):
+                for k in range(len(data) - length + 1):
+                    for name, value in zip(found, (row, begin + k, blake2b(data[k : k + length], digest_size=16).digest())):
+                        found[name].append(value)
+            return found
 
         return strings
 
-    rows = map_slices(runs, start, "row long, start long, content long")
+    rows = map_slices(runs, start, "row binary, start long, content binary")
     place = F.struct("row", "start")
     counts = rows.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
     found = rows.join(counts, "content")
@@ -183,7 +191,7 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame
     """``row``, ``start`` and ``stop`` of starts whose ``length`` bytes also start elsewhere (or earlier, to keep the first copy)."""
     place = F.struct("row", "start")
     runs = runs_of(texts, length)
-    first = F.min(place).alias("first") if keep_first else F.lit(None).cast("struct<row: long, start: long>").alias("first")
+    first = F.min(place).alias("first") if keep_first else F.lit(None).cast("struct<row: binary, start: long>").alias("first")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), first).where("n > 1")
     repeated = staged(runs.join(anchors.select("anchor", "first", (F.col("low") != F.col("high")).alias("mixed")), "anchor"))
 
@@ -215,7 +223,7 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame
 
         return cut
 
-    parts = staged(map_slices(packed_texts(texts).join(lists, "row"), start, "anchor long, row long, start long, kinds long, data binary", 128))
+    parts = staged(map_slices(packed_texts(texts).join(lists, "row"), start, "anchor long, row binary, start long, kinds long, data binary", 128))
     partly = sorted_repeats(parts.where(F.col("kinds") <= SORTED_RUNS), length, keep_first).union(counted_repeats(parts.where(F.col("kinds") > SORTED_RUNS), length, keep_first))
     return whole.union(partly)
 
@@ -264,8 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
             for row, data, spans in zip(*(batch.column(c).to_pylist() for c in ("row", "data", "spans"))):
                 data, ranges = unpack(data), merged(spans or [], length)
                 kept = without(data, ranges)
-                doc_id = None if row >> 16 == -1 else row >> 16
-                for name, value in zip(found, (doc_id, kept, len(data), len(data) - len(kept), len(ranges))):
+                for name, value in zip(found, (id_of(row), kept, len(data), len(data) - len(kept), len(ranges))):
                     found[name].append(value)
             return found
 
