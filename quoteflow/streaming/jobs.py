@@ -159,6 +159,22 @@ def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 BAD_SCHEMA = schemas.StructType([f for f in schemas.FEED_LOG.fields])
+# Offsets that share a folder of a table keyed by message position.
+OFFSET_RANGE = 1_000_000
+
+
+def by_position(path: str, schema: schemas.StructType, keys, derive=lambda rows: rows) -> Output:
+    """A table keyed by message position, partitioned by ranges of offsets.
+
+    A batch holds neighbouring offsets, so it looks for its keys in the files of one
+    or two ranges, however long the stream has run.
+    """
+
+    def placed(batch: DataFrame) -> DataFrame:
+        return derive(batch).withColumn("offset_range", F.floor(F.col("offset") / OFFSET_RANGE))
+
+    stored = schemas.StructType([*schema.fields]).add("offset_range", "long")
+    return Output(path, stored, keys, "offset", "offset_range", placed)
 
 
 # ---------------------------------------------------------------- quarantine
@@ -173,8 +189,8 @@ def start_message_quarantine(
     labelled = log_stream.select(*MESSAGE_KEY, "timestamp", "value", good.alias("good"))
     labelled = labelled.withColumn("value", F.when(~F.col("good"), F.col("value")))
     outputs = [
-        Output(f"{out}/labels", LABEL_SCHEMA, MESSAGE_KEY, "offset", derive=lambda b: b.drop("value")),
-        Output(f"{out}/quarantine", BAD_SCHEMA, MESSAGE_KEY, "offset", derive=lambda b: b.where(~F.col("good"))),
+        by_position(f"{out}/labels", LABEL_SCHEMA, MESSAGE_KEY, lambda b: b.drop("value")),
+        by_position(f"{out}/quarantine", BAD_SCHEMA, MESSAGE_KEY, lambda b: b.where(~F.col("good"))),
     ]
     create_outputs(spark, outputs)
     writer = keyed_writer("message_quarantine", outputs)
@@ -221,8 +237,8 @@ def _start_typed(
 ) -> StreamingQuery:
     parsed = with_message(log_stream.where(F.col("topic") == topic), wire)
     outputs = [
-        Output(f"{out}/quarantine", BAD_SCHEMA, MESSAGE_KEY, "offset", derive=lambda b: b.where(~is_good(F.col(MESSAGE)))),
-        Output(f"{out}/table", _typed_schema(spark, wire, typed_of), ("partition", "offset"), "offset", derive=typed_of),
+        by_position(f"{out}/quarantine", BAD_SCHEMA, MESSAGE_KEY, lambda b: b.where(~is_good(F.col(MESSAGE)))),
+        by_position(f"{out}/table", _typed_schema(spark, wire, typed_of), ("partition", "offset"), typed_of),
     ]
     create_outputs(spark, outputs)
     return _start(

@@ -310,3 +310,14 @@ def test_progress_table_has_a_row_for_each_batch(spark, root):
     assert sum(r.input_rows for r in rows) >= 12
     assert rows[0].watermark is None and rows[-1].watermark == at(2, 20).replace(tzinfo=None)
     assert max(r.state_rows for r in rows) > 0 and all(r.late_rows_dropped == 0 for r in rows)
+
+
+def test_typed_tables_are_split_by_offset_range(spark, root, monkeypatch):
+    monkeypatch.setattr(S, "OFFSET_RANGE", 3)
+    landing = Landing(root)
+    for minute in range(4):
+        landing.land(quotes=[at(minute, 10), at(minute, 20)])
+    out = f"{root}/typed-ranges"
+    S.run_to_end(S.start_typed_quotes(spark, stream(spark, landing), out, available_now=True))
+    stored = spark.read.parquet(f"{out}/table").groupBy("offset_range").count().orderBy("offset_range").collect()
+    assert [tuple(r) for r in stored] == [(0, 3), (1, 3), (2, 2)]
