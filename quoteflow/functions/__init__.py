@@ -3,6 +3,7 @@
 from quoteflow.functions.ids import stable_id, uuid_layout
 from quoteflow.functions.numbers import to_int, to_number, variant_number
 from quoteflow.functions.text import (
+    CORRUPT,
     decode_value,
     is_good,
     is_json_message,
@@ -25,6 +26,7 @@ from quoteflow.functions.times import (
 )
 
 __all__ = [
+    "CORRUPT",
     "decode_value",
     "is_good",
     "is_json_message",

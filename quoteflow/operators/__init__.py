@@ -12,6 +12,7 @@ from quoteflow.operators.decode import (
     typed_rates_of,
     with_message,
 )
+from quoteflow.operators.fields import message_fields
 from quoteflow.operators.history import dedup_history, with_day
 from quoteflow.operators.lateness import late_messages, with_high_mark
 from quoteflow.operators.latest import latest_headline, latest_per_key, latest_snapshot
@@ -35,7 +36,7 @@ from quoteflow.operators.pairing import (
     usd_rates,
     with_row_id,
 )
-from quoteflow.operators.positions import consumer_lag, replay_from, saved_positions
+from quoteflow.operators.positions import consumer_lag, missed_messages, replay_from, saved_positions
 from quoteflow.operators.responses import (
     all_assets,
     encode_message,
@@ -86,8 +87,10 @@ __all__ = [
     "latest_headline",
     "latest_per_key",
     "latest_snapshot",
+    "message_fields",
     "metric_series",
     "minute_coverage",
+    "missed_messages",
     "newest_first",
     "pair_id",
     "pairing_gaps",

@@ -1,4 +1,4 @@
-"""Market charts from typed quotes: last known rates, price candles and market shares."""
+"""Market figures from typed quotes: last known rates, candles, market shares, and how prices move together."""
 
 from __future__ import annotations
 
@@ -80,3 +80,62 @@ def candles(quotes: DataFrame) -> DataFrame:
         F.max_by("price_usd", order).alias("close"),
         F.count("*").alias("quotes"),
     )
+
+
+def priced(quotes: DataFrame) -> DataFrame:
+    """The quotes with an asset, an event time, and a finite price above 0."""
+    price = F.col("price_usd")
+    return quotes.where(F.col("asset_id").isNotNull() & F.col("timestamp").isNotNull() & (price > 0) & (price < float("inf")))
+
+
+def hourly_closes(quotes: DataFrame) -> DataFrame:
+    """The last price of each asset in each hour that has a quote of it."""
+    last = F.max_by("price_usd", F.struct("timestamp", "partition", "offset"))
+    return priced(quotes).groupBy("asset_id", hour_number("timestamp").alias("hour_no")).agg(last.alias("close"))
+
+
+def hourly_returns(closes: DataFrame) -> DataFrame:
+    """The logarithm of each close of :func:`hourly_closes` over the one in the hour just before, where there is one."""
+    by_time = Window.partitionBy("asset_id").orderBy("hour_no")
+    steps = closes.select("asset_id", "hour_no", "close", F.lag("hour_no").over(by_time).alias("last_no"), F.lag("close").over(by_time).alias("last"))
+    return steps.where("last_no = hour_no - 1").select("asset_id", "hour_no", F.ln(F.col("close") / F.col("last")).alias("change"))
+
+
+def return_correlations(returns: DataFrame, min_hours: int = 3) -> DataFrame:
+    """The correlation of the returns of every two assets that share at least ``min_hours`` hours.
+
+    Returns meet on their hour, where each asset has one, and are summed up per pair
+    before they are shuffled.  ``correlation`` is NULL where all returns of either
+    asset are equal.
+    """
+    left = returns.select("hour_no", F.col("asset_id").alias("asset_a"), F.col("change").alias("a"))
+    right = returns.select("hour_no", F.col("asset_id").alias("asset_b"), F.col("change").alias("b"))
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    pairs = left.join(right, "hour_no").where("asset_a < asset_b").groupBy("asset_a", "asset_b")
+    return pairs.agg(F.count("*").alias("hours"), F.when(varies, bounded).alias("correlation")).where(F.col("hours") >= min_hours)
+
+
+def currency_effect(history: DataFrame) -> DataFrame:
+    """Per asset and UTC day, how far the price and the exchange rate each moved the local price.
+
+    Takes history rows with their asset.  Each change is the day's last value over its
+    first; rows without a finite price and rate above 0 don't count.
+    """
+    rate = F.col("exchange_rate")
+    rows = priced(history).where((rate > 0) & (rate < float("inf")))
+    values, order = F.struct("price_usd", "exchange_rate"), F.struct("timestamp", "id")
+    ends = rows.groupBy("asset_id", F.to_date("timestamp").alias("day")).agg(
+        F.min_by(values, order).alias("first"), F.max_by(values, order).alias("last")
+    )
+    first, last = (F.col(f"{end}.price_usd") * F.col(f"{end}.exchange_rate") for end in ("first", "last"))
+    return ends.select(
+        "asset_id",
+        "day",
+        first.alias("first_local"),
+        last.alias("last_local"),
+        (last / first).alias("local_change"),
+        (F.col("last.price_usd") / F.col("first.price_usd")).alias("price_change"),
+        (F.col("last.exchange_rate") / F.col("first.exchange_rate")).alias("rate_change"),
+    )

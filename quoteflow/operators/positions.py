@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITION_KEY = ("group_id", "topic", "partition")
+#: Messages meet the commits that cover them in slices of so many offsets.
+SLICE_OFFSETS = 10_000
 
 
 def saved_positions(commits: DataFrame) -> DataFrame:
@@ -59,3 +61,50 @@ def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
         "log_end",
         (F.col("log_end") - F.col("offset")).alias("lag"),
     )
+
+
+def first_reads(commits: DataFrame, ends: DataFrame) -> DataFrame:
+    """When each group first read each range of offsets, from ``start`` up to ``end`` (exclusive).
+
+    ``ends`` holds the ``log_end`` of each topic partition.  A group follows all partitions of
+    a topic for which it ever made a commit.  ``read_at`` is the earliest time of a commit
+    beyond the range, so a later rewind doesn't undo it; NULL means never.
+    """
+    followed = commits.select("group_id", "topic").distinct().join(ends, "topic")
+    made = commits.join(ends, ["topic", "partition"]).withColumn("end", F.least("offset", "log_end"))
+    never = followed.select(*POSITION_KEY, F.col("log_end").alias("end"), F.lit(None).cast("timestamp").alias("committed_at"))
+    points = made.select(*POSITION_KEY, "end", "committed_at").unionByName(never)
+    points = points.groupBy(*POSITION_KEY, "end").agg(F.min("committed_at").alias("committed_at"))
+    by_end = Window.partitionBy(*POSITION_KEY).orderBy("end")
+    beyond = by_end.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return points.select(
+        *POSITION_KEY,
+        F.coalesce(F.lag("end").over(by_end), F.lit(0)).alias("start"),
+        "end",
+        F.min("committed_at").over(beyond).alias("read_at"),
+    ).where("start < end")
+
+
+def missed_messages(log: DataFrame, commits: DataFrame, retention: str = "1 hour") -> DataFrame:
+    """Messages that expired before a group which follows their topic had read them.
+
+    A message expires ``retention`` after its log time, and has expired once the log
+    goes on that far.  Ranges of offsets and messages meet by partition and slice, so
+    that no task holds a whole partition of the log.
+    """
+    messages = log.select("topic", "partition", "offset", "timestamp")
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
+    latest = messages.agg(F.max("timestamp")).first()[0]
+    expired_at = F.col("timestamp") + F.expr(f"interval {retention}")
+    expired = messages.withColumn("expired_at", expired_at).where(F.col("expired_at") <= F.lit(latest).cast("timestamp"))
+
+    def slice_of(offset):
+        return F.floor(offset / SLICE_OFFSETS)
+
+    reads = first_reads(commits, ends)
+    ranges = reads.withColumn("slice", F.explode(F.sequence(slice_of(F.col("start")), slice_of(F.col("end") - 1))))
+    found = expired.withColumn("slice", slice_of(F.col("offset"))).join(ranges, ["topic", "partition", "slice"])
+    unread = F.col("read_at").isNull() | (F.col("read_at") > F.col("expired_at"))
+    missed = found.where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end")) & unread)
+    columns = ["group_id", "topic", "partition", "offset", "timestamp", "expired_at"]
+    return missed.select(*columns).dropDuplicates(columns[:4])

@@ -210,6 +210,17 @@ def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_shares(staged(caps, data_dir, "market_dominance"))
 
 
+def asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which assets' prices move together: the correlation of the hourly returns of every two assets."""
+    closes = market.hourly_closes(inputs.typed_quotes(spark, data_dir, dedupe=False))
+    return market.return_correlations(staged(market.hourly_returns(closes), data_dir, "asset_correlation"))
+
+
+def currency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset and day, the parts of the asset's price and of the exchange rate in the change of the local price."""
+    return market.currency_effect(paired_history(spark, data_dir))
+
+
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """History without the copies retried writes stored under new ids; the smallest id stays."""
     return dedup_history(inputs.price_history(spark, data_dir))
@@ -261,7 +272,9 @@ def chart_series(
 
 
 __all__ = [
+    "asset_correlation",
     "chart_series",
+    "currency_effect",
     "history_all_currencies",
     "history_batch",
     "history_by_day",

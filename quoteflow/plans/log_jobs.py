@@ -22,6 +22,8 @@ from quoteflow.operators import (
     latest_headline,
     latest_per_key,
     latest_snapshot,
+    message_fields as message_fields_op,
+    missed_messages as missed_messages_op,
     rate_lookup as rate_lookup_op,
     rates_long as rates_long_op,
     replay_from,
@@ -31,7 +33,7 @@ from quoteflow.operators import (
     with_high_mark,
     wide_quotes as wide_quotes_op,
 )
-from quoteflow.functions import is_good, is_json_message
+from quoteflow.functions import CORRUPT, is_good, is_json_message
 from quoteflow.operators.decode import (
     MESSAGE,
     QUOTE_WIRE,
@@ -44,6 +46,7 @@ from quoteflow.operators.messages import dedupe_messages, keep_where
 from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back, staged
 from quoteflow.sources import append, replace, replace_partitions
+from quoteflow.sources.readers import accept_repeated_keys
 
 LABEL_COLUMNS = ["topic", "partition", "offset", "timestamp", "good"]
 
@@ -252,3 +255,16 @@ def replay_from_commits(
     """Retained messages of ``topic`` that ``group_id`` has not consumed yet, raw bytes included."""
     positions = saved_positions_op(inputs.offset_commits(spark, data_dir))
     return replay_from(inputs.feed_log(spark, data_dir), positions, group_id, topic)
+
+
+def missed_messages(spark: SparkSession, data_dir: str, retention: str = "1 hour") -> DataFrame:
+    """Messages that the broker deleted before a consumer group had read them, to deliver again from the archive."""
+    return missed_messages_op(inputs.feed_log(spark, data_dir), inputs.offset_commits(spark, data_dir), retention)
+
+
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the JSON fields that messages carry and their types, to notice when a provider changes them."""
+    accept_repeated_keys(spark)
+    wires = {schemas.QUOTE_TOPIC: QUOTE_WIRE, schemas.RATE_TOPIC: RATE_WIRE}
+    known = {topic: [name for name in wire.fieldNames() if name != CORRUPT] for topic, wire in wires.items()}
+    return message_fields_op(inputs.feed_log(spark, data_dir), known)

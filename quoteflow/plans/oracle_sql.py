@@ -396,7 +396,68 @@ FROM feed_log"""
 
 DASHBOARD_HISTORY = JOINED_NEWEST_N.removesuffix("\nLIMIT 100")
 
+# The returns of all assets by hour, then every two assets that share at least three hours.
+ASSET_CORRELATION = f"""WITH {TYPED_QUOTES},
+closes AS (
+  SELECT asset_id, date_trunc('hour', "timestamp") AS hour, max_by(price_usd, ("timestamp", "partition", "offset")) AS price
+  FROM typed_quotes
+  WHERE asset_id IS NOT NULL AND "timestamp" IS NOT NULL AND price_usd > 0 AND isfinite(price_usd) GROUP BY ALL),
+changes AS (
+  SELECT c.asset_id, c.hour, ln(c.price / p.price) AS change
+  FROM closes c JOIN closes p ON p.asset_id = c.asset_id AND p.hour = c.hour - INTERVAL 1 HOUR)
+SELECT a.asset_id AS asset_a, b.asset_id AS asset_b, count(*) AS hours,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.hour = b.hour AND a.asset_id < b.asset_id
+GROUP BY ALL HAVING count(*) >= 3"""
+
+CURRENCY_EFFECT = f"""WITH {QUOTES_AND_RATES}{PAIRS},
+rows AS ({HISTORY_ROWS}),
+ends AS (
+  SELECT asset_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         min_by((price_usd, exchange_rate), ("timestamp", id)) AS a, max_by((price_usd, exchange_rate), ("timestamp", id)) AS z
+  FROM rows
+  WHERE asset_id IS NOT NULL AND price_usd > 0 AND isfinite(price_usd) AND exchange_rate > 0 AND isfinite(exchange_rate)
+  GROUP BY ALL)
+SELECT asset_id, day, a[1] * a[2] AS first_local, z[1] * z[2] AS last_local,
+       (z[1] * z[2]) / (a[1] * a[2]) AS local_change, z[1] / a[1] AS price_change, z[2] / a[2] AS rate_change
+FROM ends"""
+
+MISSED_MESSAGES = """
+WITH messages AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+         "timestamp" + INTERVAL 1 HOUR AS expired_at
+  FROM feed_log),
+followed AS (SELECT DISTINCT group_id, topic FROM offset_commits)
+SELECT f.group_id, m.* FROM messages m JOIN followed f USING (topic)
+WHERE m.expired_at <= (SELECT max("timestamp") FROM feed_log)
+  AND NOT EXISTS (SELECT 1 FROM offset_commits c
+                  WHERE c.group_id = f.group_id AND c.topic = m.topic AND c."partition" = m."partition"
+                    AND c.committed_at <= m.expired_at AND c."offset" > m."offset")"""
+
+_QUOTE_KEYS = ["id", "rank", "symbol", "name", "supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr", "priceUsd",
+               "changePercent24Hr", "vwap24Hr", "timestamp"]
+_RATE_KEYS = ["amount", "base", "date", "rates", "type", "timestamp"]
+
+MESSAGE_FIELDS = f"""WITH {LOG_MESSAGES},
+good AS (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM log_messages WHERE txt IS NOT NULL),
+read_keys AS (SELECT 'asset_quotes' AS topic, unnest({_QUOTE_KEYS}) AS field UNION ALL SELECT 'fx_rates', unnest({_RATE_KEYS})),
+fields AS (
+  SELECT topic, day, f.key AS field,
+         CASE f.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM good, json_each(txt) f
+  UNION ALL
+  SELECT topic, day, field, 'absent' FROM good JOIN read_keys USING (topic) WHERE NOT list_contains(json_keys(txt), field)),
+totals AS (SELECT topic, day, count(*) AS total FROM good GROUP BY ALL)
+SELECT topic, day, field, json_type, (topic, field) IN (SELECT (topic, field) FROM read_keys) AS known,
+       count(*) AS messages, count(*) / any_value(total) AS share
+FROM fields JOIN totals USING (topic, day) GROUP BY ALL"""
+
 BATCH_STATEMENTS = {
+    "asset_correlation": ASSET_CORRELATION,
+    "currency_effect": CURRENCY_EFFECT,
+    "missed_messages": MISSED_MESSAGES,
+    "message_fields": MESSAGE_FIELDS,
     "history_last_rate": HISTORY_LAST_RATE,
     "market_dominance": MARKET_DOMINANCE,
     "live_candles": LIVE_CANDLES,

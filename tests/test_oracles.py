@@ -40,6 +40,10 @@ JOBS = {
     "history_late_backfill": history_jobs.history_late_backfill,
     "history_last_rate": history_jobs.history_last_rate,
     "market_dominance": history_jobs.market_dominance,
+    "asset_correlation": history_jobs.asset_correlation,
+    "currency_effect": history_jobs.currency_effect,
+    "missed_messages": log_jobs.missed_messages,
+    "message_fields": log_jobs.message_fields,
     "history_dedup": history_jobs.history_dedup,
     "history_by_day": history_jobs.history_by_day,
     "history_upsert": history_jobs.history_upsert,
@@ -68,7 +72,7 @@ JOBS = {
 
 ORDERED = {"asset_price_series", "dashboard_history", "joined_newest_n", "history_view", "history_newest_n", "chart_series"}
 # The order in which a sum adds its values isn't fixed.
-ROUNDED = {"market_dominance": 1e-9}
+ROUNDED = {"asset_correlation": 1e-6, "market_dominance": 1e-9}
 SQL = oracle_queries()
 
 
