@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from .batches import map_slices, texts_of
 from .near_duplicates import shingles
+from .staging import staged
 
 #: Characters that stand for a letter, each group after the letter. Digits count as letters next to letters only.
 LOOK_ALIKES = {
@@ -38,8 +41,8 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown
 STEMS = (4, 5, 6, 8, 10)
 #: A term can need this share of a text's words to count. So many words are added to each text, as one hit in a short text doesn't make a term frequent.
 SHARES, ADDED_WORDS = (0.02, 0.014, 0.01, 0.007, 0.005, 0.0035, 0.0), 100
-#: At most so many labelled texts are read to learn the lexicon, and it holds at most so many terms.
-SAMPLE_ROWS, MAX_TERMS = 20_000, 2_000
+#: At most so many labelled texts are read to learn the lexicon.
+SAMPLE_ROWS = 20_000
 #: A term needs this much evidence (in nats) that it is commoner in toxic texts, and this share of toxic texts among those where it counts.
 #: The weight of a hit grows with that share, so that terms below about 0.9 have to add up.
 EVIDENCE, PRECISION = 25.0, 0.5
@@ -107,7 +110,9 @@ class Lexicon:
                 excused.append((end - size, end))
             else:
                 hits.append((end - size, term))
-        counts = Counter(term for start, term in hits if not any(a <= start < b for a, b in excused))
+        excused.sort()
+        starts, reach = [a for a, _ in excused], [-1, *accumulate((b for _, b in excused), max)]
+        counts = Counter(term for start, term in hits if reach[bisect_right(starts, start)] <= start)
         total = sum(n * self.weights[t] for t, n in counts.items() if n / (len(words) + ADDED_WORDS) >= self.shares.get(t, 0))
         return total / (total + 1 + len(text) / HALF_CHARS)
 
@@ -130,20 +135,23 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
 
     It reads at most ``sample_rows`` labelled rows, chosen by a hash of their id;
     rows without a label or text are left out. Without toxic rows it is empty.
+    All terms of these texts are weighed, however rare, and the result doesn't
+    depend on how the rows are dealt.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    texts = docs.select(docs.doc_id.cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
 
     def start_families():
         def family(batch: pa.RecordBatch) -> dict[str, object]:
             least = [int(s[0]) >> 1 if len(s := shingles(t, 3)) else 0 for t in texts_of(batch)]
-            return {"text": batch.column("text"), "toxic": batch.column("toxic"), "family": least}
+            return {name: batch.column(name) for name in ("doc_id", "text", "toxic")} | {"family": least}
 
         return family
 
-    # Most near copies share the smallest hash of their shingles. One of them counts, so that a copied text doesn't make its words telling.
-    texts = map_slices(texts, start_families, "text string, toxic int, family long").dropDuplicates(["family", "toxic"])
+    # Most near copies share the smallest hash of their shingles. The first of them counts, so that a copied text doesn't make its words telling.
+    families = map_slices(texts, start_families, "doc_id long, text string, toxic int, family long").groupBy("family", "toxic")
+    texts = families.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.text", "toxic")
 
     def start():
         def count(batch: pa.RecordBatch) -> dict[str, list]:
@@ -162,24 +170,33 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
     counts = map_slices(texts, start, "term string, level int, clean long, toxic long", 1024)
     levels = range(len(SHARES))
     wide = counts.groupBy("term").agg(*(reached(label, k) for label in ("clean", "toxic") for k in levels)).where(f"toxic{levels[-1]} >= 3")
-    each = F.array(*(F.struct(F.lit(k).alias("level"), F.col(f"clean{k}").alias("clean"), F.col(f"toxic{k}").alias("toxic")) for k in levels))
-    summed = wide.select("term", F.inline(each)).where("toxic >= 3")
-    total = summed.where("term = ''").first()
+    wide = staged(wide)
+    total = wide.where("term = ''").select(F.col("toxic0").alias("toxic"), F.col("clean0").alias("clean")).first()
     if total is None or not total.clean:
         return Lexicon({}, exceptions)
-    likely = summed.where((F.col("term") != "") & (F.col("toxic") / total.toxic > 4 * F.col("clean") / total.clean))
     base = total.toxic / (total.toxic + total.clean)
-    terms = []
-    for row in likely.orderBy(F.desc("toxic"), "term", "level").limit(10 * MAX_TERMS).collect():
-        share = row.toxic / (row.toxic + row.clean)
-        evidence = row.toxic * math.log(share / base) + (row.clean * math.log((1 - share) / (1 - base)) if row.clean else 0)
-        if evidence >= EVIDENCE and share >= PRECISION:
-            terms.append((-evidence, row.term.endswith(" "), -len(row.term), row.term, -row.level, math.log((row.toxic + 0.5) / (row.clean + 0.5))))
+
+    def judged(level: int):
+        """The level's counts behind their evidence, so that the least of these is the most telling; NULL if it isn't enough."""
+        toxic, clean = F.col(f"toxic{level}"), F.col(f"clean{level}")
+        share = toxic / (toxic + clean)
+        evidence = toxic * F.ln(share / base) + F.when(clean > 0, clean * F.ln((1 - share) / (1 - base))).otherwise(0.0)
+        telling = (toxic >= 3) & (toxic / total.toxic > 4 * clean / total.clean) & (share >= PRECISION)
+        found = F.struct((-evidence).alias("order"), F.lit(-level).alias("level"), toxic.alias("toxic"), clean.alias("clean"))
+        return F.when(telling, F.when(evidence >= EVIDENCE, found))
+
+    best = wide.where("term != ''").select("term", F.array_min(F.array(*map(judged, levels))).alias("best")).where("best is not null")
+    terms = best.select("term", "best.*").collect()  # each occurs in several of the sampled texts
     weights: dict[str, float] = {}
     shares: dict[str, float] = {}
-    for *_, term, level, weight in sorted(terms):  # of terms that continue each other, the most telling stays, and of equal ones the longest beginning
-        if len(weights) < MAX_TERMS and not any(w.startswith(term) or term.startswith(w) for w in weights):
-            weights[term], shares[term] = round(weight, 4), SHARES[-level]
+    begun: set[str] = set()
+    # Of terms that continue each other, the most telling stays, and of equal ones the longest beginning.
+    for row in sorted(terms, key=lambda r: (r.order, r.term.endswith(" "), -len(r.term), r.term)):
+        beginnings = [row.term[:size] for size in range(1, len(row.term) + 1)]
+        if row.term not in begun and not any(start in weights for start in beginnings):
+            weights[row.term] = round(math.log((row.toxic + 0.5) / (row.clean + 0.5)), 4)
+            shares[row.term] = SHARES[-row.level]
+            begun.update(beginnings)
     return Lexicon(weights, exceptions, shares=shares)
 
 
