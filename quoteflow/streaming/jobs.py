@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow import schemas
 from quoteflow.functions import is_good, is_json_message
 from quoteflow.operators import latest_per_key, pairing, with_day
+from quoteflow.operators.alerts import alerts_of, price_steps, references_of
 from quoteflow.operators.decode import (
     MESSAGE,
     QUOTE_WIRE,
@@ -36,7 +37,7 @@ from quoteflow.operators.decode import (
     with_message,
 )
 from quoteflow.operators.latest import HEADLINE_COLUMNS, TILE_COLUMNS
-from quoteflow.operators.market import candles, hour_number
+from quoteflow.operators.market import candles, hour_number, priced
 from quoteflow.operators.pairing import history_all_currency_rows, history_rows
 from quoteflow.operators.responses import quote_messages, rate_messages
 from quoteflow.plans.history_jobs import history_late_backfill, stored_history
@@ -453,15 +454,20 @@ def start_latest(
     ensure_table(spark, f"{out}/table", schema, ["epoch"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        if batch_id and batch_id % EPOCH_BATCHES == 0:
-            rows = rows.unionByName(_newest_versions(spark, f"{out}/table", values, before=batch_id))
-        rows = rows.withColumn("epoch", F.lit(batch_id // EPOCH_BATCHES).cast("long"))
-        rows.select(schema.fieldNames()).write.mode("append").partitionBy("epoch").parquet(f"{out}/table")
+        _add_versions(spark, batch, f"{out}/table", values, batch_id)
 
     return _start(latest, "latest", out, write, trigger, available_now, mode="update", state_partitions=state_partitions)
 
 
+def _add_versions(spark: SparkSession, rows: DataFrame, path: str, values, batch_id: int) -> None:
+    """Add a batch's values as new versions of their assets."""
+    rows = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+    if batch_id and batch_id % EPOCH_BATCHES == 0:
+        rows = rows.unionByName(_newest_versions(spark, path, values, before=batch_id))
+    rows = rows.withColumn("epoch", F.lit(batch_id // EPOCH_BATCHES).cast("long"))
+    rows.select(_latest_schema(values).fieldNames()).write.mode("append").partitionBy("epoch").parquet(path)
+
+
 def _newest_versions(spark: SparkSession, path: str, values, before: int | None = None) -> DataFrame:
     """Each asset's newest version (of a batch before ``before``).
 
@@ -556,6 +562,59 @@ def live_candles(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return _read(spark, f"{out}/table", [c for c in CANDLE_SCHEMA.fieldNames() if c != "hour_no"], CANDLE_SCHEMA)
 
 
+# ---------------------------------------------------------------- alerts
+
+ALERT_SCHEMA = (
+    schemas.StructType()
+    .add("partition", "integer")
+    .add("offset", "long")
+    .add("asset_id", "string")
+    .add("timestamp", "timestamp")
+    .add("price_usd", "double")
+    .add("reference_price", "double")
+    .add("change_percent", "double")
+    .add("day", "date")
+)
+REFERENCE_COLUMNS = ("timestamp", "price_usd")
+
+
+def start_price_alerts(
+    spark: SparkSession, log_stream: DataFrame, out: str, percent: float = 5.0, trigger: str | None = None, available_now: bool = False,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Add an alert to ``<out>/table`` each time an asset's price has moved by ``percent``.
+
+    The prices that changes are measured from are kept as versions in ``<out>/references``.
+    A batch starts from what earlier batches left there, so one delivered again finds
+    the same alerts, and adds none twice.
+    """
+    quotes = priced(type_quotes(log_stream.where(F.col("topic") == schemas.QUOTE_TOPIC), dedupe=False))
+    references = f"{out}/references"
+    ensure_table(spark, references, _latest_schema(REFERENCE_COLUMNS), ["epoch"])
+    ensure_table(spark, f"{out}/table", ALERT_SCHEMA, ["day"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = _newest_versions(spark, references, REFERENCE_COLUMNS, before=batch_id)
+        steps = price_steps(batch, known, percent).persist()
+        try:
+            alerts = with_day(alerts_of(steps))
+            if not alerts.isEmpty():
+                insert_new_keys(spark, alerts, f"{out}/table", ALERT_SCHEMA, ("partition", "offset"), "day", "offset")
+            _add_versions(spark, references_of(steps), references, REFERENCE_COLUMNS, batch_id)
+        finally:
+            steps.unpersist()
+
+    columns = quotes.select("asset_id", "log_time", "partition", "offset", "timestamp", "price_usd")
+    return _start(columns, "price_alerts", out, write, trigger, available_now, state_partitions=state_partitions)
+
+
+def price_alerts(spark: SparkSession, data_dir: str, percent: float = 5.0, out: str | None = None) -> DataFrame:
+    """An alert for each time an asset's price has moved by ``percent``, from the quotes read as a stream."""
+    out = _run_dir(spark, data_dir, "price_alerts", out)
+    _run_over_log(start_price_alerts, spark, data_dir, out, percent)
+    return _read(spark, f"{out}/table", [c for c in ALERT_SCHEMA.fieldNames() if c != "day"], ALERT_SCHEMA)
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quoteflow import schemas
-from quoteflow.plans import archive_jobs, history_jobs
+from quoteflow.plans import archive_jobs, history_jobs, inputs
 from quoteflow.plans.history_jobs import paired_history
 from quoteflow.sources import readers
 from quoteflow.streaming import jobs as S
@@ -321,3 +321,47 @@ def test_typed_tables_are_split_by_offset_range(spark, root, monkeypatch):
     S.run_to_end(S.start_typed_quotes(spark, stream(spark, landing), out, available_now=True))
     stored = spark.read.parquet(f"{out}/table").groupBy("offset_range").count().orderBy("offset_range").collect()
     assert [tuple(r) for r in stored] == [(0, 3), (1, 3), (2, 2)]
+
+
+def plain_alerts(rows, percent):
+    """The alerts of typed quotes, found one quote at a time."""
+    seen, reference, alerts = {}, {}, []
+    for r in sorted(rows, key=lambda r: (r.log_time, r.partition, r.offset)):
+        if r.asset_id is None or r.timestamp is None or r.price_usd is None or not 0 < r.price_usd < float("inf"):
+            continue
+        if r.asset_id in seen and r.timestamp <= seen[r.asset_id]:
+            continue
+        seen[r.asset_id] = r.timestamp
+        base = reference.setdefault(r.asset_id, r.price_usd)
+        if abs(r.price_usd - base) * 100 >= percent * base:
+            alerts.append((r.partition, r.offset, r.asset_id, r.timestamp, r.price_usd, base))
+            reference[r.asset_id] = r.price_usd
+    return sorted(alerts)
+
+
+@pytest.mark.parametrize("percent", [5.0, 0.5])
+def test_price_alerts_equal_those_of_single_quotes(spark, sf001, root, percent):
+    rows = S.price_alerts(spark, sf001, percent, tempfile.mkdtemp(dir=root)).collect()
+    assert all(abs(r.change_percent - 100 * (r.price_usd / r.reference_price - 1)) < 1e-9 for r in rows)
+    found = sorted(tuple(r)[:6] for r in rows)
+    assert found and found == plain_alerts(inputs.typed_quotes(spark, sf001).collect(), percent)
+
+
+def test_price_alerts_don_t_depend_on_batches_or_restarts(spark, root, monkeypatch):
+    """Made-up prices that drift; a restart and new epochs lie between the batches."""
+    monkeypatch.setattr(S, "EPOCH_BATCHES", 2)
+    landing, out = Landing(root), tempfile.mkdtemp(dir=root)
+    prices = [100, 104, 105, 109, 111, 104, 99, 100, 94, 120, 120, 113]
+    alerts = [(2, 105.0, 100.0), (4, 111.0, 105.0), (5, 104.0, 111.0), (8, 94.0, 104.0), (9, 120.0, 94.0), (11, 113.0, 120.0)]
+    for i, price in enumerate(prices):
+        monkeypatch.setitem(SAMPLE_QUOTE, "priceUsd", str(price))
+        landing.land(quotes=[at(i, 0)])
+        if i in (5, 11):
+            S.run_to_end(S.start_price_alerts(spark, stream(spark, landing), out, available_now=True, state_partitions=2))
+    table = spark.read.schema(S.ALERT_SCHEMA).parquet(f"{out}/table")
+    one_batch = tempfile.mkdtemp(dir=root)
+    S.run_to_end(S.start_price_alerts(spark, readers.stream_feed_log(spark, landing.dir), one_batch, available_now=True, state_partitions=2))
+    again = spark.read.schema(S.ALERT_SCHEMA).parquet(f"{one_batch}/table")
+    found = sorted((r.offset, r.price_usd, r.reference_price) for r in table.collect())
+    assert found == sorted((r.offset, r.price_usd, r.reference_price) for r in again.collect())
+    assert found == alerts
