@@ -9,9 +9,10 @@ Each job comes in two forms:
   (``availableNow``) into a fresh run folder and returns the table it wrote.
 
 Every output table is keyed, and a batch adds only keys that it lacks, so copies
-of a message add nothing and no message is too late.  Only the pairing join and
-the latest values have state in Spark; price alerts keep theirs in a table.  It keys on ``window()`` of the watermarked event time, so its state for a
-minute is released once the minute is behind the one-minute lateness limit.
+of a message add nothing and no message is too late.  The pairing join keys on
+``window()`` of the watermarked event time, so its state for a minute is released
+once the minute is behind the one-minute lateness limit.  The latest values keep one
+row of state per asset, and price alerts keep theirs in a table.
 """
 
 from __future__ import annotations
