@@ -26,7 +26,7 @@ from quoteflow.operators import (
     with_day,
     with_high_mark,
 )
-from quoteflow.operators import market, pairing
+from quoteflow.operators import forecast, market, pairing
 from quoteflow.plans import inputs
 from quoteflow.plans.output import out_dir, read_back, staged
 from quoteflow.sources import ensure_table, insert_new_keys, merge_rows, replace, sync_partitions, upsert_by_key
@@ -216,6 +216,14 @@ def asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.return_correlations(staged(market.hourly_returns(closes), data_dir, "asset_correlation"))
 
 
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's price in the coming hour as a model of its last changes expects it, and how earlier forecasts turned out."""
+    closes = staged(market.hourly_closes(inputs.typed_quotes(spark, data_dir, dedupe=False)), data_dir, "hourly_closes")
+    latest = closes.agg(F.max("hour_no")).first()[0]
+    rows = forecast.with_changes(closes, 0 if latest is None else latest + 1)
+    return forecast.forecasts(staged(rows, data_dir, "price_forecast"))
+
+
 def currency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset and day, the parts of the asset's price and of the exchange rate in the change of the local price."""
     return market.currency_effect(paired_history(spark, data_dir))
@@ -292,6 +300,7 @@ __all__ = [
     "minute_coverage",
     "newest_pairs",
     "paired_history",
+    "price_forecast",
     "single_asset_history",
     "stored_history",
 ]
