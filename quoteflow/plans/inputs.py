@@ -16,20 +16,20 @@ MESSAGE_KEY = ("topic", "partition", "offset")
 
 
 def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole message log, spread over the cores when it arrives as few partitions."""
-    return readers.spread(readers.read_feed_log(spark, table_path(data_dir, "feed_log")), MESSAGE_KEY)
+    """The whole message log, dealt to the tasks that ``quoteflow.parse.tasks`` names."""
+    return readers.spread(readers.read_feed_log(spark, table_path(data_dir, "feed_log")), MESSAGE_KEY, readers.parse_tasks(spark))
 
 
 def quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows of the quote topic (the topic filter reaches the scan)."""
     rows = readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.QUOTE_TOPIC)
-    return readers.spread(rows, ("partition", "offset"))
+    return readers.spread(rows, ("partition", "offset"), readers.parse_tasks(spark))
 
 
 def rate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows of the rate topic (the topic filter reaches the scan)."""
     rows = readers.read_topic(spark, table_path(data_dir, "feed_log"), schemas.RATE_TOPIC)
-    return readers.spread(rows, ("partition", "offset"))
+    return readers.spread(rows, ("partition", "offset"), readers.parse_tasks(spark))
 
 
 def typed_quotes(spark: SparkSession, data_dir: str, exact: bool = False, dedupe: bool = True) -> DataFrame:
@@ -43,8 +43,8 @@ def typed_rates(spark: SparkSession, data_dir: str, dedupe: bool = True) -> Data
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response archive, spread over the cores when it arrives as few partitions."""
-    return readers.spread(readers.read_api_responses(spark, table_path(data_dir, "api_responses")), ("seq",))
+    """The response archive, dealt to the tasks that ``quoteflow.parse.tasks`` names."""
+    return readers.spread(readers.read_api_responses(spark, table_path(data_dir, "api_responses")), ("seq",), readers.parse_tasks(spark))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,18 +41,25 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def spread(df: DataFrame, key: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition a scan on ``key`` when it arrived as fewer partitions than cores.
+#: Session setting: by how many tasks the rows of a landed table are parsed. Unset, each file split is parsed by the task that reads it.
+PARSE_TASKS = "quoteflow.parse.tasks"
 
-    A landed file with one row group is read by one task, which would then
-    parse every message alone.  Large inputs arrive as many partitions and
-    are left as they are.  Partitioning on the message key also serves the
-    de-duplication that follows, so it costs no extra shuffle there.
+
+def spread(df: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """A scan dealt on ``key`` to so many tasks; without ``tasks``, as it is read.
+
+    A file with one row group is read by one task, which would then parse every
+    message alone. A log landed in many files or row groups needs no dealing.
+    Partitioning on the message key also serves the de-duplication that follows,
+    so it costs no extra shuffle there.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *key)
+    return df.repartition(tasks, *key) if tasks else df
+
+
+def parse_tasks(spark: SparkSession) -> int | None:
+    """The session's ``quoteflow.parse.tasks``, if it is set."""
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return int(tasks) if tasks else None
 
 
 def read_feed_log(spark: SparkSession, path: str) -> DataFrame:
