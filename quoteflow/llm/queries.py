@@ -83,10 +83,9 @@ def compare_fingerprints(rows: DataFrame) -> DataFrame:
     sized = sized.withColumn("edited_sha256", sha256(F.coalesce("edited", F.lit(""))))
     sized = sized.select("doc_id", "n_chars", "edited_sha256", "text", "edited", "other")
     prints = staged(fingerprint_texts(sized, {"text": "fingerprint", "edited": "edited_fingerprint", "other": "other_fingerprint"}))
-    asked = F.col("doc_id") % 50 == 0
-    sizes = prints.groupBy(F.col("fingerprint").alias("near")).agg(F.count("*").alias("size"))
-    near = near_fingerprints(prints.where(asked), prints).join(sizes, "near").groupBy("query").agg((F.sum("size") - 1).alias("n_near"))
-    found = prints.withColumn("query", F.when(asked, F.col("fingerprint"))).join(near, "query", "left")
+    asked = F.coalesce(F.col("doc_id") % 50 == 0, F.lit(False))
+    near = near_fingerprints(prints.where(asked), prints).groupBy(F.col("query").alias("fingerprint")).agg((F.sum("size") - 1).alias("n_near"))
+    found = prints.where(asked).join(near, "fingerprint", "left").unionByName(prints.where(~asked), allowMissingColumns=True)
     return found.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "other_fingerprint").alias("near_other"), "n_near",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import operator
 import re
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from .batches import map_slices
 
 BITS = 128
-#: Fingerprints that differ in at most this many bits count as near.
-RADIUS = 3
+#: Fingerprints that differ in at most this many bits count as near. Nine in ten texts that share 85 % of their three-word shingles do.
+RADIUS = 17
+#: Bits of the blocks of each half of a fingerprint.
+BLOCK_BITS = (21, 21, 22)
 
 WORD = re.compile(r"\w+")
 #: A worker's table of word hashes is emptied when it holds this many words.
@@ -103,21 +106,59 @@ def fingerprint_texts(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     return map_slices(rows, start, schema)
 
 
-def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Each query ``fingerprint`` with every ``near`` one within the radius, itself included, and its ``distance``.
+def halves(fingerprint: str) -> list[Column]:
+    """The two 64-bit halves of a fingerprint."""
+    digits = [F.conv(F.substring(fingerprint, at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25)]
+    return [F.shiftleft(high, 32).bitwiseOR(low) for high, low in (digits[:2], digits[2:])]
 
-    Two fingerprints that differ in at most ``radius`` bits agree in at least one
-    of ``radius + 1`` blocks. A table for each block, keyed by it, therefore finds
-    them all. Both inputs are taken as sets: repeated and null fingerprints add nothing.
-    """
-    blocks = radius + 1
-    digits = BITS // 4
-    cuts = [digits * k // blocks for k in range(blocks + 1)]
 
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        keys = [F.struct(F.lit(k).alias("block"), F.substring("fingerprint", cuts[k] + 1, cuts[k + 1] - cuts[k]).alias("key")) for k in range(blocks)]
-        distinct = rows.where("fingerprint is not null").select("fingerprint").distinct()
-        return distinct.select(F.col("fingerprint").alias(name), F.inline(F.array(*keys)))
+def block_values(first: Column, second: Column) -> list[Column]:
+    """The bits of each block, from the two halves."""
+    return [
+        F.shiftrightunsigned(half, sum(BLOCK_BITS[:k])).bitwiseAND(F.lit((1 << width) - 1)) for half in (first, second) for k, width in enumerate(BLOCK_BITS)
+    ]
+
+
+def flips(width: int, most: int) -> Column:
+    """An array of all numbers of ``width`` bits with at most ``most`` ones."""
+    return F.array(*(F.lit(sum(1 << k for k in ones)).cast("long") for n in range(most + 1) for ones in combinations(range(width), n)))
+
 
-    pairs = tables(queries, "query").join(tables(fingerprints, "near"), ["block", "key"])
-    return pairs.select("query", "near", distance("query", "near").alias("distance")).where(F.col("distance") <= radius).distinct()
+def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Each query ``fingerprint`` with every ``near`` one within the radius, itself included.
+
+    ``distance`` is the number of different bits, ``size`` the number of rows with the
+    near fingerprint. Repeated queries count once; null fingerprints add nothing.
+
+    Fingerprints are cut into six blocks, and a table for each block is keyed by it.
+    Two that differ in at most ``radius`` bits differ in at most a sixth of these in
+    some block. Each query therefore looks up its own blocks with every choice of so
+    many bits flipped, which finds them all. Of several blocks that find a pair, the first counts.
+    """
+    blocks = 2 * len(BLOCK_BITS)
+    most = radius // blocks
+    asked = queries.where("fingerprint is not null").select("fingerprint").distinct()
+    stored = fingerprints.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("size"))
+
+    def table(rows: DataFrame, first: str, second: str, *more: str) -> DataFrame:
+        cut = rows.select(*(half.alias(name) for half, name in zip(halves("fingerprint"), (first, second))), *more)
+        return cut.select("*", F.posexplode(F.array(*block_values(F.col(first), F.col(second)))).alias("block", "bits"))
+
+    masks = F.lit(None).cast("array<long>")
+    for k, width in enumerate(BLOCK_BITS):
+        masks = F.when(F.col("block") % len(BLOCK_BITS) == k, flips(width, most)).otherwise(masks)
+    probes = table(asked, "a", "b").select("a", "b", "block", "bits", F.explode(masks).alias("flipped"))
+    probes = probes.select("a", "b", "block", (F.col("bits").bitwiseXOR(F.col("flipped")) * blocks + F.col("block")).alias("key"))
+    index = table(stored, "c", "d", "size").select("c", "d", "size", (F.col("bits") * blocks + F.col("block")).alias("key"))
+
+    unlike = F.col("a").bitwiseXOR(F.col("c")), F.col("b").bitwiseXOR(F.col("d"))
+    apart = F.bit_count(unlike[0]) + F.bit_count(unlike[1])
+    found_by = F.lit(None).cast("int")
+    for k, bits in reversed([*enumerate(block_values(*unlike))]):
+        found_by = F.when(F.bit_count(bits) <= most, F.lit(k)).otherwise(found_by)
+    pairs = probes.join(index, "key").where((apart <= radius) & (found_by == F.col("block")))
+
+    def text(first: str, second: str) -> Column:
+        return F.lower(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (first, second))))
+
+    return pairs.select(text("a", "b").alias("query"), text("c", "d").alias("near"), apart.alias("distance"), "size")
