@@ -148,7 +148,7 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
     for k, width in enumerate(BLOCK_BITS):
         masks = F.when(F.col("block") % len(BLOCK_BITS) == k, flips(width, most)).otherwise(masks)
     probes = table(asked, "a", "b").select("a", "b", "block", "bits", F.explode(masks).alias("flipped"))
-    probes = probes.select("a", "b", "block", (F.col("bits").bitwiseXOR(F.col("flipped")) * blocks + F.col("block")).alias("key"))
+    probes = probes.select("a", "b", (F.col("bits").bitwiseXOR(F.col("flipped")) * blocks + F.col("block")).alias("key"))
     index = table(stored, "c", "d", "size").select("c", "d", "size", (F.col("bits") * blocks + F.col("block")).alias("key"))
 
     unlike = F.col("a").bitwiseXOR(F.col("c")), F.col("b").bitwiseXOR(F.col("d"))
@@ -156,7 +156,8 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
     found_by = F.lit(None).cast("int")
     for k, bits in reversed([*enumerate(block_values(*unlike))]):
         found_by = F.when(F.bit_count(bits) <= most, F.lit(k)).otherwise(found_by)
-    pairs = probes.join(index, "key").where((apart <= radius) & (found_by == F.col("block")))
+    # The probes are many times the queries they come from, so their size isn't known before the join: they are never broadcast.
+    pairs = probes.hint("merge").join(index, "key").where((apart <= radius) & (found_by == F.col("key") % blocks))
 
     def text(first: str, second: str) -> Column:
         return F.lower(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (first, second))))
