@@ -16,8 +16,9 @@ import pytest
 from quoteflow import schemas
 from quoteflow.plans import archive_jobs, history_jobs, inputs
 from quoteflow.plans.history_jobs import paired_history
-from quoteflow.sources import readers
+from quoteflow.sources import insert_new_keys, readers
 from quoteflow.streaming import jobs as S
+from quoteflow.streaming import sinks
 from quoteflow.streaming.progress import ProgressTable, read_progress
 
 from .compare import rows_of, same_rows
@@ -140,6 +141,31 @@ def test_copies_in_later_batches_pair_once(spark, root):
     assert len(history_table(spark, out)) == 2
 
 
+@pytest.mark.parametrize("start", [S.start_history_all_currencies])
+def test_first_pairs_are_written_without_a_lookup(spark, root, monkeypatch, start):
+    """The log holds copies of its messages; later batches are looked up by id."""
+    looked_up = []
+
+    def lookup(spark, rows, *args):
+        looked_up.append(rows.count())
+        return insert_new_keys(spark, rows, *args)
+
+    monkeypatch.setattr(sinks, "insert_new_keys", lookup)
+    landing = Landing(root)
+    landing.land(quotes=[at(0, 5), at(0, 6)], rates=[at(0, 20), at(0, 21)])
+    path = f"{landing.dir}/batch-0000.parquet"
+    pq.write_table(pa.concat_tables([pq.read_table(path)] * 2), path)
+    os.utime(path, (1_700_000_000, 1_700_000_000))
+    out = f"{root}/first"
+    S.run_to_end(start(spark, stream(spark, landing), out, available_now=True))
+    assert looked_up == []
+    assert len({r.id for r in history_table(spark, out)}) == len(history_table(spark, out)) == 4
+    landing.land(quotes=[at(0, 7)])
+    S.run_to_end(start(spark, stream(spark, landing), out, available_now=True))
+    assert looked_up == [2]
+    assert len({r.id for r in history_table(spark, out)}) == len(history_table(spark, out)) == 6
+
+
 def test_messages_that_land_hours_behind_are_kept(spark, root):
     landing = tempfile.mkdtemp(prefix="behind-", dir=root)
     for i, (partition, hour) in enumerate([(0, 12), (1, 10), (1, 10), (0, 12)]):
