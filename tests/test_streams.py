@@ -141,7 +141,7 @@ def test_copies_in_later_batches_pair_once(spark, root):
     assert len(history_table(spark, out)) == 2
 
 
-@pytest.mark.parametrize("start", [S.start_history_all_currencies, S.start_history])
+@pytest.mark.parametrize("start", [S.start_history_all_currencies, S.start_history, S.start_history_merge])
 def test_first_pairs_are_written_without_a_lookup(spark, root, monkeypatch, start):
     """The log holds copies of its messages; later batches are looked up by id."""
     looked_up = []
