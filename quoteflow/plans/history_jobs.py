@@ -91,8 +91,10 @@ def history_export(
     The target's other rows stay, and delivering the same rows again adds nothing.
     """
     location = out_dir(spark, data_dir, f"history_export/{format}", out)
-    rows = staged(paired_history(spark, data_dir), data_dir, "history_export_rows")
-    return deliver(rows, Target(format, location, options or {}))
+    place = ("partition", "offset", "timestamp")
+    quotes = staged(inputs.typed_quotes(spark, data_dir).select(*place, *pairing.QUOTE_KEEP), data_dir, "history_export_rows")
+    rates = staged(inputs.typed_rates(spark, data_dir).select(*place, "base", "amount", "rates"), data_dir, "history_export_rows")
+    return deliver(history_rows(inputs.history_pairs(quotes, rates)), Target(format, location, options or {}))
 
 
 def single_asset_history(

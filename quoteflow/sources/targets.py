@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quoteflow.sources.sinks import table_exists
+from quoteflow.functions import utc_day
+from quoteflow.sources.sinks import compare_partitions, table_exists
 
-#: Options that a format needs to give every value back as it was; the caller's own options win.
-EXACT = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+#: Options that give every value back as it was, in files that are small for rows with hashed ids; the caller's own options win.
+DEFAULTS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    "orc": {"compression": "zstd"},
+    "parquet": {"compression": "zstd"},
+}
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,7 @@ class Target:
 
     @property
     def all_options(self) -> dict[str, str]:
-        return EXACT.get(self.format.lower(), {}) | dict(self.options)
+        return DEFAULTS.get(self.format.lower(), {}) | dict(self.options)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The target's rows; none where it doesn't exist yet.  With a declared schema, a column that is always NULL stays."""
@@ -41,15 +46,27 @@ def deliver(rows: DataFrame, target: Target, key: str = "id", order_col: str = "
     """Add rows to the target by key, and return them as read back from there.
 
     Rows that the target holds stay as they are, so delivering the same rows again adds
-    nothing.  No rows leave it untouched.  ``rows`` are read several times and should be
-    stored.  Only keys within their range of ``order_col`` are looked up.
+    nothing.  No rows leave it untouched.  Each key must occur once in ``rows``, which are
+    computed several times rather than stored, as pairs are many times their input.  Rows
+    are looked up by key only on days of ``order_col`` on which the target holds other ones.
     """
     spark, schema = rows.sparkSession, rows.schema
-    # Some formats round the times in their statistics, so the range is a second wider.
-    second = F.expr("interval 1 second")
-    low, high = rows.agg(F.min(order_col) - second, F.max(order_col) + second).first()
-    held = target.read(spark, schema).where(F.col(order_col).between(low, high) | F.col(order_col).isNull())
-    fresh = rows.dropDuplicates([key]).join(held.select(key), key, "left_anti").select(schema.fieldNames())
-    if not fresh.isEmpty():
+    held = target.read(spark, schema)
+    if held.isEmpty():
+        if rows.isEmpty():
+            return held
+        target.add(rows)
+        return target.read(spark, schema)
+    day = F.coalesce(utc_day(F.col(order_col)), F.date_from_unix_date(F.lit(0)))
+    keys = [df.select(key, day.alias("_day")) for df in (rows, held)]
+    lacking, equal, other = compare_partitions(*keys, "_day")
+    fresh, mixed = rows.where(day.isin(lacking)), rows.where(day.isin(other))
+    if other:
+        fresh = fresh.unionByName(mixed.join(held.where(day.isin(other)).select(key), key, "left_anti").select(schema.fieldNames()))
+    if lacking or other and not fresh.isEmpty():
         target.add(fresh)
-    return target.read(spark, schema).join(rows.select(key), key, "left_semi").select(schema.fieldNames())
+    stored = target.read(spark, schema)
+    found = stored.where(day.isin(lacking + equal))
+    if other:
+        found = found.unionByName(stored.where(day.isin(other)).join(mixed.select(key), key, "left_semi").select(schema.fieldNames()))
+    return found

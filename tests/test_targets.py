@@ -42,3 +42,12 @@ def test_export_is_the_paired_history_in_every_format(spark, sf0001, scratch):
         found = history_jobs.history_export(spark, sf0001, kind, FORMATS[kind], out)
         assert found.columns == schemas.ASSET_HISTORY_COLUMNS
         same_rows(rows_of(found.collect(), found.columns), want)
+
+
+def test_pairs_are_written_to_the_target_only(spark, sf0001, scratch, monkeypatch):
+    """What is stored beside the target are the messages, of which pairs are a multiple."""
+    stored = []
+    monkeypatch.setattr(history_jobs, "staged", lambda rows, *place: stored.append(rows.columns) or rows)
+    out = tempfile.mkdtemp(prefix="export-", dir=scratch) + "/t"
+    assert history_jobs.history_export(spark, sf0001, out=out).count() == spark.read.parquet(out).count() > 0
+    assert stored and not any("id" in columns for columns in stored)
