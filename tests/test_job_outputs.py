@@ -180,3 +180,21 @@ def test_newest_pairs_join_only_the_newest_minutes(spark, sf001):
 def test_replay_reads_no_consumed_row_groups(spark, sf001):
     plan = log_jobs.replay_from_commits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "And(EqualTo(partition,0),GreaterThanOrEq" in plan.split("PushedFilters", 1)[1]
+
+
+def test_stored_history_shuffles_each_row_once(spark, scratch):
+    # Rows and ids are made up for the test.
+    def row(number, minute, asset="testcoin", id=None):
+        time = dt.datetime(2024, 6, 3, 12, minute, tzinfo=dt.timezone.utc)
+        return id or f"{number:08x}-0000-4000-8000-0123456789ab", time, asset, 2.5, None, 10.0, 16000.0, time.date()
+
+    first = [row(1, 1), row(2, 2), row(3, 2), row(4, 2, None), row(5, 3, id="0A"), row(6, 3, id="plain text")]
+    late = [row(2, 2), row(4, 2, None), row(5, 3, id="0A"), row(7, 0)]
+    names = [f"stored_{fresh(scratch)[-8:]}_{kind}".lower() for kind in ("first", "late")]
+    for name, rows in zip(names, (first, late)):
+        spark.createDataFrame(rows, schemas.ASSET_HISTORY_DAY).write.saveAsTable(name)
+    view = history_jobs.stored_history(spark, [*names, "no_such_table"])
+    want = ["0A", "plain text", row(2, 2)[0], row(3, 2)[0], row(4, 2)[0], row(1, 1)[0], row(7, 0)[0]]
+    assert [r.id for r in view.collect()] == want
+    plan = view._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange ") == 1
