@@ -349,6 +349,31 @@ def test_typed_tables_are_split_by_offset_range(spark, root, monkeypatch):
     assert [tuple(r) for r in stored] == [(0, 3), (1, 3), (2, 2)]
 
 
+def test_typed_batches_keep_the_bytes_of_bad_messages_only(spark, root, monkeypatch):
+    held = []
+
+    def recording_writer(name, outputs):
+        write = sinks.keyed_writer(name, outputs)
+
+        def record(batch, batch_id):
+            held.extend(bytes(r.value) for r in batch.where("value IS NOT NULL").select("value").collect())
+            write(batch, batch_id)
+
+        return record
+
+    monkeypatch.setattr(S, "keyed_writer", recording_writer)
+    bad = b'{"id": "testcoin"'  # cut short for the test
+    landing = Landing(root)
+    good = quote
+    monkeypatch.setitem(globals(), "quote", lambda t: bad if t == at(1, 0) else good(t))
+    landing.land(quotes=[at(0, 0), at(1, 0), at(2, 0)])
+    out = f"{root}/typed-held"
+    S.run_to_end(S.start_typed_quotes(spark, stream(spark, landing), out, available_now=True))
+    assert held == [bad]
+    assert [bytes(r.value) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [bad]
+    assert sorted(r.offset for r in spark.read.parquet(f"{out}/table").collect()) == [0, 2]
+
+
 def plain_alerts(rows, percent):
     """The alerts of typed quotes, found one quote at a time."""
     seen, reference, alerts = {}, {}, []
