@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -166,6 +167,17 @@ def test_first_pairs_are_written_without_a_lookup(spark, root, monkeypatch, star
     assert len({r.id for r in history_table(spark, out)}) == len(history_table(spark, out)) == 6
 
 
+def test_pairs_of_a_quote_lie_together(spark, root):
+    landing = Landing(root)
+    landing.land(quotes=[at(0, s) for s in range(4)], rates=[at(0, s) for s in range(20, 25)])
+    found = []
+    pairs = S.stream_bucket_join(stream(spark, landing), salt=1).select("quote_offset")
+    writer = pairs.writeStream.option("checkpointLocation", f"{root}/pairs").trigger(availableNow=True)
+    S.run_to_end(writer.foreachBatch(lambda batch, _: found.extend(r.quote_offset for r in batch.collect())).start())
+    assert len(found) == 20
+    assert len([*groupby(found)]) == 4
+
+
 def test_messages_that_land_hours_behind_are_kept(spark, root):
     landing = tempfile.mkdtemp(prefix="behind-", dir=root)
     for i, (partition, hour) in enumerate([(0, 12), (1, 10), (1, 10), (0, 12)]):
